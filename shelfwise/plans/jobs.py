@@ -19,7 +19,8 @@ from shelfwise.functions.dates import EXTRACT_DATE
 from shelfwise.operators import changes, integrity, lending, referential
 from shelfwise.plans import reports
 from shelfwise.session import dataset_dir
-from shelfwise.sources.sinks import commit_tables, read_committed, save_table
+from shelfwise.sources import extract
+from shelfwise.sources.sinks import commit_tables, committed_ids, read_all_committed, read_committed, save_table
 from shelfwise.sources.tables import Tables
 
 AS_OF = EXTRACT_DATE
@@ -401,3 +402,95 @@ def post_load_repair(spark, folder):
 def never_returned_audit(spark, folder):
     t = Tables(spark, folder)
     return lending.never_returned_audit(t["issued_status"], t["return_status"], t["books"])
+
+
+# ------------------------------------------------------------------ loads
+
+def _load_kind(spark: SparkSession, folder: str, kind: extract.ExtractKind) -> DataFrame:
+    """Load the waiting files of one kind; a file already loaded is never loaded again.
+
+    Rows, bad lines and the list of loaded files are committed together, so
+    a stop before the commit leaves nothing behind and the rerun loads the
+    files afresh. Returns every row loaded so far from these files.
+    """
+    root = dataset_dir(spark, folder, f"load_{kind.table}_files")
+    target = f"{kind.table}_appended"
+    done = read_all_committed(spark, root, "loaded_files", "file_name string")
+    lines = Tables(spark, folder)["extract_lines"]
+    waiting = lines.join(done, "file_name", "left_anti")
+    rows, bad, _ = extract.load_rows(waiting, kind)
+    files = waiting.filter(F.col("file_name").startswith(kind.prefix)).select("file_name").distinct()
+    schema = kind.contract.schema
+    if not committed_ids(spark, root, target):
+        # the typed table exists, empty, before the first load
+        commit_tables(spark, root, {target: spark.createDataFrame([], schema).select(*kind.columns)})
+    commit_tables(spark, root, {target: rows, "bad_lines": bad, "loaded_files": files})
+    return read_all_committed(spark, root, target, schema).select(*kind.columns)
+
+
+def load_book_files(spark, folder):
+    """Books from the waiting CSV files, title commas restored, bad lines set aside."""
+    return _load_kind(spark, folder, extract.BOOK_FILES)
+
+
+def load_member_files(spark, folder):
+    """Members from the waiting CSV files, both date layouts read, bad lines set aside."""
+    return _load_kind(spark, folder, extract.MEMBER_FILES)
+
+
+def load_loan_files(spark, folder):
+    """Loans from the waiting CSV files, file-only title dropped, bad lines set aside."""
+    return _load_kind(spark, folder, extract.LOAN_FILES)
+
+
+def load_return_files(spark, folder):
+    """Returns from the waiting CSV files, file-only title dropped, bad lines set aside."""
+    return _load_kind(spark, folder, extract.RETURN_FILES)
+
+
+def load_extract_files(spark, folder):
+    """The whole load: every waiting file typed and checked, four tables written together.
+
+    Key and reference checks run on the stored tables plus the loaded rows
+    and are committed with them. Returns the per-file report of every load
+    so far.
+    """
+    root = dataset_dir(spark, folder, "load_extract_files")
+    t = Tables(spark, folder)
+    done = read_all_committed(spark, root, "file_report", "file_name string")
+    waiting = t["extract_lines"].join(done.select("file_name"), "file_name", "left_anti")
+    if not committed_ids(spark, root, "file_report"):
+        # typed tables exist, empty, before the first load
+        commit_tables(spark, root, {f"{k.table}_appended": spark.createDataFrame([], k.contract.schema)
+                                    .select(*k.columns) for k in extract.KINDS})
+    out: dict[str, DataFrame] = {}
+    bad_parts = []
+    for kind in extract.KINDS:
+        rows, bad, _ = extract.load_rows(waiting, kind)
+        out[f"{kind.table}_appended"] = rows
+        bad_parts.append(bad)
+    bad_all = bad_parts[0]
+    for b in bad_parts[1:]:
+        bad_all = bad_all.unionByName(b)
+    after = t.replace(**{name.removesuffix("_appended"): changes.insert_rows(
+        t[name.removesuffix("_appended")].select(*extract_columns(name)), df) for name, df in out.items()})
+    checks = {"key_violations": integrity.duplicate_keys(after), "reference_violations":
+              integrity.orphan_references(after)}
+    report = extract.file_report(waiting)
+    commit_tables(spark, root, {**out, "bad_lines": bad_all, "file_report": report, **checks})
+    return read_all_committed(spark, root, "file_report",
+                              "file_name string, target_table string, data_lines bigint, rows_loaded bigint, "
+                              "bad_lines bigint")
+
+
+def extract_columns(appended_name: str) -> list[str]:
+    table = appended_name.removesuffix("_appended")
+    return [k for k in extract.KINDS if k.table == table][0].columns
+
+
+def merge_member_files(spark, folder):
+    """Members upserted from the waiting member files; the members table is rewritten."""
+    t = Tables(spark, folder)
+    loaded, bad, _ = extract.load_rows(t["extract_lines"], extract.MEMBER_FILES)
+    merged = changes.upsert(t["members"], loaded, "member_id")
+    return _committed(spark, folder, "merge_member_files", {"members": merged, "bad_lines": bad}, "members")

@@ -57,3 +57,21 @@ def read_committed(spark: SparkSession, root: str, table: str) -> DataFrame:
     if commit_id is None:
         raise FileNotFoundError(f"no committed version of {table} under {root}")
     return spark.read.parquet(f"{root}/{table}/commit={commit_id}")
+
+
+def committed_ids(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Ids of every commit that wrote ``table`` (the commit log has one small row per commit)."""
+    try:
+        commits = spark.read.schema("commit_id string, tables array<string>").json(f"{root}/_commits/*")
+        return [r[0] for r in commits.filter(F.array_contains("tables", table)).select("commit_id").collect()]
+    except Exception:  # no commit folder yet
+        return []
+
+
+def read_all_committed(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
+    """Rows of every committed version of an append-only table; uncommitted writes are ignored."""
+    ids = committed_ids(spark, root, table)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", f"{root}/{table}").parquet(*[f"{root}/{table}/commit={i}" for i in ids])
+    return df.drop("commit")
