@@ -301,3 +301,100 @@ def returns_before_issue(returns: DataFrame, issued: DataFrame) -> DataFrame:
              .filter(F.col("return_date") < F.col("issued_date"))
              .select("return_id", "issued_id", "issued_date", "return_date",
                      F.datediff("issued_date", "return_date").cast("int").alias("days_early")))
+
+
+# Reference SQL (DuckDB) over the stored tables, for the same rules with the
+# desk requests of ``loan_events`` as the batch.
+
+_BATCH_SQL = """WITH q AS (SELECT DISTINCT ON (seq) * FROM loan_events WHERE kind = '{kind}' ORDER BY seq),
+j AS (SELECT q.*, b.status AS stored FROM q JOIN books b ON b.isbn = q.isbn)"""
+
+ADMIT_ISSUE_BATCH_SQL = _BATCH_SQL.format(kind="issue") + """
+SELECT request_id AS issued_id, member_id AS issued_member_id, CAST(timezone('UTC', event_ts) AS DATE) AS issued_date,
+       isbn AS issued_book_isbn, emp_id AS issued_emp_id FROM j WHERE stored = 'yes'
+"""
+
+REJECT_ISSUE_BATCH_SQL = _BATCH_SQL.format(kind="issue") + """
+SELECT request_id, isbn, 'Cannot insert book ' || isbn AS message FROM j WHERE stored = 'no'
+"""
+
+ADMIT_RETURN_BATCH_SQL = _BATCH_SQL.format(kind="return") + """
+SELECT request_id AS return_id, issued_id, CAST(timezone('UTC', event_ts) AS DATE) AS return_date,
+       isbn AS return_book_isbn FROM j WHERE stored = 'no'
+"""
+
+REJECT_RETURN_BATCH_SQL = _BATCH_SQL.format(kind="return") + """
+SELECT request_id, isbn, 'Cannot insert book ' || isbn || ', it hasn''t been borrowed' AS message
+FROM j WHERE stored = 'yes'
+"""
+
+REPLAY_LOAN_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM loan_events ORDER BY seq),
+j AS (SELECT e.seq, e.request_id, e.isbn, e.kind, b.isbn AS known, b.status FROM e LEFT JOIN books b ON b.isbn = e.isbn),
+v AS (SELECT *, CASE WHEN kind IS NULL OR kind NOT IN ('issue', 'return') THEN 'bad_kind'
+                     WHEN known IS NULL THEN 'unknown_book'
+                     WHEN status IS NULL OR status NOT IN ('yes', 'no') THEN 'no_status' END AS invalid FROM j),
+p AS (SELECT *, coalesce(lag(kind) OVER (PARTITION BY isbn ORDER BY seq),
+                         CASE WHEN status = 'yes' THEN 'return' ELSE 'issue' END) AS before FROM v WHERE invalid IS NULL)
+SELECT seq, request_id, isbn, kind, CASE WHEN kind <> before THEN 'accepted' ELSE 'rejected' END AS decision,
+       CASE WHEN kind <> before THEN NULL WHEN kind = 'issue' THEN 'not_available' ELSE 'not_borrowed' END AS reason
+FROM p
+UNION ALL SELECT seq, request_id, isbn, kind, 'rejected', invalid FROM v WHERE invalid IS NOT NULL
+"""
+
+_LOAN_STATE_SQL = """WITH l AS (SELECT DISTINCT issued_id, issued_book_isbn FROM issued_status WHERE issued_book_isbn IS NOT NULL),
+s AS (SELECT l.issued_book_isbn AS isbn,
+             count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM return_status r WHERE r.issued_id = l.issued_id)) AS open_loans
+      FROM l GROUP BY 1)"""
+
+RECONCILE_AVAILABILITY_SQL = _LOAN_STATE_SQL + """
+SELECT b.isbn, b.status AS status_before,
+       CASE WHEN s.open_loans > 0 THEN 'no' WHEN s.isbn IS NOT NULL THEN 'yes' ELSE b.status END AS status_after
+FROM books b LEFT JOIN s ON s.isbn = b.isbn
+"""
+
+STATUS_MISMATCHES_SQL = _LOAN_STATE_SQL + """
+SELECT b.isbn, b.status AS stored_status, CASE WHEN s.open_loans > 0 THEN 'no' ELSE 'yes' END AS expected_status,
+       s.open_loans::BIGINT AS open_loans
+FROM books b JOIN s ON s.isbn = b.isbn
+WHERE b.status IS DISTINCT FROM (CASE WHEN s.open_loans > 0 THEN 'no' ELSE 'yes' END)
+"""
+
+_BACKFILL_SQL = """WITH l AS (SELECT DISTINCT issued_id, issued_book_isbn FROM issued_status),
+f AS (SELECT r.return_id, r.issued_id, r.return_book_name, r.return_date,
+             CASE WHEN l.issued_id IS NOT NULL THEN l.issued_book_isbn ELSE r.return_book_isbn END AS return_book_isbn
+      FROM return_status r LEFT JOIN l ON l.issued_id = r.issued_id)"""
+
+BACKFILL_RETURN_ISBN_SQL = _BACKFILL_SQL + "\nSELECT * FROM f"
+
+POST_LOAD_REPAIR_SQL = _BACKFILL_SQL + """,
+to_no AS (SELECT DISTINCT issued_book_isbn AS isbn FROM l WHERE issued_book_isbn IS NOT NULL
+          AND issued_book_isbn NOT IN (SELECT return_book_isbn FROM f WHERE return_book_isbn IS NOT NULL)),
+to_yes AS (SELECT DISTINCT return_book_isbn AS isbn FROM f WHERE return_book_isbn IS NOT NULL
+           AND issued_id IN (SELECT issued_id FROM l))
+SELECT b.isbn, replace(b.book_title, ';', ',') AS book_title, b.category, b.rental_price,
+       CASE WHEN b.isbn IN (SELECT isbn FROM to_yes) THEN 'yes' WHEN b.isbn IN (SELECT isbn FROM to_no) THEN 'no'
+            ELSE b.status END AS status, b.author, b.publisher
+FROM books b
+"""
+
+NEVER_RETURNED_AUDIT_SQL = _BACKFILL_SQL + """
+SELECT DISTINCT i.issued_id, i.issued_member_id, i.issued_date, i.issued_book_isbn, i.issued_emp_id,
+       b.book_title, b.category, b.rental_price, b.status, b.author, b.publisher
+FROM issued_status i JOIN books b ON b.isbn = i.issued_book_isbn
+WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.return_book_isbn = i.issued_book_isbn)
+"""
+
+RETURN_ISBN_MISMATCHES_SQL = """
+WITH l AS (SELECT DISTINCT issued_id, issued_book_isbn FROM issued_status)
+SELECT r.return_id, r.issued_id, r.return_book_isbn, l.issued_book_isbn AS loan_book_isbn
+FROM return_status r JOIN l ON l.issued_id = r.issued_id
+WHERE r.return_book_isbn IS NOT NULL AND r.return_book_isbn IS DISTINCT FROM l.issued_book_isbn
+"""
+
+RETURNS_BEFORE_ISSUE_SQL = """
+WITH l AS (SELECT DISTINCT issued_id, issued_date FROM issued_status)
+SELECT r.return_id, r.issued_id, l.issued_date, r.return_date,
+       date_diff('day', r.return_date, l.issued_date)::INTEGER AS days_early
+FROM return_status r JOIN l ON l.issued_id = r.issued_id WHERE r.return_date < l.issued_date
+"""

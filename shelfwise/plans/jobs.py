@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import EXTRACT_DATE
-from shelfwise.operators import changes, integrity, lending, referential
+from shelfwise.operators import approx, changes, desk, graph, integrity, lending, members, referential
 from shelfwise.plans import reports
-from shelfwise.session import dataset_dir
+from shelfwise.session import checkpoint_dir, dataset_dir
+from shelfwise.streaming.desk import DailyDeskActivity, LendingRulesStream, request_stream
 from shelfwise.sources import extract
 from shelfwise.sources.sinks import commit_tables, committed_ids, read_all_committed, read_committed, save_table
 from shelfwise.sources.tables import Tables
@@ -494,3 +495,103 @@ def merge_member_files(spark, folder):
     loaded, bad, _ = extract.load_rows(t["extract_lines"], extract.MEMBER_FILES)
     merged = changes.upsert(t["members"], loaded, "member_id")
     return _committed(spark, folder, "merge_member_files", {"members": merged, "bad_lines": bad}, "members")
+
+
+# ------------------------------------------------------------------ request log, members, graph
+
+def distinct_requests(spark, folder):
+    return desk.distinct_requests(Tables(spark, folder)["loan_events"])
+
+
+def duplicate_member_candidates(spark, folder):
+    return members.duplicate_member_candidates(Tables(spark, folder)["members"])
+
+
+def approx_distinct_borrowers_by_branch(spark, folder):
+    t = Tables(spark, folder)
+    return approx.approx_distinct_borrowers_by_branch(t["issued_status"], t["employees"])
+
+
+def approx_price_quartiles(spark, folder):
+    return approx.approx_price_quartiles(Tables(spark, folder)["books"])
+
+
+def approx_top_requested_books(spark, folder):
+    return approx.top_requested_books(Tables(spark, folder)["loan_events"], k=20)
+
+
+def co_borrowing_groups(spark, folder):
+    t = Tables(spark, folder)
+    return graph.co_borrowing_groups(t["issued_status"], t["books"])
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_dirs(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
+    out = dataset_dir(spark, folder, job)
+    return out, f"{checkpoint_dir(spark).rstrip('/')}/{out.rsplit('/', 2)[-2]}-{job}"
+
+
+def _run_lending_stream(spark: SparkSession, folder: str) -> LendingRulesStream:
+    out, ckpt = _stream_dirs(spark, folder, "stream_loan_events")
+    job = LendingRulesStream(spark, out, ckpt)
+    t = Tables(spark, folder)
+    query = job.start(request_stream(spark, folder, "loan_events.parquet"), t["books"])
+    query.awaitTermination()
+    return job
+
+
+def stream_loan_events(spark, folder):
+    """The lending rules over the desk requests read as a stream; decisions read back."""
+    return _run_lending_stream(spark, folder).decisions()
+
+
+def stream_rejection_alerts(spark, folder):
+    """Rejection messages of the streaming lending rules."""
+    return _run_lending_stream(spark, folder).alerts()
+
+
+def stream_daily_desk_activity(spark, folder):
+    """Distinct desk requests per day and kind, counted as a stream."""
+    out, ckpt = _stream_dirs(spark, folder, "stream_daily_desk_activity")
+    job = DailyDeskActivity(spark, out, ckpt)
+    job.start(request_stream(spark, folder, "loan_events.parquet")).awaitTermination()
+    return job.result()
+
+
+# Reference SQL (DuckDB) for the change jobs above, with their parameters.
+
+UPDATE_MEMBER_ADDRESS_SQL = """
+SELECT member_id, member_name,
+       CASE WHEN member_id = 'C000000003' THEN '77 Quarry Ln, Saltford' ELSE member_address END AS member_address,
+       reg_date FROM members
+"""
+
+PREVIEW_OPEN_LOAN_PURGE_SQL = """
+SELECT 'removed' AS change, i.* FROM issued_status i WHERE i.issued_date < DATE '2020-01-01'
+AND NOT EXISTS (SELECT 1 FROM return_status r WHERE r.issued_id = i.issued_id)
+"""
+
+DELETE_EMPLOYEES_SET_NULL_SQL = """
+WITH d AS (SELECT DISTINCT emp_id FROM employees WHERE emp_id IN ('E000000002', 'E000000003'))
+SELECT 'employees' AS table_name, emp_id AS row_key, 'deleted' AS change, NULL::VARCHAR AS column_name, emp_id AS old_value
+FROM employees WHERE emp_id IN (SELECT emp_id FROM d)
+UNION ALL SELECT 'branch', branch_id, 'set_null', 'manager_id', manager_id FROM branch WHERE manager_id IN (SELECT emp_id FROM d)
+UNION ALL SELECT DISTINCT 'issued_status', issued_id, 'set_null', 'issued_emp_id', issued_emp_id FROM issued_status
+WHERE issued_emp_id IN (SELECT emp_id FROM d)
+"""
+
+RENAME_EMPLOYEE_IDS_SQL = """
+WITH m(old_id, new_id) AS (VALUES ('E000000001', 'E909999991'), ('E000000002', 'E909999992'))
+SELECT 'employees' AS table_name, emp_id AS row_key, 'emp_id' AS column_name, old_id AS old_value, new_id AS new_value
+FROM employees JOIN m ON emp_id = old_id
+UNION ALL SELECT 'branch', branch_id, 'manager_id', old_id, new_id FROM branch JOIN m ON manager_id = old_id
+UNION ALL SELECT DISTINCT 'issued_status', issued_id, 'issued_emp_id', old_id, new_id FROM issued_status
+JOIN m ON issued_emp_id = old_id
+"""
+
+RESTRICTED_LOAN_DELETES_SQL = """
+SELECT c.issued_id, count(*) AS returns
+FROM (SELECT DISTINCT issued_id FROM issued_status WHERE issued_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31') c
+JOIN return_status r ON r.issued_id = c.issued_id GROUP BY c.issued_id
+"""
