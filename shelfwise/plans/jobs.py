@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import EXTRACT_DATE
-from shelfwise.operators import approx, changes, desk, graph, integrity, lending, members, referential
+from shelfwise.operators import approx, changes, desk, graph, integrity, learning, lending, members, referential
 from shelfwise.plans import reports
 from shelfwise.session import checkpoint_dir, dataset_dir
 from shelfwise.streaming.desk import DailyDeskActivity, LendingRulesStream, request_stream
@@ -559,6 +559,29 @@ def stream_daily_desk_activity(spark, folder):
     return job.result()
 
 
+# ------------------------------------------------------------------ learned models
+
+def late_return_risk(spark, folder):
+    """Open loans scored with the learned risk of running past 30 days."""
+    t = Tables(spark, folder)
+    return learning.late_return_risk(t["issued_status"], t["return_status"], t["members"], t["books"],
+                                     t["employees"], AS_OF)
+
+
+def book_recommendations(spark, folder):
+    """Five suggestions per member from implicit-feedback factors."""
+    t = Tables(spark, folder)
+    return learning.book_recommendations(t["issued_status"], t["books"], t["members"], k=5)
+
+
+# ------------------------------------------------------------------ end to end
+
+def build_lending_database(spark, folder):
+    """Load, repair, validate and report in one atomic build; returns the written tables' sizes."""
+    from shelfwise.plans.build import build_lending_database as build
+    return build(spark, Tables(spark, folder), dataset_dir(spark, folder, "build_lending_database"), AS_OF)
+
+
 # Reference SQL (DuckDB) for the change jobs above, with their parameters.
 
 UPDATE_MEMBER_ADDRESS_SQL = """

@@ -75,3 +75,31 @@ def read_all_committed(spark: SparkSession, root: str, table: str, schema) -> Da
         return spark.createDataFrame([], schema)
     df = spark.read.option("basePath", f"{root}/{table}").parquet(*[f"{root}/{table}/commit={i}" for i in ids])
     return df.drop("commit")
+
+
+class StagedCommit:
+    """Several table writes that become visible together.
+
+    ``write`` stores a table under the pending commit id and returns it read
+    back, so later steps build on the written rows instead of recomputing
+    them; ``finish`` writes the commit record. A run that stops before
+    ``finish`` leaves nothing that readers would see.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.commit_id = _new_commit_id()
+        self.tables: list[str] = []
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{name}/commit={self.commit_id}"
+        df.write.mode("errorifexists").parquet(path)
+        self.tables.append(name)
+        return self.spark.read.parquet(path)
+
+    def finish(self) -> str:
+        record = self.spark.createDataFrame([(self.commit_id, sorted(self.tables))],
+                                            "commit_id string, tables array<string>")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{self.commit_id}")
+        return self.commit_id
