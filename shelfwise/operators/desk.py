@@ -18,9 +18,8 @@ def distinct_requests(events: DataFrame, width: int = DEFAULT_WIDTH) -> DataFram
     computed bucket by bucket (see :func:`shelfwise.functions.scans.max_before`)
     so no task holds the whole log.
     """
-    per_seq = events.groupBy("seq").agg(
-        *[F.any_value(c).alias(c) for c in EVENT_COLUMNS if c != "seq"],
-        F.count(F.lit(1)).alias("copies"))
+    # rows sharing a seq are complete copies: grouping on every column is one group per seq
+    per_seq = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     flagged = max_before(per_seq, "seq", "event_ts", "_latest_before", width)
     late = F.coalesce(F.col("_latest_before") > F.col("event_ts"), F.lit(False))
     return flagged.select(*EVENT_COLUMNS, "copies", late.alias("is_late"))

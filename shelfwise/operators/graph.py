@@ -6,8 +6,9 @@ ISBN as label, each member takes the smallest label among its copies, each
 copy the smallest label among its members, until nothing changes. Every
 round is two joins and two map-side-combined aggregations, so a popular copy
 or a heavy borrower never lands whole in one task. Labels are checkpointed
-to the shared checkpoint folder each round, which keeps the plan small and
-lets a lost executor recompute one round rather than the whole history.
+to the shared checkpoint folder each few rounds (and kept in executor memory in between), which keeps
+the plan small and lets a lost executor recompute a few rounds rather than
+the whole history.
 """
 
 from __future__ import annotations
@@ -29,20 +30,24 @@ def co_borrowing_edges(issued: DataFrame, books: DataFrame) -> DataFrame:
                  .distinct())
 
 
-def connected_copies(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_copies(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
     """Per copy in ``edges``: ``group_id`` (smallest ISBN of its component) and ``group_size``."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("isbn").distinct().withColumn("label", F.col("isbn")).checkpoint()
-    for _ in range(max_rounds):
-        member_label = (edges.join(labels, "isbn").groupBy("member").agg(F.min("label").alias("label")))
-        proposed = (edges.join(member_label, "member").groupBy("isbn").agg(F.min("label").alias("_new")))
+    previous = None
+    for round_no in range(1, max_rounds + 1):
+        member_label = edges.join(labels, "isbn").groupBy("member").agg(F.min("label").alias("label"))
+        proposed = edges.join(member_label, "member").groupBy("isbn").agg(F.min("label").alias("_new"))
         updated = (labels.join(proposed, "isbn", "left")
                    .select("isbn", F.least("label", F.coalesce("_new", "label")).alias("label"),
-                           (F.col("_new") < F.col("label")).alias("_moved"))
-                   .checkpoint())
-        moved = updated.filter(F.col("_moved")).limit(1).count()
+                           (F.col("_new") < F.col("label")).alias("_moved")))
+        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
+        moved = updated.filter(F.col("_moved")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("isbn", "label")
         if moved == 0:
             break

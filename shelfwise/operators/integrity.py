@@ -27,7 +27,7 @@ def _row_key_column(table: str) -> str:
 def _one_row_per_key(table: str, df: DataFrame) -> DataFrame:
     """Loan rows may be delivered twice as identical copies; report each loan once."""
     if table == "issued_status":
-        return df.dropDuplicates(["issued_id"])
+        return df.distinct()
     return df
 
 
@@ -43,14 +43,24 @@ def duplicate_keys(tables: Tables) -> DataFrame:
 
 
 def id_pattern_violations(tables: Tables) -> DataFrame:
-    """Identifiers that are not their prefix plus the declared number of digits."""
-    parts = []
+    """Identifiers that are not their prefix plus the declared number of digits.
+
+    All pattern checks of a table run in one scan: failing values become an
+    array that is exploded and counted.
+    """
+    by_table: dict[str, list[tuple[str, str, int]]] = {}
     for table, col, prefix, digits in ID_PATTERNS:
-        c = F.col(col)
-        parts.append(tables[table].filter(c.isNotNull() & ~c.rlike(id_pattern(prefix, digits)))
-                     .groupBy(c.alias("bad_value")).agg(F.count(F.lit(1)).alias("occurrences"))
-                     .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                             "bad_value", "occurrences"))
+        by_table.setdefault(table, []).append((col, prefix, digits))
+    parts = []
+    for table, checks in by_table.items():
+        failing = F.array_compact(F.array(*[
+            F.when(F.col(c).isNotNull() & ~F.col(c).rlike(id_pattern(p, d)),
+                   F.struct(F.lit(c).alias("column_name"), F.col(c).alias("bad_value")))
+            for c, p, d in checks]))
+        parts.append(tables[table].select(F.explode(failing).alias("v"))
+                     .groupBy(F.col("v.column_name").alias("column_name"), F.col("v.bad_value").alias("bad_value"))
+                     .agg(F.count(F.lit(1)).alias("occurrences"))
+                     .select(F.lit(table).alias("table_name"), "column_name", "bad_value", "occurrences"))
     return _union(parts)
 
 
@@ -229,3 +239,33 @@ def _null_profile_sql() -> str:
 
 
 NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def check_loaded_rows(stored: Tables, loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """Key and reference checks for rows about to be added to stored tables.
+
+    A loaded key that is already stored breaks the key; a loaded reference
+    must name a parent that is stored or loaded in the same batch. Only the
+    loaded rows are checked, and the stored side contributes key columns only.
+    Returns (table_name, column_name, row_key, rule, value).
+    """
+    parts = []
+    for name, rows in loaded.items():
+        key = LENDING_TABLES[name].key
+        clash = rows.join(stored[name].select(key).distinct(), key, "left_semi")
+        parts.append(clash.select(F.lit(name).alias("table_name"), F.lit(key).alias("column_name"),
+                                  F.col(key).alias("row_key"), F.lit("primary_key").alias("rule"),
+                                  F.col(key).alias("value")))
+    for child, col, parent, parent_key, _ in FOREIGN_KEYS:
+        if child not in loaded:
+            continue
+        parents = stored[parent].select(F.col(parent_key).alias("_pk"))
+        if parent in loaded:
+            parents = parents.unionByName(loaded[parent].select(F.col(parent_key).alias("_pk")))
+        rows = loaded[child].filter(F.col(col).isNotNull())
+        key = LENDING_TABLES[child].key
+        parts.append(rows.join(parents.distinct(), F.col(col) == F.col("_pk"), "left_anti")
+                     .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
+                             F.col(key).alias("row_key"), F.lit("foreign_key").alias("rule"),
+                             F.col(col).alias("value")))
+    return _union(parts)

@@ -29,8 +29,8 @@ class ConstraintViolation(ValueError):
 
 
 def request_batch(events: DataFrame, kind: str) -> DataFrame:
-    """Desk requests of one kind (exact text), one row per ``seq``."""
-    return events.filter(F.col("kind") == F.lit(kind)).dropDuplicates(["seq"])
+    """Desk requests of one kind (exact text), one row per ``seq`` (rows sharing a seq are copies)."""
+    return events.filter(F.col("kind") == F.lit(kind)).distinct()
 
 
 def _with_stored_status(batch: DataFrame, books: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def replay_loan_events(events: DataFrame, books: DataFrame, width: int = DEFAULT
     large share of all requests is still spread over many tasks.
     """
     b = books.select(F.col("isbn").alias("_isbn"), F.col("status").alias("_status"))
-    ev = events.dropDuplicates(["seq"])
+    ev = events.distinct()
     judged = ev.join(b, ev["isbn"] == b["_isbn"], "left")
     reason = (F.when(~F.coalesce(F.col("kind").isin(ISSUE, RETURN), F.lit(False)), F.lit("bad_kind"))
               .when(F.col("_isbn").isNull(), F.lit("unknown_book"))

@@ -14,8 +14,15 @@ LOAN_COLUMNS = ["issued_id", "issued_member_id", "issued_date", "issued_book_isb
 
 
 def distinct_loans(issued: DataFrame) -> DataFrame:
-    """One row per ``issued_id``; copies of a loan row are identical, so any one is kept."""
-    return issued.dropDuplicates(["issued_id"])
+    """One row per ``issued_id``.
+
+    Rows that share an ``issued_id`` are complete copies, so the distinct
+    rows of any projection that keeps ``issued_id`` are one row per loan.
+    ``distinct`` groups on the projected columns themselves, which Spark runs
+    as a hash aggregate with map-side combining; deduplicating by key alone
+    would need a sort-based aggregate to carry the other columns.
+    """
+    return issued.distinct()
 
 
 def loans_by_branch(loans: DataFrame, employees: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def delete_employees_set_null(employees: DataFrame, branch: DataFrame, issued: D
     log_branch = branch.join(gone, F.col("manager_id") == F.col("_gone"), "left_semi").select(
         F.lit("branch"), F.col("branch_id"), F.lit("set_null"), F.lit("manager_id"), F.col("manager_id"))
     log_loans = (issued.join(gone, F.col("issued_emp_id") == F.col("_gone"), "left_semi")
-                 .select("issued_id", "issued_emp_id").dropDuplicates(["issued_id"])
+                 .select("issued_id", "issued_emp_id").distinct()
                  .select(F.lit("issued_status"), F.col("issued_id"), F.lit("set_null"), F.lit("issued_emp_id"),
                          F.col("issued_emp_id")))
     log = log_emp.unionByName(log_branch.toDF(*log_emp.columns)).unionByName(log_loans.toDF(*log_emp.columns))
@@ -81,11 +81,11 @@ def rename_employee_ids(employees: DataFrame, branch: DataFrame, issued: DataFra
 
     def changes(df: DataFrame, table: str, col: str, key: str) -> DataFrame:
         hit = df.join(m, F.col(col) == F.col("_old"), "inner")
-        if table == "issued_status":
-            hit = hit.dropDuplicates([key])
-        return hit.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
-                          F.lit(col).alias("column_name"), F.col("_old").alias("old_value"),
-                          F.col("_newid").alias("new_value"))
+        out = hit.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
+                         F.lit(col).alias("column_name"), F.col("_old").alias("old_value"),
+                         F.col("_newid").alias("new_value"))
+        # identical loan copies give one change
+        return out.distinct() if table == "issued_status" else out
 
     log = (changes(employees, "employees", "emp_id", "emp_id")
            .unionByName(changes(branch, "branch", "manager_id", "branch_id"))

@@ -21,7 +21,8 @@ from shelfwise.plans import reports
 from shelfwise.session import checkpoint_dir, dataset_dir
 from shelfwise.streaming.desk import DailyDeskActivity, LendingRulesStream, request_stream
 from shelfwise.sources import extract
-from shelfwise.sources.sinks import commit_tables, committed_ids, read_all_committed, read_committed, save_table
+from shelfwise.sources.sinks import (StagedCommit, commit_tables, committed_ids, read_all_committed,
+                                     read_committed, save_table)
 from shelfwise.sources.tables import Tables
 
 AS_OF = EXTRACT_DATE
@@ -452,41 +453,40 @@ def load_return_files(spark, folder):
 def load_extract_files(spark, folder):
     """The whole load: every waiting file typed and checked, four tables written together.
 
-    Key and reference checks run on the stored tables plus the loaded rows
-    and are committed with them. Returns the per-file report of every load
-    so far.
+    Each kind of file is parsed once and its judged lines written once;
+    loaded rows, bad lines and the per-file report are projections of that
+    table. Key and reference checks cover the loaded rows against the stored
+    tables. Returns the per-file report of every load so far.
     """
     root = dataset_dir(spark, folder, "load_extract_files")
     t = Tables(spark, folder)
-    done = read_all_committed(spark, root, "file_report", "file_name string")
-    waiting = t["extract_lines"].join(done.select("file_name"), "file_name", "left_anti")
+    report_schema = ("file_name string, target_table string, data_lines bigint, rows_loaded bigint, "
+                     "bad_lines bigint")
     if not committed_ids(spark, root, "file_report"):
         # typed tables exist, empty, before the first load
         commit_tables(spark, root, {f"{k.table}_appended": spark.createDataFrame([], k.contract.schema)
                                     .select(*k.columns) for k in extract.KINDS})
-    out: dict[str, DataFrame] = {}
-    bad_parts = []
+    done = read_all_committed(spark, root, "file_report", report_schema)
+    waiting = t["extract_lines"].join(done.select("file_name"), "file_name", "left_anti")
+    commit = StagedCommit(spark, root)
+    loaded, bad, reports_ = {}, [], []
     for kind in extract.KINDS:
-        rows, bad, _ = extract.load_rows(waiting, kind)
-        out[f"{kind.table}_appended"] = rows
-        bad_parts.append(bad)
-    bad_all = bad_parts[0]
-    for b in bad_parts[1:]:
-        bad_all = bad_all.unionByName(b)
-    after = t.replace(**{name.removesuffix("_appended"): changes.insert_rows(
-        t[name.removesuffix("_appended")].select(*extract_columns(name)), df) for name, df in out.items()})
-    checks = {"key_violations": integrity.duplicate_keys(after), "reference_violations":
-              integrity.orphan_references(after)}
-    report = extract.file_report(waiting)
-    commit_tables(spark, root, {**out, "bad_lines": bad_all, "file_report": report, **checks})
-    return read_all_committed(spark, root, "file_report",
-                              "file_name string, target_table string, data_lines bigint, rows_loaded bigint, "
-                              "bad_lines bigint")
-
-
-def extract_columns(appended_name: str) -> list[str]:
-    table = appended_name.removesuffix("_appended")
-    return [k for k in extract.KINDS if k.table == table][0].columns
+        judged = commit.write(f"{kind.table}_lines", extract.judge_lines(waiting, kind))
+        loaded[kind.table] = commit.write(f"{kind.table}_appended", extract.loaded_rows(judged, kind))
+        bad.append(extract.bad_lines(judged))
+        reports_.append(extract.kind_report(waiting, judged, kind))
+    commit.write("bad_lines", _union_all(bad))
+    commit.write("load_checks", integrity.check_loaded_rows(t, loaded))
+    commit.write("file_report", _union_all(reports_))
+    commit.finish()
+    return read_all_committed(spark, root, "file_report", report_schema)
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def merge_member_files(spark, folder):

@@ -122,44 +122,61 @@ def parse_lines(lines: DataFrame, kind: ExtractKind) -> tuple[DataFrame, DataFra
     return good, bad
 
 
+def judge_lines(lines: DataFrame, kind: ExtractKind) -> DataFrame:
+    """Every data line of one kind of file with its typed values and ``reason`` (null when it loads).
+
+    Good lines whose key a different good row shares are judged bad too.
+    """
+    parsed, bad = parse_lines(lines, kind)
+    key = kind.contract.key
+    row = F.struct(*[F.col(c) for c in kind.columns])
+    conflicts = (parsed.groupBy(key).agg(F.count_distinct(row).alias("_variants"))
+                 .filter(F.col("_variants") > 1).select(key, F.lit(f"{key} shared by different rows").alias("_c")))
+    good = (parsed.join(conflicts, key, "left")
+            .select("file_name", "line_no", F.col("_line").alias("line"), F.col("_c").alias("reason"), *kind.columns))
+    typed_nulls = [F.lit(None).cast(kind.contract.schema[c].dataType).alias(c) for c in kind.columns]
+    return good.unionByName(bad.select("file_name", "line_no", "line", "reason", *typed_nulls))
+
+
+def loaded_rows(judged: DataFrame, kind: ExtractKind) -> DataFrame:
+    """Distinct rows of the lines that load."""
+    return judged.filter(F.col("reason").isNull()).select(*kind.columns).dropDuplicates(kind.columns)
+
+
+def bad_lines(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+
+
 def load_rows(lines: DataFrame, kind: ExtractKind) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Typed rows of one kind of file, with key conflicts set aside.
 
     Returns ``(rows, bad, good_lines)``: one row per distinct good row whose
     key no different good row shares; every bad line with its reason
-    (including both sides of a key conflict); and the good lines that
-    produced loaded rows (for per-file accounting).
+    (including both sides of a key conflict); and the lines that load.
     """
-    parsed, bad = parse_lines(lines, kind)
-    key = kind.contract.key
-    cols = kind.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    conflicts = (parsed.groupBy(key).agg(F.count_distinct(row).alias("_variants"))
-                 .filter(F.col("_variants") > 1).select(key))
-    conflicted = parsed.join(conflicts, key, "left_semi")
-    accepted = parsed.join(conflicts, key, "left_anti")
-    key_bad = conflicted.select("file_name", "line_no", F.lit(f"{key} shared by different rows").alias("reason"),
-                                F.col("_line").alias("line"))
-    rows = accepted.select(*cols).dropDuplicates(cols)
-    return rows, bad.unionByName(key_bad), accepted
+    judged = judge_lines(lines, kind)
+    return loaded_rows(judged, kind), bad_lines(judged), judged.filter(F.col("reason").isNull())
+
+
+def kind_report(lines: DataFrame, judged: DataFrame, kind: ExtractKind) -> DataFrame:
+    """Per file of one kind: data lines, distinct rows loaded and bad lines."""
+    files = lines.filter(F.col("file_name").startswith(kind.prefix)).select("file_name").distinct()
+    per_file = judged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("bad_lines"))
+    loaded = (judged.filter(F.col("reason").isNull()).select("file_name", *kind.columns).dropDuplicates()
+              .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")))
+    zero = F.lit(0).cast("long")
+    return (files.join(per_file, "file_name", "left").join(loaded, "file_name", "left")
+            .select("file_name", F.lit(kind.table).alias("target_table"),
+                    F.coalesce("data_lines", zero).alias("data_lines"),
+                    F.coalesce("rows_loaded", zero).alias("rows_loaded"),
+                    F.coalesce("bad_lines", zero).alias("bad_lines")))
 
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Per file of every kind: target table, data lines, rows loaded and bad lines."""
-    parts = []
-    for kind in KINDS:
-        rows, bad, accepted = load_rows(lines, kind)
-        files = lines.filter(F.col("file_name").startswith(kind.prefix)).select("file_name").distinct()
-        mine = data_lines(lines.filter(F.col("file_name").startswith(kind.prefix)))
-        data = files.join(mine.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines")), "file_name", "left")
-        loaded = (accepted.select("file_name", *kind.columns).dropDuplicates()
-                  .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")))
-        bads = bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("bad_lines"))
-        parts.append(data.join(loaded, "file_name", "left").join(bads, "file_name", "left").select(
-            "file_name", F.lit(kind.table).alias("target_table"),
-            F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
-            F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
-            F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines")))
+    parts = [kind_report(lines, judge_lines(lines, kind), kind) for kind in KINDS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -1,21 +1,23 @@
 """The lending rules and desk counters as Structured Streaming jobs.
 
 ``LendingRulesStream`` applies the issue and return rules to desk requests
-as they arrive. Its state is Spark's own, kept in the query checkpoint:
+as they arrive:
 
 * redelivered requests are dropped by a streaming ``dropDuplicates`` on
-  ``seq`` (one small entry per request seen);
-* each copy's availability is per-key state of ``applyInPandasWithState``,
-  keyed by ISBN; requests of a copy in one micro-batch are decided in
-  ``seq`` order, and micro-batches follow arrival order. Before a copy's
-  first request its stored status decides, taken from a stream-static join
-  with the books table.
-
-Decisions and rejection messages are written by ``foreachBatch`` under the
+  ``seq``, whose state lives in the query checkpoint;
+* every micro-batch is decided by the same vectorised replay as the batch
+  job (:func:`shelfwise.operators.lending.replay_loan_events`), starting
+  from each copy's availability after the earlier micro-batches;
+* that availability is kept as small per-batch delta files (only the copies
+  a batch touched) plus a full snapshot every ``snapshot_every`` batches, so
+  reading the state before a batch costs one snapshot and a few deltas.
+
+Decisions, rejection messages and availability are written under the
 micro-batch id with dynamic partition overwrite, so a micro-batch that is
-retried after a failure replaces its own output and nothing is decided twice
-or skipped, whatever the split into micro-batches and however often the job
-is stopped and restarted.
+retried after a failure replaces its own output. Nothing is decided twice or
+skipped, whatever the split into micro-batches and however often the job is
+stopped and restarted. Order is ``seq`` within a micro-batch and arrival
+between micro-batches.
 
 ``DailyDeskActivity`` counts distinct requests per UTC day and kind. A
 48-hour event-time watermark bounds the dedup and count state: a day is
@@ -24,25 +26,17 @@ final once the latest request seen is 48 hours past its end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.contracts import LOAN_EVENTS_SCHEMA
 from shelfwise.functions.dates import utc_date
-from shelfwise.operators.lending import AVAILABLE, ISSUE, ON_LOAN, RETURN, issue_message, return_message
+from shelfwise.functions.scans import DEFAULT_WIDTH
+from shelfwise.operators.lending import (apply_statuses, final_availability, issue_message, replay_loan_events,
+                                         return_message)
 
-DECISION_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("request_id", T.StringType()),
-    T.StructField("isbn", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("decision", T.StringType()), T.StructField("reason", T.StringType()),
-])
-_STATE_SCHEMA = "on_loan boolean"
-_NO_KEY = "\u0000"
+DECISION_COLUMNS = ["seq", "request_id", "isbn", "kind", "decision", "reason"]
 
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -59,53 +53,6 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
     return reader.parquet(folder)
 
 
-def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide one copy's requests of a micro-batch in ``seq`` order, carrying availability."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    on_loan = state.get[0] if state.exists else None
-    out_decision, out_reason = [], []
-    for kind, known, status in zip(rows["kind"], rows["_known"], rows["_status"]):
-        if kind not in (ISSUE, RETURN):
-            out_decision.append("rejected")
-            out_reason.append("bad_kind")
-            continue
-        if not known:
-            out_decision.append("rejected")
-            out_reason.append("unknown_book")
-            continue
-        if on_loan is None:
-            if status not in (AVAILABLE, ON_LOAN):
-                out_decision.append("rejected")
-                out_reason.append("no_status")
-                continue
-            on_loan = status == ON_LOAN
-        if kind == ISSUE:
-            out_decision.append("rejected" if on_loan else "accepted")
-            out_reason.append("not_available" if on_loan else None)
-            on_loan = True
-        else:
-            out_decision.append("accepted" if on_loan else "rejected")
-            out_reason.append(None if on_loan else "not_borrowed")
-            on_loan = False
-    if on_loan is not None:
-        state.update((on_loan,))
-    yield pd.DataFrame({"seq": rows["seq"], "request_id": rows["request_id"], "isbn": rows["isbn"],
-                        "kind": rows["kind"], "decision": out_decision, "reason": out_reason})
-
-
-def decisions_stream(requests: DataFrame, books: DataFrame) -> DataFrame:
-    """Streaming decisions for a stream of desk requests against the stored books."""
-    b = books.select(F.col("isbn").alias("_isbn"), F.col("status").alias("_status"))
-    fresh = requests.dropDuplicates(["seq"])
-    judged = (fresh.join(b, fresh["isbn"] == b["_isbn"], "left")
-              .withColumn("_known", F.col("_isbn").isNotNull())
-              .withColumn("_key", F.coalesce("isbn", F.lit(_NO_KEY))))
-    return (judged.select("_key", "seq", "request_id", "isbn", "kind", "_known", "_status")
-            .groupBy("_key")
-            .applyInPandasWithState(_decide, DECISION_SCHEMA, _STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
 def rejection_alerts(decisions: DataFrame) -> DataFrame:
     """Messages for requests rejected because the copy was on loan or not on loan."""
     msg = (F.when(F.col("reason") == "not_available", issue_message(F.col("isbn")))
@@ -120,12 +67,16 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 class LendingRulesStream:
-    """Continuous lending rules: decisions and rejection messages under ``output``."""
+    """Continuous lending rules: decisions, rejection messages and availability under ``output``."""
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, snapshot_every: int = 20,
+                 width: int = DEFAULT_WIDTH):
         self.spark = spark
         self.output = output.rstrip("/")
         self.checkpoint = checkpoint
+        self.snapshot_every = snapshot_every
+        self.width = width
+        self._books: DataFrame | None = None
 
     @property
     def decisions_path(self) -> str:
@@ -135,23 +86,64 @@ class LendingRulesStream:
     def alerts_path(self) -> str:
         return f"{self.output}/alerts"
 
+    def _read_before(self, name: str, batch_id: int, since: int = -1) -> DataFrame | None:
+        try:
+            df = self.spark.read.parquet(f"{self.output}/{name}")
+        except AnalysisException:  # nothing written yet
+            return None
+        return df.filter((F.col("batch_id") < batch_id) & (F.col("batch_id") >= since))
+
+    def availability_before(self, batch_id: int) -> DataFrame | None:
+        """(isbn, status) of every copy a micro-batch before ``batch_id`` touched."""
+        snapshots = self._read_before("snapshots", batch_id)
+        base = None
+        since = -1
+        if snapshots is not None:
+            latest = snapshots.agg(F.max("batch_id")).first()[0]
+            if latest is not None:
+                base = snapshots.filter(F.col("batch_id") == latest).select("isbn", "status", "batch_id")
+                since = latest + 1
+        deltas = self._read_before("availability", batch_id, since)
+        parts = [p.select("isbn", "status", "batch_id") for p in (base, deltas) if p is not None]
+        if not parts:
+            return None
+        state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return state.groupBy("isbn").agg(F.max_by("status", "batch_id").alias("status"))
+
     def _sink(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.persist()
         try:
-            _write_batch(batch, self.decisions_path, batch_id)
-            _write_batch(rejection_alerts(batch), self.alerts_path, batch_id)
+            touched = batch.select("isbn").filter(F.col("isbn").isNotNull()).distinct()
+            books = self._books.join(touched, "isbn", "left_semi")
+            prior = self.availability_before(batch_id)
+            if prior is not None:
+                books = apply_statuses(books, prior)
+            decisions = replay_loan_events(batch, books, self.width).select(*DECISION_COLUMNS)
+            _write_batch(decisions, self.decisions_path, batch_id)
+            written = (self.spark.read.parquet(self.decisions_path)
+                       .filter(F.col("batch_id") == batch_id).select(*DECISION_COLUMNS))
+            _write_batch(rejection_alerts(written), self.alerts_path, batch_id)
+            delta = final_availability(written)
+            _write_batch(delta, f"{self.output}/availability", batch_id)
+            if batch_id % self.snapshot_every == 0:
+                after = delta.withColumn("batch_id", F.lit(batch_id))
+                if prior is not None:
+                    after = prior.withColumn("batch_id", F.lit(-1)).unionByName(after)
+                full = after.groupBy("isbn").agg(F.max_by("status", "batch_id").alias("status"))
+                _write_batch(full, f"{self.output}/snapshots", batch_id)
         finally:
             batch.unpersist()
 
     def start(self, requests: DataFrame, books: DataFrame, available_now: bool = True):
-        writer = (decisions_stream(requests, books).writeStream
+        self._books = books.select("isbn", "status")
+        writer = (requests.dropDuplicates(["seq"]).writeStream
                   .option("checkpointLocation", self.checkpoint)
                   .foreachBatch(self._sink))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
     def decisions(self) -> DataFrame:
-        return self.spark.read.parquet(self.decisions_path).select(*DECISION_SCHEMA.fieldNames())
+        return self.spark.read.parquet(self.decisions_path).select(*DECISION_COLUMNS)
 
     def alerts(self) -> DataFrame:
         return self.spark.read.parquet(self.alerts_path).select("seq", "request_id", "isbn", "message")

@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import lending
@@ -26,7 +27,8 @@ def _move_parts(staged, inbox, i):
             os.link(f"{staged}/{name}", f"{inbox}/{i:03d}-{name}")
 
 
-def test_stream_equals_replay_across_restarts(spark, data_dir):
+@pytest.mark.parametrize("snapshot_every", [2, 20])
+def test_stream_equals_replay_across_restarts(spark, data_dir, snapshot_every):
     scratch = tempfile.mkdtemp(prefix="stream-test-")
     t = Tables(spark, f"{data_dir}/odd")
     events = t["loan_events"]
@@ -34,7 +36,7 @@ def test_stream_equals_replay_across_restarts(spark, data_dir):
     cuts = [0, hi // 5, hi // 2, hi * 3 // 4, hi]
     staged = _split_into_files(spark, events, scratch, list(zip(cuts, cuts[1:])))
     inbox = f"{scratch}/inbox"
-    job = LendingRulesStream(spark, f"{scratch}/out", f"{scratch}/ckpt")
+    job = LendingRulesStream(spark, f"{scratch}/out", f"{scratch}/ckpt", snapshot_every=snapshot_every)
     # deliver the files in two rounds, stopping the job in between
     for i in (0, 1):
         _move_parts(staged[i], inbox, i)
