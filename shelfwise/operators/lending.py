@@ -245,11 +245,6 @@ def restore_title_commas(books: DataFrame) -> DataFrame:
     return books.withColumn("book_title", F.replace(F.col("book_title"), F.lit(";"), F.lit(",")))
 
 
-def swap_delimiter(df: DataFrame, col: str, old: str, new: str) -> DataFrame:
-    """Replace every ``old`` by ``new`` in one column."""
-    return df.withColumn(col, F.replace(F.col(col), F.lit(old), F.lit(new)))
-
-
 def post_load_repair(books: DataFrame, issued: DataFrame, returns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repair after a load: title commas, return ISBNs, then the two ISBN-matched status updates.
 

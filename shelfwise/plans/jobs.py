@@ -163,6 +163,12 @@ def catalog_value_by_category(spark, folder):
     return reports.catalog_value_by_category(Tables(spark, folder)["books"])
 
 
+def category_demand(spark, folder):
+    """Copies, loans per copy and share on loan per category."""
+    t = Tables(spark, folder)
+    return reports.category_demand(t["issued_status"], t["return_status"], t["books"])
+
+
 def top_categories(spark, folder):
     return reports.top_categories(Tables(spark, folder)["books"], k=3)
 

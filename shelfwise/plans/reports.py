@@ -739,3 +739,36 @@ f AS (SELECT q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_
 SELECT e.*, f.lower_fence, f.upper_fence FROM employees e, f
 WHERE e.salary::DOUBLE < f.lower_fence OR e.salary::DOUBLE > f.upper_fence
 """
+
+
+def category_demand(issued: DataFrame, returns: DataFrame, books: DataFrame) -> DataFrame:
+    """Per category: copies, loans per copy, and the share of copies on loan now.
+
+    A copy is on loan when it has a loan that no return names. Shows where
+    demand outruns stock. Loans are counted per copy before the join.
+    """
+    loans = distinct_loans(issued.select("issued_id", "issued_book_isbn"))
+    returned = returns.select(F.col("issued_id").alias("_rid")).filter(F.col("_rid").isNotNull()).distinct()
+    per_copy = (loans.join(returned, loans["issued_id"] == returned["_rid"], "left")
+                .groupBy("issued_book_isbn")
+                .agg(F.count(F.lit(1)).alias("_loans"), F.count_if(F.col("_rid").isNull()).alias("_open")))
+    j = books.select("isbn", "category").join(per_copy, books["isbn"] == per_copy["issued_book_isbn"], "left")
+    g = j.groupBy("category").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.coalesce(F.sum("_loans"), F.lit(0)).cast("long").alias("loans"),
+        F.count_if(F.col("_open") > 0).alias("copies_on_loan"))
+    return g.select("category", "copies", "loans",
+                    (F.col("loans") / F.col("copies")).alias("loans_per_copy"),
+                    (F.col("copies_on_loan") / F.col("copies")).alias("share_on_loan"))
+
+
+CATEGORY_DEMAND_SQL = """
+WITH l AS (SELECT DISTINCT issued_id, issued_book_isbn FROM issued_status),
+c AS (SELECT issued_book_isbn AS isbn, count(*) AS loans,
+             count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM return_status r WHERE r.issued_id = l.issued_id)) AS open
+      FROM l GROUP BY 1)
+SELECT b.category, count(*) AS copies, coalesce(sum(c.loans), 0)::BIGINT AS loans,
+       coalesce(sum(c.loans), 0) / count(*) AS loans_per_copy,
+       count(*) FILTER (WHERE c.open > 0) / count(*) AS share_on_loan
+FROM books b LEFT JOIN c ON c.isbn = b.isbn GROUP BY b.category
+"""

@@ -1,0 +1,63 @@
+"""Cleaning helpers and CSV reading: exact round trips through text."""
+
+import datetime as dt
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from shelfwise.contracts import BOOKS, LENDING_TABLES, MEMBERS
+from shelfwise.operators import changes, cleaning
+from shelfwise.sources import csv
+from shelfwise.sources.tables import Tables
+
+
+def test_text_round_trip(spark):
+    # made-up extract values: quoted, NULL tokens, two date layouts, masked commas
+    raw = spark.createDataFrame([('"C1"', '"Ann; Bo"', "NULL", '"2024-02-29"'),
+                                 ('"C2"', '"Cy"', '"x"', '"31/12/2023"'),
+                                 ('"C3"', '"Di"', '"y"', '"31/02/2023"')],
+                                "member_id string, member_name string, member_address string, reg_date string")
+    df = cleaning.strip_qualifiers(raw, raw.columns)
+    df = cleaning.null_literals(df, ["member_address"])
+    df = cleaning.coerce_types(df, MEMBERS.schema)
+    df = cleaning.swap_delimiter(df, "member_name", ";", ",")
+    rows = {r.member_id: r for r in cleaning.normalize_table(df, MEMBERS).collect()}
+    assert rows["C1"].member_name == "Ann, Bo" and rows["C1"].member_address is None
+    assert rows["C1"].reg_date == dt.date(2024, 2, 29) and rows["C2"].reg_date == dt.date(2023, 12, 31)
+    assert rows["C3"].reg_date is None
+
+
+def test_csv_round_trip_keeps_commas(spark, data_dir):
+    books = Tables(spark, f"{data_dir}/sf0.001")["books"]
+    out = tempfile.mkdtemp(prefix="csv-test-")
+    books.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"') \
+        .option("quoteAll", True).option("nullValue", "NULL").option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(f"{out}/books")
+    back = csv.load_csv(spark, f"{out}/books", BOOKS)
+    assert back.schema == books.schema
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, books.collect()), key=str)
+    assert books.filter(F.col("book_title").contains(",")).count() > 0
+
+
+def test_create_and_scan_tables(spark):
+    loc = tempfile.mkdtemp(prefix="tables-")
+    paths = csv.create_tables(spark, loc)
+    assert set(paths) == set(LENDING_TABLES)
+    assert csv.scan_table(spark, paths["books"], ["isbn"]).columns == ["isbn"]
+    assert csv.scan_table(spark, paths["members"]).schema == MEMBERS.schema
+    assert os.path.isdir(paths["issued_status"])
+
+
+def test_row_changes(spark):
+    df = spark.createDataFrame([("a", 1), ("b", None), ("c", 3)], "k string, v int")
+    upd = changes.update_where(df, F.col("v") > 1, {"v": F.lit(0)})
+    assert sorted(map(tuple, upd.collect()), key=str) == [("a", 1), ("b", None), ("c", 0)]
+    kept = changes.delete_where(df, F.col("v") > 1)
+    assert sorted(r.k for r in kept.collect()) == ["a", "b"]
+    src = spark.createDataFrame([("b", 7), ("z", 9)], "k string, w int")
+    merged = changes.update_from(df, src, ["k"], {"v": "w"})
+    assert merged.count() == 3 and {r.k: r.v for r in merged.collect()}["b"] == 7
+    preview = {(r.change, r.k) for r in changes.preview_change(df, kept).collect()}
+    assert preview == {("removed", "c")}
+    assert changes.insert_rows(df, src.select("k", F.col("w").alias("v"))).count() == 5
