@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Default bucket width in units of the order column.
@@ -25,26 +25,33 @@ def _bucket(order_col: str, width: int):
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str,
-                   out_col: str, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``out_col``: ``value_col`` of the preceding row (by ``order_col``) with the same keys.
+                   out_col: str, width: int = DEFAULT_WIDTH, where: Column | None = None) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the nearest preceding row (by ``order_col``) with the same keys.
 
-    The first row of a key gets null. ``order_col`` must be unique within a key.
+    Only rows where ``where`` holds count as preceding rows; every row gets
+    a result. The first row of a key gets null. ``order_col`` must be unique
+    within a key. All rows flow through one exchange on (keys, bucket); the
+    per-bucket summary and the carry window run over one row per bucket.
     """
     keys = list(keys)
     b = "_bucket"
-    tagged = df.withColumn(b, _bucket(order_col, width))
-    within = Window.partitionBy(*keys, b).orderBy(order_col)
-    # lag of a struct is null only when there is no earlier row in the bucket
-    tagged = tagged.withColumn("_prev_in_bucket", F.lag(F.struct(F.col(value_col).alias("v"))).over(within))
-    last_per_bucket = (tagged.groupBy(*keys, b)
-                       .agg(F.max_by(F.struct(F.col(value_col).alias("v")), F.col(order_col)).alias("_last")))
-    across = Window.partitionBy(*keys).orderBy(b)
-    carry = (last_per_bucket
-             .withColumn("_carry_in", F.lag("_last").over(across))
-             .select(*keys, b, "_carry_in"))
-    joined = tagged.join(carry, on=[*keys, b], how="inner")
+    counts = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    contrib = F.when(counts, F.struct(F.col(value_col).alias("v")))
+    tagged = df.withColumn(b, _bucket(order_col, width)).withColumn("_contrib", contrib)
+    before = (Window.partitionBy(*keys, b).orderBy(order_col)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    tagged = tagged.withColumn("_prev_in_bucket", F.last("_contrib", ignorenulls=True).over(before))
+    per_bucket = (tagged.groupBy(*keys, b)
+                  .agg(F.max_by("_contrib", F.when(F.col("_contrib").isNotNull(), F.col(order_col))).alias("_last")))
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
+    carry = per_bucket.select(*[F.col(k).alias(renamed[k]) for k in keys], F.col(b).alias("_cb"),
+                              F.last("_last", ignorenulls=True).over(earlier).alias("_carry_in"))
+    # null keys form a group of their own, so keys match null-safely
+    cond = [tagged[b] == carry["_cb"]] + [tagged[k].eqNullSafe(carry[renamed[k]]) for k in keys]
+    joined = tagged.join(carry, on=cond, how="inner").drop("_cb", *renamed.values())
     prev = F.coalesce(F.col("_prev_in_bucket"), F.col("_carry_in"))
-    return joined.withColumn(out_col, prev["v"]).drop(b, "_prev_in_bucket", "_carry_in")
+    return joined.withColumn(out_col, prev["v"]).drop(b, "_contrib", "_prev_in_bucket", "_carry_in")
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,

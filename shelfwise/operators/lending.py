@@ -158,24 +158,23 @@ def replay_loan_events(events: DataFrame, books: DataFrame, width: int = DEFAULT
     b = books.select(F.col("isbn").alias("_isbn"), F.col("status").alias("_status"))
     ev = events.distinct()
     judged = ev.join(b, ev["isbn"] == b["_isbn"], "left")
-    reason = (F.when(~F.coalesce(F.col("kind").isin(ISSUE, RETURN), F.lit(False)), F.lit("bad_kind"))
-              .when(F.col("_isbn").isNull(), F.lit("unknown_book"))
-              .when(~F.coalesce(F.col("_status").isin(AVAILABLE, ON_LOAN), F.lit(False)), F.lit("no_status")))
-    judged = judged.withColumn("_invalid", reason)
+    invalid = (F.when(~F.coalesce(F.col("kind").isin(ISSUE, RETURN), F.lit(False)), F.lit("bad_kind"))
+               .when(F.col("_isbn").isNull(), F.lit("unknown_book"))
+               .when(~F.coalesce(F.col("_status").isin(AVAILABLE, ON_LOAN), F.lit(False)), F.lit("no_status")))
+    judged = judged.withColumn("_invalid", invalid)
     cols = ["seq", "request_id", "isbn", "kind"]
-    invalid = judged.filter(F.col("_invalid").isNotNull()).select(
-        *cols, F.lit("rejected").alias("decision"), F.col("_invalid").alias("reason"))
-    valid = judged.filter(F.col("_invalid").isNull()).select(*cols, "_status")
-    valid = previous_value(valid, ["isbn"], "seq", "kind", "_prev_kind", width)
+    # every request flows through one scan; only valid ones move the copy's state
+    scanned = previous_value(judged, ["isbn"], "seq", "kind", "_prev_kind", width,
+                             where=F.col("_invalid").isNull())
     before = F.coalesce(F.col("_prev_kind"),
                         F.when(F.col("_status") == AVAILABLE, F.lit(RETURN)).otherwise(F.lit(ISSUE)))
-    accepted = F.col("kind") != before
-    decided = valid.select(*cols,
-                           F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("decision"),
-                           F.when(accepted, F.lit(None).cast("string"))
-                           .when(F.col("kind") == ISSUE, F.lit("not_available"))
-                           .otherwise(F.lit("not_borrowed")).alias("reason"))
-    return decided.unionByName(invalid)
+    accepted = F.col("_invalid").isNull() & (F.col("kind") != before)
+    reason = (F.when(F.col("_invalid").isNotNull(), F.col("_invalid"))
+              .when(accepted, F.lit(None).cast("string"))
+              .when(F.col("kind") == ISSUE, F.lit("not_available"))
+              .otherwise(F.lit("not_borrowed")))
+    return scanned.select(*cols, F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("decision"),
+                          reason.alias("reason"))
 
 
 def final_availability(decisions: DataFrame) -> DataFrame:
