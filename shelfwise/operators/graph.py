@@ -3,7 +3,8 @@
 Copies are linked when one member borrowed both. Components are found by
 label propagation over the member-copy edges: every copy starts with its own
 ISBN as label, each member takes the smallest label among its copies, each
-copy the smallest label among its members, until nothing changes. Every
+copy the smallest label among its members and then its label's own label
+(pointer jumping, which shortens the number of rounds), until nothing changes. Every
 round is two joins and two map-side-combined aggregations, so a popular copy
 or a heavy borrower never lands whole in one task. Labels are checkpointed
 to the shared checkpoint folder each few rounds (and kept in executor memory in between), which keeps
@@ -40,9 +41,14 @@ def connected_copies(edges: DataFrame, max_rounds: int = 100, checkpoint_every:
     for round_no in range(1, max_rounds + 1):
         member_label = edges.join(labels, "isbn").groupBy("member").agg(F.min("label").alias("label"))
         proposed = edges.join(member_label, "member").groupBy("isbn").agg(F.min("label").alias("_new"))
-        updated = (labels.join(proposed, "isbn", "left")
-                   .select("isbn", F.least("label", F.coalesce("_new", "label")).alias("label"),
-                           (F.col("_new") < F.col("label")).alias("_moved")))
+        stepped = (labels.join(proposed, "isbn", "left")
+                   .select("isbn", F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("_new", "label")).alias("_step")))
+        # pointer jumping: a label's own label lies in the same component and is never larger
+        jump = stepped.select(F.col("isbn").alias("_via"), F.col("_step").alias("_jump"))
+        updated = (stepped.join(jump, stepped["_step"] == jump["_via"], "left")
+                   .select("isbn", F.least("_step", F.coalesce("_jump", "_step")).alias("label"),
+                           (F.least("_step", F.coalesce("_jump", "_step")) < F.col("_old")).alias("_moved")))
         updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
         moved = updated.filter(F.col("_moved")).count()
         if previous is not None:

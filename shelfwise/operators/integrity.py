@@ -269,3 +269,29 @@ def check_loaded_rows(stored: Tables, loaded: Mapping[str, DataFrame]) -> DataFr
                              F.col(key).alias("row_key"), F.lit("foreign_key").alias("rule"),
                              F.col(col).alias("value")))
     return _union(parts)
+
+
+def check_pattern(df: DataFrame, col: str, prefix: str, digits: int) -> DataFrame:
+    """Rows whose non-null ``col`` is not ``prefix`` followed by exactly ``digits`` digits."""
+    c = F.col(col)
+    return df.filter(c.isNotNull() & ~c.rlike(id_pattern(prefix, digits)))
+
+
+def check_domain(df: DataFrame, col: str, allowed: list[str]) -> DataFrame:
+    """Rows whose non-null ``col`` is not exactly one of ``allowed``."""
+    c = F.col(col)
+    return df.filter(c.isNotNull() & ~c.isin(allowed))
+
+
+def check_width(df: DataFrame, widths: Mapping[str, int], decimals: Mapping[str, str] | None = None) -> DataFrame:
+    """Rows with text longer than its width, or a number that overflows its decimal type.
+
+    ``decimals`` maps a column to a type such as ``decimal(6,2)``; a non-null
+    value whose cast to it fails is an overflow. Nothing is truncated.
+    """
+    bad = [F.length(F.col(c)) > w for c, w in widths.items()]
+    bad += [F.col(c).isNotNull() & F.col(c).try_cast(t).isNull() for c, t in (decimals or {}).items()]
+    cond = bad[0]
+    for b in bad[1:]:
+        cond = cond | b
+    return df.filter(F.coalesce(cond, F.lit(False)))

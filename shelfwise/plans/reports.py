@@ -158,9 +158,15 @@ FROM branch b LEFT JOIN s ON s.branch_id = b.branch_id LEFT JOIN l ON l.branch_i
 
 # ---------------------------------------------------------------- branches
 
+def lookup(df: DataFrame, col: str, value, columns: list[str] | None = None) -> DataFrame:
+    """Rows whose ``col`` equals ``value``, optionally projected; the filter reaches the scan."""
+    hit = df.filter(F.col(col) == F.lit(value))
+    return hit.select(*columns) if columns else hit
+
+
 def branches_managed_by(branch: DataFrame, manager_id: str) -> DataFrame:
     """All columns of the branches whose manager is ``manager_id`` (exact text)."""
-    return branch.filter(F.col("manager_id") == F.lit(manager_id))
+    return lookup(branch, "manager_id", manager_id)
 
 
 BRANCHES_MANAGED_BY_SQL = "SELECT * FROM branch WHERE manager_id = 'E000000002'"

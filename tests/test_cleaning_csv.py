@@ -61,3 +61,21 @@ def test_row_changes(spark):
     preview = {(r.change, r.k) for r in changes.preview_change(df, kept).collect()}
     assert preview == {("removed", "c")}
     assert changes.insert_rows(df, src.select("k", F.col("w").alias("v"))).count() == 5
+
+
+def test_generic_checks(spark):
+    from decimal import Decimal
+
+    from shelfwise.operators import integrity
+    from shelfwise.plans import reports
+    # made-up ids and values, some planted to fail
+    df = spark.createDataFrame([("E000000001", "yes", "abc", Decimal("1.00")),
+                                ("E1", "Yes", "abcdef", Decimal("123456.00")),
+                                ("E000000002\n", None, None, None)],
+                               "id string, status string, txt string, price decimal(10,2)")
+    assert [r.id for r in integrity.check_pattern(df, "id", "E", 9).collect()] == ["E1", "E000000002\n"]
+    assert [r.status for r in integrity.check_domain(df, "status", ["yes", "no"]).collect()] == ["Yes"]
+    assert [r.id for r in integrity.check_width(df, {"txt": 5}, {"price": "decimal(6,2)"}).collect()] == ["E1"]
+    assert reports.lookup(df, "status", "yes", ["id"]).collect()[0].id == "E000000001"
+    keys = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "k string")
+    assert {(r.k, r.occurrences) for r in integrity.check_primary_key(keys, "k").collect()} == {("a", 2), (None, 1)}
