@@ -11,6 +11,7 @@ process: the extract date 2025-01-01, the kiosk account and so on.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -475,12 +476,17 @@ def load_extract_files(spark, folder):
     done = read_all_committed(spark, root, "file_report", report_schema)
     waiting = t["extract_lines"].join(done.select("file_name"), "file_name", "left_anti")
     commit = StagedCommit(spark, root)
-    loaded, bad, reports_ = {}, [], []
-    for kind in extract.KINDS:
+
+    def load_kind(kind: extract.ExtractKind) -> tuple[DataFrame, DataFrame]:
         judged = commit.write(f"{kind.table}_lines", extract.judge_lines(waiting, kind))
-        loaded[kind.table] = commit.write(f"{kind.table}_appended", extract.loaded_rows(judged, kind))
-        bad.append(extract.bad_lines(judged))
-        reports_.append(extract.kind_report(waiting, judged, kind))
+        return judged, commit.write(f"{kind.table}_appended", extract.loaded_rows(judged, kind))
+
+    # the four kinds of file are independent: their jobs run concurrently
+    with ThreadPoolExecutor(max_workers=len(extract.KINDS)) as pool:
+        done_kinds = list(pool.map(load_kind, extract.KINDS))
+    loaded = {k.table: rows for k, (_, rows) in zip(extract.KINDS, done_kinds)}
+    bad = [extract.bad_lines(judged) for judged, _ in done_kinds]
+    reports_ = [extract.kind_report(waiting, judged, k) for k, (judged, _) in zip(extract.KINDS, done_kinds)]
     commit.write("bad_lines", _union_all(bad))
     commit.write("load_checks", integrity.check_loaded_rows(t, loaded))
     commit.write("file_report", _union_all(reports_))

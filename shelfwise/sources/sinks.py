@@ -9,9 +9,11 @@ and no path that is being read is written.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ def _new_commit_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def commit_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> str:
+def commit_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], parallelism: int = 4) -> str:
     """Write every table of ``tables`` under ``root`` as one change.
 
     Each table lands in ``<root>/<name>/commit=<id>``; the commit record
@@ -35,8 +37,12 @@ def commit_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame
     is written and readers keep seeing the previous versions.
     """
     commit_id = _new_commit_id()
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{name}/commit={commit_id}")
+    # independent tables are written as concurrent Spark jobs; the record waits for all of them
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        futures = [pool.submit(df.write.mode("errorifexists").parquet, f"{root}/{name}/commit={commit_id}")
+                   for name, df in tables.items()]
+        for f in futures:
+            f.result()
     record = spark.createDataFrame([(commit_id, sorted(tables))], "commit_id string, tables array<string>")
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/{commit_id}")
     return commit_id
@@ -82,7 +88,8 @@ class StagedCommit:
 
     ``write`` stores a table under the pending commit id and returns it read
     back, so later steps build on the written rows instead of recomputing
-    them; ``finish`` writes the commit record. A run that stops before
+    them; independent writes may run from several threads. ``finish``
+    writes the commit record. A run that stops before
     ``finish`` leaves nothing that readers would see.
     """
 
@@ -91,11 +98,13 @@ class StagedCommit:
         self.root = root.rstrip("/")
         self.commit_id = _new_commit_id()
         self.tables: list[str] = []
+        self._lock = threading.Lock()
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}/commit={self.commit_id}"
         df.write.mode("errorifexists").parquet(path)
-        self.tables.append(name)
+        with self._lock:
+            self.tables.append(name)
         return self.spark.read.parquet(path)
 
     def finish(self) -> str:
