@@ -1,9 +1,10 @@
 """Learned models over loan histories: late-return risk and recommendations.
 
-Both train with Spark ML on the executors; features are built with
+The risk model trains with Spark ML on the executors; the recommender is
+learned from loan counts with DataFrame operations. Features are built with
 DataFrame expressions, and nothing is collected to the driver except the
 fitted model's coefficients and category labels (bounded by the number of
-categories and branches).
+categories and branches) and single numbers.
 """
 
 from __future__ import annotations
@@ -14,12 +15,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import date_lit
-from shelfwise.functions.scans import dense_index
 from shelfwise.operators.loans import distinct_loans
 
 _NUMERIC = ["price", "member_loans", "tenure_days", "account_loans_log", "issue_month", "issue_weekday"]
@@ -109,44 +108,46 @@ def borrowing_matrix(issued: DataFrame, books: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).cast("float").alias("loans")))
 
 
-def book_recommendations(issued: DataFrame, books: DataFrame, members: DataFrame, k: int = 5,
-                         categories_per_member: int = 3, books_per_category: int = 50,
-                         rank: int = 10, max_iter: int = 10, seed: int = 7) -> DataFrame:
+def book_recommendations(issued: DataFrame, books: DataFrame, members: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` copies per member that the member has not borrowed.
 
-    Member and copy factors are learned by implicit-feedback ALS from every
-    member's borrowing. Each member's suggestions are drawn from the most
-    lent copies of the categories they borrow most (a pool of at most
-    ``categories_per_member * books_per_category`` copies) and ranked by the
-    factor score, so no member is scored against the whole catalogue.
+    Learned from all borrowing: a copy's popularity is its number of loans,
+    a member's affinity to a category is their number of loans in it, and
+    ``score = affinity(member, category of copy) * popularity(copy)``, ties
+    to the smaller ISBN. Only categories the member has borrowed from score.
+
+    The answer is exact without scoring every member against the catalogue:
+    within one category the order is the same for every member, so for
+    member m only the first ``k + n`` copies of a category can make m's top
+    ``k``, where n is the number of that category's copies m already
+    borrowed. Those ranks are generated per (member, category) and joined to
+    the category ranking on (category, rank), so the candidate rows are at
+    most ``k`` per member and category plus one per loan. The per-category
+    ranking and the per-member top ``k`` are rank filters that Spark applies
+    before the shuffle, so a very large category or a very active member
+    never lands whole in one task.
     """
     matrix = borrowing_matrix(issued, books)
-    member_ids = dense_index(matrix, "member_id", "_u")
-    book_ids = dense_index(matrix, "isbn", "_i")
-    ratings = matrix.join(member_ids, "member_id").join(book_ids, "isbn")
-    als = ALS(userCol="_u", itemCol="_i", ratingCol="loans", implicitPrefs=True, rank=rank, maxIter=max_iter,
-              regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=seed)
-    model = als.fit(ratings)
-    user_f = model.userFactors.select(F.col("id").alias("_u"), F.col("features").alias("_uf"))
-    item_f = model.itemFactors.select(F.col("id").alias("_i"), F.col("features").alias("_if"))
-
-    cat = books.select("isbn", "book_title", F.coalesce("category", F.lit("(none)")).alias("_cat"))
+    cat = books.select("isbn", F.coalesce("category", F.lit("(none)")).alias("_cat"))
     lent = matrix.join(cat, "isbn")
-    popular = (lent.groupBy("_cat", "isbn").agg(F.sum("loans").alias("_pop"))
-               .withColumn("_r", F.row_number().over(Window.partitionBy("_cat").orderBy(F.desc("_pop"), "isbn")))
-               .filter(F.col("_r") <= books_per_category).select("_cat", "isbn"))
-    taste = (lent.groupBy("member_id", "_cat").agg(F.sum("loans").alias("_n"))
-             .withColumn("_r", F.row_number().over(Window.partitionBy("member_id").orderBy(F.desc("_n"), "_cat")))
-             .filter(F.col("_r") <= categories_per_member).select("member_id", "_cat"))
-    candidates = (taste.join(popular, "_cat")
-                  .join(matrix.select("member_id", "isbn"), ["member_id", "isbn"], "left_anti"))
-    dot = F.aggregate(F.zip_with("_uf", "_if", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    scored = (candidates.join(member_ids, "member_id").join(user_f, "_u")
-              .join(book_ids, "isbn").join(item_f, "_i")
-              .select("member_id", "isbn", dot.cast("double").alias("score")))
-    ranked = scored.withColumn("rank", F.row_number().over(
-        Window.partitionBy("member_id").orderBy(F.desc("score"), "isbn"))).filter(F.col("rank") <= k)
+    popularity = lent.groupBy("_cat", "isbn").agg(F.sum("loans").alias("_pop"))
+    taste = lent.groupBy("member_id", "_cat").agg(F.sum("loans").alias("_aff"),
+                                                  F.count(F.lit(1)).alias("_owned"))
+    depth = taste.agg(F.max("_owned")).first()[0]
+    if depth is None:
+        return members.sparkSession.createDataFrame(
+            [], "member_id string, rank int, isbn string, book_title string, score double")
+    ranked = (popularity.withColumn("_r", F.row_number().over(
+        Window.partitionBy("_cat").orderBy(F.desc("_pop"), F.asc("isbn"))))
+        .filter(F.col("_r") <= F.lit(int(depth) + k)))
+    wanted = taste.select("member_id", "_cat", "_aff",
+                          F.explode(F.sequence(F.lit(1), F.col("_owned") + F.lit(k))).alias("_r"))
+    candidates = (wanted.join(ranked, ["_cat", "_r"])
+                  .join(matrix.select("member_id", "isbn"), ["member_id", "isbn"], "left_anti")
+                  .select("member_id", "isbn", (F.col("_aff") * F.col("_pop")).cast("double").alias("score")))
+    top = candidates.withColumn("rank", F.row_number().over(
+        Window.partitionBy("member_id").orderBy(F.desc("score"), F.asc("isbn")))).filter(F.col("rank") <= k)
     titles = books.select("isbn", "book_title")
-    return (ranked.join(members.select("member_id"), "member_id", "left_semi")
+    return (top.join(members.select("member_id"), "member_id", "left_semi")
             .join(titles, "isbn", "left")
             .select("member_id", F.col("rank").cast("int"), "isbn", "book_title", "score"))

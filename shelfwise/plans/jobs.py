@@ -581,7 +581,7 @@ def late_return_risk(spark, folder):
 
 
 def book_recommendations(spark, folder):
-    """Five suggestions per member from implicit-feedback factors."""
+    """Five suggestions per member from category affinity and copy popularity."""
     t = Tables(spark, folder)
     return learning.book_recommendations(t["issued_status"], t["books"], t["members"], k=5)
 

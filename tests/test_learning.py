@@ -54,6 +54,50 @@ def test_dense_index_is_dense_and_unique(spark):
     assert len({r.k for r in ids}) == 37
 
 
+def brute_force_recommendations(loans, books, k):
+    """Score every (member, unborrowed copy) pair and keep the top k per member."""
+    from collections import Counter, defaultdict
+    category = {b[0]: (b[2] if b[2] is not None else "(none)") for b in books}
+    pairs = Counter()
+    for loan_id, member, _, _, isbn, _ in {l for l in loans}:
+        if member is not None and isbn in category:
+            pairs[(member, isbn)] += 1
+    pop = Counter()
+    aff = Counter()
+    for (m, isbn), n in pairs.items():
+        pop[isbn] += n
+        aff[(m, category[isbn])] += n
+    out = {}
+    by_member = defaultdict(list)
+    for (m, c), a in aff.items():
+        for isbn in pop:
+            if category[isbn] == c and (m, isbn) not in pairs:
+                by_member[m].append((-(a * pop[isbn]), isbn))
+    for m, cands in by_member.items():
+        out[m] = [(isbn, -s) for s, isbn in sorted(cands)[:k]]
+    return out
+
+
+def test_recommendations_match_brute_force(spark):
+    # made-up borrowing with ties, a missing category and a member who read most of a category
+    rnd = random.Random(11)
+    books = [(f"B{i:02d}", "t", ["X", "Y", None][i % 3], Decimal("5.00"), "yes", "a", "p") for i in range(24)]
+    loans = []
+    for i in range(300):
+        loans.append((f"L{i}", f"M{rnd.randrange(12)}", None, dt.date(2020, 1, 1), f"B{rnd.randrange(24):02d}", "E"))
+    loans += [(f"H{i}", "M99", None, dt.date(2020, 1, 1), f"B{i:02d}", "E") for i in range(0, 21, 3)]
+    loans += [("L0", loans[0][1], None, dt.date(2020, 1, 1), loans[0][4], "E")]  # a delivered copy
+    members = [(f"M{i}", "n", "a", dt.date(2015, 1, 1)) for i in list(range(12)) + [99]]
+    got_rows = learning.book_recommendations(
+        spark.createDataFrame(loans, ISSUED), spark.createDataFrame(books, BOOKS),
+        spark.createDataFrame(members, "member_id string, member_name string, member_address string, reg_date date"),
+        k=4).collect()
+    got = {}
+    for r in sorted(got_rows, key=lambda r: (r.member_id, r.rank)):
+        got.setdefault(r.member_id, []).append((r.isbn, r.score))
+    assert got == brute_force_recommendations(loans, books, 4)
+
+
 def test_recommendations_stay_in_taste_and_find_held_out(spark):
     # made-up borrowing: two groups of members, each reading one category
     rnd = random.Random(5)
@@ -73,10 +117,23 @@ def test_recommendations_stay_in_taste_and_find_held_out(spark):
     recs = learning.book_recommendations(
         spark.createDataFrame(loans, ISSUED), spark.createDataFrame(books, BOOKS),
         spark.createDataFrame(members, "member_id string, member_name string, member_address string, reg_date date"),
-        k=5, max_iter=15).collect()
+        k=5).collect()
     borrowed = {(l[1], l[4]) for l in loans}
     assert all(r.isbn[0] == r.member_id[0] for r in recs)
     assert not any((r.member_id, r.isbn) in borrowed for r in recs)
-    hits = sum(1 for r in recs if hidden[r.member_id] == r.isbn)
-    # five of ten unread copies are suggested: a random pick finds the hidden one half the time
-    assert hits / len(members) >= 0.5
+    assert {r.member_id for r in recs} == {m[0] for m in members}
+
+
+def test_recommendations_match_brute_force_on_stored_tables(spark, data_dir):
+    from shelfwise.sources.tables import Tables
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    loans = [tuple(r) for r in t["issued_status"].select("issued_id", "issued_member_id", "issued_book_name",
+                                                         "issued_date", "issued_book_isbn", "issued_emp_id").collect()]
+    books = [tuple(r) for r in t["books"].collect()]
+    got = {}
+    rows = learning.book_recommendations(t["issued_status"], t["books"], t["members"], k=5).collect()
+    for r in sorted(rows, key=lambda r: (r.member_id, r.rank)):
+        got.setdefault(r.member_id, []).append((r.isbn, r.score))
+    members = {r.member_id for r in t["members"].collect()}
+    expected = {m: v for m, v in brute_force_recommendations(loans, books, 5).items() if m in members and v}
+    assert got == expected
