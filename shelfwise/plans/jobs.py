@@ -567,7 +567,8 @@ def stream_daily_desk_activity(spark, folder):
     """Distinct desk requests per day and kind, counted as a stream."""
     out, ckpt = _stream_dirs(spark, folder, "stream_daily_desk_activity")
     job = DailyDeskActivity(spark, out, ckpt)
-    job.start(request_stream(spark, folder, "loan_events.parquet")).awaitTermination()
+    for query in job.start(request_stream(spark, folder, "loan_events.parquet")):
+        query.awaitTermination()
     return job.result()
 
 

@@ -150,12 +150,18 @@ class LendingRulesStream:
 
 
 class DailyDeskActivity:
-    """Distinct requests per UTC day and kind, final once the watermark passes the day."""
+    """Distinct requests per UTC day and kind.
+
+    Two outputs: ``updates`` carries the running count of every (day, kind)
+    touched by a micro-batch (the latest one is the count so far), and
+    ``finished`` receives each (day, kind) exactly once, when the watermark
+    has passed the end of the day, so downstream jobs can trust it.
+    """
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, lateness: str = "48 hours"):
         self.spark = spark
         self.output = output.rstrip("/")
-        self.checkpoint = checkpoint
+        self.checkpoint = checkpoint.rstrip("/")
         self.lateness = lateness
 
     def counts_stream(self, requests: DataFrame) -> DataFrame:
@@ -165,15 +171,22 @@ class DailyDeskActivity:
                 .agg(F.count(F.lit(1)).alias("requests"))
                 .select(utc_date(F.col("w.start")).alias("day"), "kind", "requests"))
 
-    def _sink(self, batch: DataFrame, batch_id: int) -> None:
+    def _updates(self, batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{self.output}/updates", batch_id)
 
-    def start(self, requests: DataFrame, available_now: bool = True):
-        writer = (self.counts_stream(requests).writeStream.outputMode("update")
-                  .option("checkpointLocation", self.checkpoint)
-                  .foreachBatch(self._sink))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+    def _finished(self, batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, f"{self.output}/finished", batch_id)
+
+    def start(self, requests: DataFrame, available_now: bool = True) -> list:
+        """Start both outputs; returns the two streaming queries."""
+        queries = []
+        for mode, sink, name in (("update", self._updates, "updates"), ("append", self._finished, "finished")):
+            writer = (self.counts_stream(requests).writeStream.outputMode(mode)
+                      .option("checkpointLocation", f"{self.checkpoint}/{name}")
+                      .foreachBatch(sink))
+            writer = writer.trigger(availableNow=True) if available_now else writer
+            queries.append(writer.start())
+        return queries
 
     def result(self) -> DataFrame:
         """Latest count of every (day, kind): each update carries the running total."""
@@ -181,3 +194,9 @@ class DailyDeskActivity:
         return (updates.groupBy("day", "kind")
                 .agg(F.max_by("requests", "batch_id").alias("requests"))
                 .select("day", "kind", F.col("requests").cast("long")))
+
+    def finished_days(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(f"{self.output}/finished").select("day", "kind", "requests")
+        except AnalysisException:  # no day finished yet
+            return self.spark.createDataFrame([], "day date, kind string, requests bigint")

@@ -62,7 +62,8 @@ def test_daily_activity_counts_distinct_requests(spark, data_dir):
     inbox = f"{scratch}/inbox"
     _move_parts(staged[0], inbox, 0)
     job = DailyDeskActivity(spark, f"{scratch}/out", f"{scratch}/ckpt")
-    job.start(request_stream(spark, inbox)).awaitTermination()
+    for query in job.start(request_stream(spark, inbox)):
+        query.awaitTermination()
     got = {(r.day, r.kind): r.requests for r in job.result().collect()}
     seqs = defaultdict(set)
     for r in events.select(F.to_date("event_ts").alias("day"), "kind", "seq").collect():
@@ -70,3 +71,28 @@ def test_daily_activity_counts_distinct_requests(spark, data_dir):
     expected = {k: len(v) for k, v in seqs.items()}
     # the stored log holds no copy later than 48 hours after its first arrival
     assert got == expected
+
+
+def test_finished_days_are_written_once_when_complete(spark, data_dir):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    t = Tables(spark, f"{data_dir}/odd")
+    events = t["loan_events"]
+    days = sorted({r.d for r in events.select(F.to_date("event_ts").alias("d")).distinct().collect()})
+    # deliver the log day by day, so the watermark moves forward between micro-batches
+    inbox = f"{scratch}/inbox"
+    job = DailyDeskActivity(spark, f"{scratch}/out", f"{scratch}/ckpt")
+    staged = _split_into_files(spark, events.withColumn("_d", F.to_date("event_ts")).filter(F.col("_d") <= days[9])
+                               .drop("_d"), scratch, [(0, 1 << 62)])
+    _move_parts(staged[0], inbox, 0)
+    for query in job.start(request_stream(spark, inbox)):
+        query.awaitTermination()
+    later = events.withColumn("_d", F.to_date("event_ts")).filter(F.col("_d") > days[9]).drop("_d")
+    later.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/staging-late")
+    _move_parts(f"{scratch}/staging-late", inbox, 1)
+    for query in job.start(request_stream(spark, inbox)):
+        query.awaitTermination()
+    finished = [(r.day, r.kind, r.requests) for r in job.finished_days().collect()]
+    assert len(finished) == len({(d, k) for d, k, _ in finished})
+    final = {(r.day, r.kind): r.requests for r in job.result().collect()}
+    assert finished and all(final[(d, k)] == n for d, k, n in finished)
+    assert max(d for d, _, _ in finished) < days[-1]
