@@ -1,4 +1,4 @@
-"""Lending rules against one-at-a-time reference loops, on made-up and stored rows."""
+"""Lending rules against plain one-at-a-time loops, on made-up and stored rows."""
 
 import datetime as dt
 
@@ -11,7 +11,7 @@ from shelfwise.sources.tables import Tables
 
 
 def sequential_replay(events, books):
-    """Decide requests strictly one after another (the reference behaviour)."""
+    """Decide requests strictly one after another, as a desk clerk would."""
     status = {b["isbn"]: b["status"] for b in books}
     state = {}
     seen = set()
