@@ -11,6 +11,7 @@ and the job returns one row per written table with its row count.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,20 +50,24 @@ def build_lending_database(spark: SparkSession, tables: Tables, root: str,
     # repair, then write the database tables
     db["books"], db["return_status"] = lending.post_load_repair(db["books"], db["issued_status"],
                                                                 db["return_status"])
-    written = {name: commit.write(name, df.select(*stored[name].columns)) for name, df in db.items()}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = dict(zip(db, pool.map(lambda name: commit.write(name, db[name].select(*stored[name].columns)), db)))
 
-    # validate the written tables (staff and branches are both written before either is checked)
-    details = integrity.integrity_details(written)
-    checked = {rule: commit.write(f"violations_{rule}", df) for rule, df in details.items()}
-    commit.write("integrity_audit", integrity.integrity_summary(checked))
-
-    # the saved reports
+    # validate the written tables (staff and branches are both written before either is checked),
+    # and produce the saved reports; these writes are independent and run as concurrent jobs
     w = written
-    commit.write("branch_performance", reports.branch_performance(
-        w["issued_status"], w["return_status"], w["employees"], w["branch"], w["books"]))
-    commit.write("active_members", reports.active_members(w["issued_status"], as_of))
-    commit.write("high_rental_books", reports.high_rental_books(w["books"]))
-    commit.write("book_issues_summary", reports.book_issues_summary(w["issued_status"], w["books"]))
+    derived = {f"violations_{rule}": df for rule, df in integrity.integrity_details(w).items()}
+    derived.update({
+        "branch_performance": reports.branch_performance(
+            w["issued_status"], w["return_status"], w["employees"], w["branch"], w["books"]),
+        "active_members": reports.active_members(w["issued_status"], as_of),
+        "high_rental_books": reports.high_rental_books(w["books"]),
+        "book_issues_summary": reports.book_issues_summary(w["issued_status"], w["books"]),
+    })
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        stored_back = dict(zip(derived, pool.map(lambda item: commit.write(*item), derived.items())))
+    commit.write("integrity_audit", integrity.integrity_summary(
+        {name.removeprefix("violations_"): df for name, df in stored_back.items() if name.startswith("violations_")}))
     commit_id = commit.finish()
 
     counts = [spark.read.parquet(f"{commit.root}/{name}/commit={commit_id}")
