@@ -265,10 +265,9 @@ def orphan_references(spark, folder):
 
 def integrity_audit(spark, folder):
     """Every check on all six tables: detail rows written, violations summarised."""
-    t = Tables(spark, folder)
-    # staff and branches refer to each other: both are opened before either is checked
-    t["employees"], t["branch"]
-    details = integrity.integrity_details(t)
+    # staff and branches refer to each other; the checks are one lazy plan over all six
+    # tables, so both are read in full before any check of either is decided
+    details = integrity.integrity_details(Tables(spark, folder))
     root = dataset_dir(spark, folder, "integrity_audit")
     commit_tables(spark, root, {f"violations_{rule}": df for rule, df in details.items()})
     written = {rule: read_committed(spark, root, f"violations_{rule}") for rule in details}

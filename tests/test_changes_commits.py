@@ -62,3 +62,23 @@ def test_failed_commit_publishes_nothing(spark):
     assert [r.x for r in read_committed(spark, root, "a").collect()] == [1]
     staged.finish()
     assert [r.x for r in read_committed(spark, root, "a").collect()] == [3]
+
+
+def test_generic_delete_and_rename_follow_declared_references(spark):
+    from shelfwise.sources.tables import Tables
+    import os
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    tables = {n: t[n] for n in ("books", "issued_status", "return_status", "employees", "branch", "members")}
+    isbn = t["issued_status"].filter(F.col("issued_book_isbn").isNotNull()).first().issued_book_isbn
+    log, new = referential.delete_keys(tables, "books", [isbn])
+    assert new["books"].filter(F.col("isbn") == isbn).count() == 0
+    assert new["issued_status"].filter(F.col("issued_book_isbn") == isbn).count() == 0
+    assert new["issued_status"].count() == t["issued_status"].count()
+    assert {r.table_name for r in log.collect()} >= {"books", "issued_status"}
+    loan = t["return_status"].filter(F.col("issued_id").isNotNull()).join(
+        t["issued_status"].select("issued_id"), "issued_id", "left_semi").first().issued_id
+    with pytest.raises(referential.ReferentialError):
+        referential.delete_keys(tables, "issued_status", [loan])
+    log, new = referential.rename_keys(tables, "books", {isbn: "978-9-999-99999-9"})
+    assert new["issued_status"].filter(F.col("issued_book_isbn") == "978-9-999-99999-9").count() == \
+        t["issued_status"].filter(F.col("issued_book_isbn") == isbn).count()
