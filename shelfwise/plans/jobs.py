@@ -214,6 +214,12 @@ def monthly_loan_trend(spark, folder):
     return reports.monthly_loan_trend(t["issued_status"], t["return_status"])
 
 
+def return_time_by_branch(spark, folder):
+    """Returned loans, days to return and late share per branch."""
+    t = Tables(spark, folder)
+    return reports.return_time_by_branch(t["issued_status"], t["return_status"], t["employees"])
+
+
 def overdue_by_branch(spark, folder):
     t = Tables(spark, folder)
     return reports.overdue_by_branch(t["issued_status"], t["return_status"], t["employees"], AS_OF)

@@ -778,3 +778,34 @@ SELECT b.category, count(*) AS copies, coalesce(sum(c.loans), 0)::BIGINT AS loan
        count(*) FILTER (WHERE c.open > 0) / count(*) AS share_on_loan
 FROM books b LEFT JOIN c ON c.isbn = b.isbn GROUP BY b.category
 """
+
+
+def return_time_by_branch(issued: DataFrame, returns: DataFrame, employees: DataFrame,
+                          days: int = 30) -> DataFrame:
+    """Per branch: returned loans, mean and median days to the first return, and the share returned late.
+
+    A loan belongs to the branch of the account that issued it; returns dated
+    before the loan are left out as bad data.
+    """
+    loans = loans_by_branch(distinct_loans(issued.select("issued_id", "issued_emp_id", "issued_date")
+                                           .filter(F.col("issued_date").isNotNull())), employees)
+    first = (returns.filter(F.col("issued_id").isNotNull() & F.col("return_date").isNotNull())
+             .groupBy("issued_id").agg(F.min("return_date").alias("_first")))
+    d = (loans.join(first, "issued_id", "inner").withColumn("_days", F.datediff("_first", "issued_date"))
+         .filter(F.col("_days") >= 0))
+    return d.groupBy("branch_id").agg(
+        F.count(F.lit(1)).alias("returned_loans"),
+        F.avg(F.col("_days").cast("double")).alias("mean_days"),
+        F.percentile(F.col("_days").cast("double"), F.lit(0.5)).alias("median_days"),
+        (F.count_if(F.col("_days") > days) / F.count(F.lit(1))).alias("late_share"))
+
+
+RETURN_TIME_BY_BRANCH_SQL = """
+WITH l AS (SELECT DISTINCT i.issued_id, i.issued_date, e.branch_id FROM issued_status i
+           JOIN employees e ON e.emp_id = i.issued_emp_id WHERE e.branch_id IS NOT NULL AND i.issued_date IS NOT NULL),
+r AS (SELECT issued_id, min(return_date) AS f FROM return_status WHERE return_date IS NOT NULL GROUP BY issued_id),
+d AS (SELECT l.branch_id, date_diff('day', l.issued_date, r.f) AS days FROM l JOIN r ON r.issued_id = l.issued_id)
+SELECT branch_id, count(*) AS returned_loans, avg(days::DOUBLE) AS mean_days,
+       quantile_cont(days::DOUBLE, 0.5) AS median_days, count(*) FILTER (WHERE days > 30) / count(*) AS late_share
+FROM d WHERE days >= 0 GROUP BY branch_id
+"""
