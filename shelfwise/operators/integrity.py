@@ -25,7 +25,11 @@ def _row_key_column(table: str) -> str:
 
 
 def _one_row_per_key(table: str, df: DataFrame) -> DataFrame:
-    """Loan rows may be delivered twice as identical copies; report each loan once."""
+    """Loan rows may be delivered twice as identical copies; report each loan once.
+
+    Applied to the (few) violation rows rather than the table: copies are
+    identical, so their violations are too.
+    """
     if table == "issued_status":
         return df.distinct()
     return df
@@ -81,15 +85,16 @@ def width_violations(tables: Tables) -> DataFrame:
         if not contract.widths:
             continue
         key = _row_key_column(name)
-        df = _one_row_per_key(name, tables[name])
+        df = tables[name]
         checks = F.array(*[F.struct(F.lit(col).alias("column_name"),
                                     F.length(F.col(col)).alias("value_length"),
                                     F.lit(width).alias("width"))
                            for col, width in contract.widths.items()])
         long_ = F.filter(checks, lambda x: x["value_length"] > x["width"])
-        parts.append(df.select(F.col(key).alias("row_key"), F.explode(long_).alias("v"))
-                     .select(F.lit(name).alias("table_name"), F.col("v.column_name").alias("column_name"),
-                             "row_key", F.col("v.value_length").cast("int").alias("value_length")))
+        found = (df.select(F.col(key).alias("row_key"), F.explode(long_).alias("v"))
+                 .select(F.lit(name).alias("table_name"), F.col("v.column_name").alias("column_name"),
+                         "row_key", F.col("v.value_length").cast("int").alias("value_length")))
+        parts.append(_one_row_per_key(name, found))
     return _union(parts)
 
 
@@ -98,11 +103,12 @@ def orphan_references(tables: Tables) -> DataFrame:
     parts = []
     for child, col, parent, parent_key, _action in FOREIGN_KEYS:
         key = _row_key_column(child)
-        c = _one_row_per_key(child, tables[child]).select(key, col).filter(F.col(col).isNotNull())
+        c = tables[child].select(key, col).filter(F.col(col).isNotNull())
         p = tables[parent].select(F.col(parent_key).alias("_pk")).filter(F.col("_pk").isNotNull())
-        parts.append(c.join(p, c[col] == p["_pk"], "left_anti")
-                     .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-                             F.col(key).alias("row_key"), F.col(col).alias("missing_value")))
+        found = (c.join(p, c[col] == p["_pk"], "left_anti")
+                 .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
+                         F.col(key).alias("row_key"), F.col(col).alias("missing_value")))
+        parts.append(_one_row_per_key(child, found))
     return _union(parts)
 
 
