@@ -181,3 +181,70 @@ def file_report(lines: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _load_sql(kind: ExtractKind, with_file: bool = False) -> str:
+    """DuckDB SQL for the lines of one kind: judged, typed, with key conflicts marked."""
+    n = len(kind.file_columns)
+    typed = []
+    checks = []
+    for i, c in enumerate(kind.file_columns, start=1):
+        v = f"vals[{i}]"
+        if c in kind.dates:
+            iso = f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(TRY_STRPTIME({v}, '%Y-%m-%d') AS DATE) END"
+            dmy = f"CASE WHEN regexp_full_match({v}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN TRY_CAST(TRY_STRPTIME({v}, '%d/%m/%Y') AS DATE) END"
+            typed.append(f"coalesce({iso}, {dmy}) AS {c}")
+            checks.append(f"({v} IS NULL OR coalesce({iso}, {dmy}) IS NOT NULL)")
+        elif any(c == d for d, _ in kind.decimals):
+            dtype = dict(kind.decimals)[c]
+            typed.append(f"TRY_CAST({v} AS {dtype.upper()}) AS {c}")
+            checks.append(f"({v} IS NULL OR TRY_CAST({v} AS {dtype.upper()}) IS NOT NULL)")
+        elif c in kind.masked_commas:
+            typed.append(f"replace({v}, ';', ',') AS {c}")
+        else:
+            typed.append(f"{v} AS {c}")
+    cols = ", ".join(kind.columns)
+    key = kind.contract.key
+    file_cols = "file_name, line_no, " if with_file else ""
+    return f"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM extract_lines
+           WHERE starts_with(file_name, '{kind.prefix}') AND line_no > 1),
+d AS (SELECT * FROM l WHERE t <> ''),
+p AS (SELECT file_name, line_no, regexp_full_match(t, '(?:"[^"]*"|NULL)(?:,(?:"[^"]*"|NULL))*') AS ok,
+             list_transform(regexp_extract_all(t, '("[^"]*"|NULL)', 1),
+                            lambda x: CASE WHEN x = 'NULL' THEN NULL ELSE x[2:-2] END) AS vals FROM d),
+v AS (SELECT file_name, line_no, {", ".join(typed)}, ({" AND ".join(checks) or "true"}) AS fits
+      FROM p WHERE ok AND len(vals) = {n}),
+good AS (SELECT file_name, line_no, {cols} FROM v WHERE fits),
+conf AS (SELECT {key} FROM (SELECT DISTINCT {cols} FROM good) GROUP BY {key} HAVING count(*) > 1),
+loaded AS (SELECT * FROM good g WHERE NOT EXISTS (SELECT 1 FROM conf c WHERE c.{key} IS NOT DISTINCT FROM g.{key}))
+SELECT DISTINCT {file_cols}{cols} FROM loaded"""
+
+
+LOAD_BOOK_FILES_SQL = _load_sql(BOOK_FILES)
+LOAD_MEMBER_FILES_SQL = _load_sql(MEMBER_FILES)
+LOAD_LOAN_FILES_SQL = _load_sql(LOAN_FILES)
+LOAD_RETURN_FILES_SQL = _load_sql(RETURN_FILES)
+
+
+def _report_sql(kind: ExtractKind) -> str:
+    cols = ", ".join(kind.columns)
+    return f"""SELECT f.file_name, '{kind.table}' AS target_table,
+       (SELECT count(*) FROM extract_lines e WHERE e.file_name = f.file_name AND e.line_no > 1
+        AND regexp_replace(e.line, '\\r$', '') <> '')::BIGINT AS data_lines,
+       (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM ({_load_sql(kind, with_file=True)}) x
+                              WHERE x.file_name = f.file_name))::BIGINT AS rows_loaded,
+       ((SELECT count(*) FROM extract_lines e WHERE e.file_name = f.file_name AND e.line_no > 1
+         AND regexp_replace(e.line, '\\r$', '') <> '')
+        - (SELECT count(*) FROM ({_load_sql(kind, with_file=True)}) x WHERE x.file_name = f.file_name))::BIGINT
+        AS bad_lines
+FROM (SELECT DISTINCT file_name FROM extract_lines WHERE starts_with(file_name, '{kind.prefix}')) f"""
+
+
+LOAD_EXTRACT_FILES_SQL = "\nUNION ALL\n".join(_report_sql(k) for k in KINDS)
+
+MERGE_MEMBER_FILES_SQL = f"""
+WITH loaded AS ({_load_sql(MEMBER_FILES)})
+SELECT * FROM members m WHERE NOT EXISTS (SELECT 1 FROM loaded x WHERE x.member_id = m.member_id)
+UNION ALL SELECT * FROM loaded
+"""

@@ -127,3 +127,25 @@ def test_load_job_loads_each_file_once(spark, data_dir):
     report = jobs.load_extract_files(spark, folder)
     assert report.count() == report.select("file_name").distinct().count()
     assert jobs.load_extract_files(spark, folder).count() == report.count()
+
+
+SQL_CASES = {
+    "load_book_files": (jobs.load_book_files, extract.LOAD_BOOK_FILES_SQL),
+    "load_member_files": (jobs.load_member_files, extract.LOAD_MEMBER_FILES_SQL),
+    "load_loan_files": (jobs.load_loan_files, extract.LOAD_LOAN_FILES_SQL),
+    "load_return_files": (jobs.load_return_files, extract.LOAD_RETURN_FILES_SQL),
+    "load_extract_files": (jobs.load_extract_files, extract.LOAD_EXTRACT_FILES_SQL),
+    "merge_member_files": (jobs.merge_member_files, extract.MERGE_MEMBER_FILES_SQL),
+}
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL_CASES))
+def test_loads_match_reference_sql(spark, data_dir, name, sf):
+    from .oracle import duck_rows, same_rows
+    job, sql = SQL_CASES[name]
+    folder = f"{data_dir}/{sf}"
+    df = job(spark, folder)
+    cols, expected = duck_rows(folder, sql)
+    assert df.columns == cols
+    assert same_rows([tuple(r) for r in df.collect()], expected) is None
