@@ -151,3 +151,20 @@ def book_recommendations(issued: DataFrame, books: DataFrame, members: DataFrame
     return (top.join(members.select("member_id"), "member_id", "left_semi")
             .join(titles, "isbn", "left")
             .select("member_id", F.col("rank").cast("int"), "isbn", "book_title", "score"))
+
+
+BOOK_RECOMMENDATIONS_SQL = """
+WITH l AS (SELECT DISTINCT issued_id, issued_member_id, issued_book_isbn FROM issued_status
+           WHERE issued_member_id IS NOT NULL),
+m AS (SELECT l.issued_member_id AS member_id, l.issued_book_isbn AS isbn, count(*) AS loans
+      FROM l JOIN books b ON b.isbn = l.issued_book_isbn GROUP BY ALL),
+c AS (SELECT m.*, coalesce(b.category, '(none)') AS cat FROM m JOIN books b ON b.isbn = m.isbn),
+pop AS (SELECT cat, isbn, sum(loans) AS pop FROM c GROUP BY ALL),
+aff AS (SELECT member_id, cat, sum(loans) AS aff FROM c GROUP BY ALL),
+s AS (SELECT a.member_id, p.isbn, (a.aff * p.pop)::DOUBLE AS score FROM aff a JOIN pop p ON p.cat = a.cat
+      WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.member_id = a.member_id AND m.isbn = p.isbn)),
+r AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY score DESC, isbn) AS rank FROM s)
+SELECT r.member_id, r.rank::INTEGER AS rank, r.isbn, b.book_title, r.score
+FROM r JOIN books b ON b.isbn = r.isbn
+WHERE r.rank <= 5 AND r.member_id IN (SELECT member_id FROM members)
+"""

@@ -392,3 +392,11 @@ SELECT r.return_id, r.issued_id, l.issued_date, r.return_date,
        date_diff('day', r.return_date, l.issued_date)::INTEGER AS days_early
 FROM return_status r JOIN l ON l.issued_id = r.issued_id WHERE r.return_date < l.issued_date
 """
+
+STREAM_REJECTION_ALERTS_SQL = f"""
+WITH r AS ({REPLAY_LOAN_EVENTS_SQL})
+SELECT seq, request_id, isbn,
+       CASE WHEN reason = 'not_available' THEN 'Cannot insert book ' || isbn
+            ELSE 'Cannot insert book ' || isbn || ', it hasn''t been borrowed' END AS message
+FROM r WHERE reason IN ('not_available', 'not_borrowed')
+"""

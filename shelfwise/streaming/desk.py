@@ -200,3 +200,11 @@ class DailyDeskActivity:
             return self.spark.read.parquet(f"{self.output}/finished").select("day", "kind", "requests")
         except AnalysisException:  # no day finished yet
             return self.spark.createDataFrame([], "day date, kind string, requests bigint")
+
+
+# Reference SQL (DuckDB) for the final results of the streams over the stored request log.
+
+STREAM_DAILY_DESK_ACTIVITY_SQL = """
+SELECT CAST(timezone('UTC', event_ts) AS DATE) AS day, kind, count(DISTINCT seq) AS requests
+FROM loan_events GROUP BY ALL
+"""

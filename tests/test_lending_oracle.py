@@ -2,7 +2,8 @@
 
 import pytest
 
-from shelfwise.operators import desk, lending
+from shelfwise.operators import desk, learning, lending
+from shelfwise.streaming import desk as desk_stream
 from shelfwise.plans import jobs
 
 from .oracle import duck_rows, same_rows
@@ -26,6 +27,10 @@ CASES = {
     "delete_employees_set_null": (jobs.delete_employees_set_null, jobs.DELETE_EMPLOYEES_SET_NULL_SQL),
     "rename_employee_ids": (jobs.rename_employee_ids, jobs.RENAME_EMPLOYEE_IDS_SQL),
     "restricted_loan_deletes": (jobs.restricted_loan_deletes, jobs.RESTRICTED_LOAN_DELETES_SQL),
+    "stream_loan_events": (jobs.stream_loan_events, lending.REPLAY_LOAN_EVENTS_SQL),
+    "stream_rejection_alerts": (jobs.stream_rejection_alerts, lending.STREAM_REJECTION_ALERTS_SQL),
+    "stream_daily_desk_activity": (jobs.stream_daily_desk_activity, desk_stream.STREAM_DAILY_DESK_ACTIVITY_SQL),
+    "book_recommendations": (jobs.book_recommendations, learning.BOOK_RECOMMENDATIONS_SQL),
 }
 
 
