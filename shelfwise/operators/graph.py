@@ -65,3 +65,20 @@ def connected_copies(edges: DataFrame, max_rounds: int = 100, checkpoint_every:
 
 def co_borrowing_groups(issued: DataFrame, books: DataFrame) -> DataFrame:
     return connected_copies(co_borrowing_edges(issued, books))
+
+
+# Reference SQL (DuckDB) stating the same components for tests. Unlike the job
+# above it lists copy pairs per member, which is fine at test sizes.
+CO_BORROWING_GROUPS_SQL = """
+WITH RECURSIVE
+l AS (SELECT DISTINCT issued_id, issued_member_id, issued_book_isbn FROM issued_status
+      WHERE issued_member_id IS NOT NULL AND issued_book_isbn IN (SELECT isbn FROM books)),
+e AS (SELECT DISTINCT issued_member_id AS member, issued_book_isbn AS isbn FROM l),
+bb AS (SELECT DISTINCT a.isbn AS src, b.isbn AS dst FROM e a JOIN e b ON a.member = b.member),
+cc(isbn, label) USING KEY (isbn) AS (
+  SELECT DISTINCT isbn, isbn FROM e
+  UNION
+  SELECT bb.src, min(c.label) FROM recurring.cc c JOIN bb ON bb.dst = c.isbn
+  JOIN recurring.cc s ON s.isbn = bb.src GROUP BY bb.src HAVING min(c.label) < min(s.label))
+SELECT isbn, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size FROM cc
+"""

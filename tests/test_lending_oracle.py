@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfwise.operators import desk, learning, lending
+from shelfwise.operators import desk, graph, learning, lending
 from shelfwise.streaming import desk as desk_stream
 from shelfwise.plans import jobs
 
@@ -31,6 +31,7 @@ CASES = {
     "stream_rejection_alerts": (jobs.stream_rejection_alerts, lending.STREAM_REJECTION_ALERTS_SQL),
     "stream_daily_desk_activity": (jobs.stream_daily_desk_activity, desk_stream.STREAM_DAILY_DESK_ACTIVITY_SQL),
     "book_recommendations": (jobs.book_recommendations, learning.BOOK_RECOMMENDATIONS_SQL),
+    "co_borrowing_groups": (jobs.co_borrowing_groups, graph.CO_BORROWING_GROUPS_SQL),
 }
 
 
