@@ -25,3 +25,22 @@ def duplicate_member_candidates(members: DataFrame) -> DataFrame:
                                            F.count(F.lit(1)).alias("group_size"))
                   .filter(F.col("group_size") >= 2))
     return norm.join(groups, ["_n", "_a"], "inner").select("member_id", "group_key", "group_size")
+
+
+# Reference SQL (DuckDB) for the same groups. The character class is the set
+# of white space characters that Python's str.split() separates on.
+_WHITE_SPACE = (r"[\t\n\x{0B}\x{0C}\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+")
+
+
+def _normalized_sql(col: str) -> str:
+    return f"trim(regexp_replace(lower(nfc_normalize({col})), '{_WHITE_SPACE}', ' ', 'g'))"
+
+
+DUPLICATE_MEMBER_CANDIDATES_SQL = f"""
+WITH n AS (SELECT member_id, {_normalized_sql('member_name')} AS nn, {_normalized_sql('member_address')} AS na
+           FROM members),
+g AS (SELECT nn, na, min(member_id) AS group_key, count(*) AS group_size FROM n
+      WHERE nn IS NOT NULL AND na IS NOT NULL GROUP BY nn, na HAVING count(*) >= 2)
+SELECT n.member_id, g.group_key, g.group_size FROM n JOIN g ON g.nn = n.nn AND g.na = n.na
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfwise.operators import desk, graph, learning, lending
+from shelfwise.operators import desk, graph, learning, lending, members
 from shelfwise.streaming import desk as desk_stream
 from shelfwise.plans import jobs
 
@@ -32,6 +32,7 @@ CASES = {
     "stream_daily_desk_activity": (jobs.stream_daily_desk_activity, desk_stream.STREAM_DAILY_DESK_ACTIVITY_SQL),
     "book_recommendations": (jobs.book_recommendations, learning.BOOK_RECOMMENDATIONS_SQL),
     "co_borrowing_groups": (jobs.co_borrowing_groups, graph.CO_BORROWING_GROUPS_SQL),
+    "duplicate_member_candidates": (jobs.duplicate_member_candidates, members.DUPLICATE_MEMBER_CANDIDATES_SQL),
 }
 
 
