@@ -19,4 +19,6 @@ Subpackages:
                   Streaming jobs.
 """
 
-__all__ = ["contracts", "session"]
+__version__ = "0.1.0"
+
+__all__ = ["__version__", "contracts", "session"]

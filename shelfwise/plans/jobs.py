@@ -546,11 +546,12 @@ def co_borrowing_groups(spark, folder):
 
 def _stream_dirs(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
     out = dataset_dir(spark, folder, job)
-    return out, f"{checkpoint_dir(spark).rstrip('/')}/{out.rsplit('/', 2)[-2]}-{job}"
+    digest, version = out.rsplit("/", 3)[-2], out.rsplit("/", 3)[-3]
+    return out, f"{checkpoint_dir(spark).rstrip('/')}/{version}-{digest}-{job}"
 
 
-def _run_lending_stream(spark: SparkSession, folder: str) -> LendingRulesStream:
-    out, ckpt = _stream_dirs(spark, folder, "stream_loan_events")
+def _run_lending_stream(spark: SparkSession, folder: str, job_name: str) -> LendingRulesStream:
+    out, ckpt = _stream_dirs(spark, folder, job_name)
     job = LendingRulesStream(spark, out, ckpt)
     t = Tables(spark, folder)
     query = job.start(request_stream(spark, folder, "loan_events.parquet"), t["books"])
@@ -560,12 +561,12 @@ def _run_lending_stream(spark: SparkSession, folder: str) -> LendingRulesStream:
 
 def stream_loan_events(spark, folder):
     """The lending rules over the desk requests read as a stream; decisions read back."""
-    return _run_lending_stream(spark, folder).decisions()
+    return _run_lending_stream(spark, folder, "stream_loan_events").decisions()
 
 
 def stream_rejection_alerts(spark, folder):
     """Rejection messages of the streaming lending rules."""
-    return _run_lending_stream(spark, folder).alerts()
+    return _run_lending_stream(spark, folder, "stream_rejection_alerts").alerts()
 
 
 def stream_daily_desk_activity(spark, folder):

@@ -67,7 +67,11 @@ def output_root(spark: SparkSession) -> str:
 def dataset_dir(spark: SparkSession, source: str, job: str) -> str:
     """Output folder of ``job`` for the tables read from ``source``.
 
-    Runs over different inputs never share an output folder.
+    Runs over different inputs never share an output folder; reruns over the
+    same input resume from it.
     """
+    from shelfwise import __version__
+
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/{digest}/{job}"
+    # versioned, so a new release never resumes streams or loads written by an older one
+    return f"{output_root(spark)}/v{__version__}/{digest}/{job}"
