@@ -438,7 +438,16 @@ def _load_kind(spark: SparkSession, folder: str, kind: extract.ExtractKind) -> D
     if not committed_ids(spark, root, target):
         # the typed table exists, empty, before the first load
         commit_tables(spark, root, {target: spark.createDataFrame([], schema).select(*kind.columns)})
-    commit_tables(spark, root, {target: rows, "bad_lines": bad, "loaded_files": files})
+    staged = StagedCommit(spark, root)
+    written = staged.write(target, rows)
+    staged.write("bad_lines", bad)
+    staged.write("loaded_files", files)
+    if kind is extract.MEMBER_FILES:
+        # members are merged: new ids inserted, known ids replaced, in the same commit
+        base = (read_committed(spark, root, "members") if committed_ids(spark, root, "members")
+                else Tables(spark, folder)["members"])
+        staged.write("members", changes.upsert(base, written, "member_id"))
+    staged.finish()
     return read_all_committed(spark, root, target, schema).select(*kind.columns)
 
 
