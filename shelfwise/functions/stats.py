@@ -50,13 +50,25 @@ def iqr_fences(df: DataFrame, col: str, k: float = 1.5, exact: bool = True) -> D
                     (F.col("q3") + F.lit(k) * iqr).alias("upper_fence"))
 
 
+def fence_values(df: DataFrame, col: str, k: float = 1.5, exact: bool = True) -> tuple[float | None, float | None]:
+    """The two fences as numbers (one small aggregate job)."""
+    row = iqr_fences(df, col, k, exact).first()
+    return (row.lower_fence, row.upper_fence) if row else (None, None)
+
+
+def outside_fences(col: str, lower: float | None, upper: float | None):
+    """Condition: the value lies strictly outside the fences (never true for null)."""
+    value = F.col(col).cast("double")
+    return (value < F.lit(lower)) | (value > F.lit(upper))
+
+
 def iqr_outliers(df: DataFrame, col: str, k: float = 1.5, exact: bool = True) -> DataFrame:
     """Rows whose value lies strictly outside the fences, with the fences appended.
 
-    The fences are a one-row table, so broadcasting it is bounded by
-    construction; the filter then runs where the rows already are.
+    The fences are computed first as two numbers, so the outlier filter is a
+    comparison with literals that runs where the rows are (and can skip
+    Parquet row groups by their statistics).
     """
-    fences = F.broadcast(iqr_fences(df, col, k, exact).select("lower_fence", "upper_fence"))
-    value = F.col(col).cast("double")
-    return (df.crossJoin(fences)
-              .filter((value < F.col("lower_fence")) | (value > F.col("upper_fence"))))
+    lower, upper = fence_values(df, col, k, exact)
+    return (df.filter(outside_fences(col, lower, upper))
+              .withColumns({"lower_fence": F.lit(lower).cast("double"), "upper_fence": F.lit(upper).cast("double")}))

@@ -13,13 +13,14 @@ stored tables; the test suite compares the two.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import date_lit, month_start
-from shelfwise.functions.stats import (exact_decimal_mean, exact_mean, iqr_fences, iqr_outliers,
-                                       quantiles, round_half_up)
+from shelfwise.functions.stats import (exact_decimal_mean, exact_mean, fence_values, iqr_fences, iqr_outliers,
+                                       outside_fences, quantiles, round_half_up)
 from shelfwise.operators.loans import distinct_loans, loans_by_branch, loans_per_book, returns_per_loan
 
 DateLike = dt.date | str | None
@@ -430,10 +431,8 @@ AVERAGE_PRICE_SQL = "SELECT avg(rental_price::DOUBLE) AS avg_price FROM books"
 
 def average_price_excluding_outliers(books: DataFrame, k: float = 1.5) -> DataFrame:
     """Mean rental price without the books outside the interquartile fences."""
-    fences = F.broadcast(iqr_fences(books, "rental_price", k).select("lower_fence", "upper_fence"))
-    price = F.col("rental_price").cast("double")
-    kept = books.select("rental_price").crossJoin(fences).filter(
-        ~((price < F.col("lower_fence")) | (price > F.col("upper_fence"))))
+    lower, upper = fence_values(books, "rental_price", k)
+    kept = books.select("rental_price").filter(~outside_fences("rental_price", lower, upper))
     return kept.agg(exact_mean("rental_price").alias("avg_price"))
 
 
@@ -448,14 +447,18 @@ MEDIAN_PRICE_SQL = "SELECT quantile_cont(rental_price::DOUBLE, 0.5) AS median_pr
 def high_rental_books(books: DataFrame) -> DataFrame:
     """Books priced strictly above the exact mean price of all books.
 
-    ``price > sum / n`` is tested as ``price * n > sum`` in decimals, so no
-    rounding can move a book across the mean. The one-row statistics table
-    is broadcast.
+    The sum and count are computed first (one small aggregate). Prices are
+    whole cents, so ``price > sum / n`` is the same as ``price > c / 100``
+    with ``c = floor(100 * sum / n)``, a literal bound that reaches the
+    Parquet scan; ``price * n > sum`` in decimals is kept as the exact test.
     """
-    stats = F.broadcast(books.agg(F.sum("rental_price").alias("_s"), F.count("rental_price").alias("_n")))
-    return (books.crossJoin(stats)
-                 .filter(F.col("rental_price") * F.col("_n") > F.col("_s"))
-                 .drop("_s", "_n"))
+    row = books.agg(F.sum("rental_price").alias("s"), F.count("rental_price").alias("n")).first()
+    if not row or not row.n:
+        return books.limit(0)
+    cents_floor = int(row.s * 100) // row.n  # integer floor division, also right for negative sums
+    bound = Decimal(cents_floor).scaleb(-2)
+    price = F.col("rental_price")
+    return books.filter((price > F.lit(bound)) & (price * F.lit(row.n) > F.lit(row.s)))
 
 
 HIGH_RENTAL_BOOKS_SQL = "SELECT * FROM books WHERE rental_price > (SELECT avg(rental_price::DOUBLE) FROM books)"
