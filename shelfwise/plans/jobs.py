@@ -22,8 +22,7 @@ from shelfwise.plans import reports
 from shelfwise.session import checkpoint_dir, dataset_dir
 from shelfwise.streaming.desk import DailyDeskActivity, LendingRulesStream, request_stream
 from shelfwise.sources import extract
-from shelfwise.sources.sinks import (StagedCommit, commit_tables, committed_ids, read_all_committed,
-                                     read_committed, save_table)
+from shelfwise.sources.sinks import StagedCommit, commit_tables, committed_ids, read_all_committed, read_committed
 from shelfwise.sources.tables import Tables
 
 AS_OF = EXTRACT_DATE
@@ -31,7 +30,8 @@ KIOSK_ACCOUNT = "E000000001"
 
 
 def _saved(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
-    return save_table(df, dataset_dir(spark, folder, f"tables/{name}"))
+    """Save a report as a new committed version: readers never see a half-written table."""
+    return _committed(spark, folder, f"tables/{name}", {name: df}, name)
 
 
 def _committed(spark: SparkSession, folder: str, job: str, tables: dict[str, DataFrame], result: str) -> DataFrame:
