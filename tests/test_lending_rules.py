@@ -126,3 +126,15 @@ def test_backfill_is_idempotent_and_keeps_rows(spark, data_dir):
     twice = lending.backfill_return_isbn(once, t["issued_status"])
     assert once.count() == t["return_status"].count()
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+@pytest.mark.parametrize("width", [700, 1 << 22])
+def test_distinct_requests_any_bucket_width(spark, data_dir, width):
+    from shelfwise.operators import desk
+
+    from .oracle import duck_rows, same_rows
+    folder = f"{data_dir}/odd"
+    got = desk.distinct_requests(Tables(spark, folder)["loan_events"], width=width)
+    cols, expected = duck_rows(folder, desk.DISTINCT_REQUESTS_SQL)
+    assert got.columns == cols
+    assert same_rows([tuple(r) for r in got.collect()], expected) is None
