@@ -43,42 +43,51 @@ def _committed(spark: SparkSession, folder: str, job: str, tables: dict[str, Dat
 # ------------------------------------------------------------------ reports
 
 def entity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the staff, member and book tables."""
     t = Tables(spark, folder)
     return reports.entity_counts(t["employees"], t["members"], t["books"])
 
 
 def distinct_positions(spark, folder):
+    """Distinct staff positions, a missing position included."""
     return reports.distinct_positions(Tables(spark, folder)["employees"])
 
 
 def headcount_rollup(spark, folder):
+    """Staff per position with a grand total."""
     return reports.headcount_rollup(Tables(spark, folder)["employees"])
 
 
 def average_salary(spark, folder):
+    """Mean staff salary, rounded half up to two places."""
     return reports.average_salary(Tables(spark, folder)["employees"])
 
 
 def employee_roster(spark, folder):
+    """Every staff member's branch, name and position, by branch."""
     return reports.employee_roster(Tables(spark, folder)["employees"])
 
 
 def employees_with_manager(spark, folder):
+    """Staff with their branch's details and the branch manager's name."""
     t = Tables(spark, folder)
     return reports.employees_with_manager(t["employees"], t["branch"])
 
 
 def top_employees(spark, folder):
+    """The three accounts that handled the most loans."""
     t = Tables(spark, folder)
     return reports.top_employees(t["employees"], t["issued_status"], k=3)
 
 
 def branch_staff_summary(spark, folder):
+    """Head count, salary bill and loans per staff member, per branch."""
     t = Tables(spark, folder)
     return reports.branch_staff_summary(t["branch"], t["employees"], t["issued_status"])
 
 
 def branches_managed_by(spark, folder):
+    """Branches run by manager E000000002."""
     return reports.branches_managed_by(Tables(spark, folder)["branch"], "E000000002")
 
 
@@ -90,23 +99,28 @@ def branch_performance(spark, folder):
 
 
 def branch_monthly_activity(spark, folder):
+    """Loans issued and returns recorded per branch and month."""
     t = Tables(spark, folder)
     return reports.branch_monthly_activity(t["issued_status"], t["return_status"], t["employees"])
 
 
 def registration_range(spark, folder):
+    """First and last member registration dates."""
     return reports.registration_range(Tables(spark, folder)["members"])
 
 
 def long_term_members(spark, folder):
+    """Members registered at least a full year before the extract date."""
     return reports.long_term_members(Tables(spark, folder)["members"], AS_OF)
 
 
 def prior_year_members(spark, folder):
+    """Members registered in an earlier calendar year than the extract date."""
     return reports.prior_year_members(Tables(spark, folder)["members"], AS_OF)
 
 
 def repeat_borrowers(spark, folder):
+    """Members with more than one loan."""
     return reports.repeat_borrowers(Tables(spark, folder)["issued_status"])
 
 
@@ -117,29 +131,35 @@ def active_members(spark, folder):
 
 
 def inactive_members(spark, folder):
+    """Long-standing members who borrowed nothing in the last year."""
     t = Tables(spark, folder)
     return reports.inactive_members(t["members"], t["issued_status"], AS_OF)
 
 
 def overdue_loans(spark, folder):
+    """Loans lasting more than 30 days, to the return or the extract date."""
     t = Tables(spark, folder)
     return reports.overdue_loans(t["issued_status"], t["return_status"], t["members"], t["books"], AS_OF)
 
 
 def member_activity(spark, folder):
+    """Loans, open and overdue loans, first and last issue per member."""
     t = Tables(spark, folder)
     return reports.member_activity(t["members"], t["issued_status"], t["return_status"], t["books"], AS_OF)
 
 
 def average_price(spark, folder):
+    """Mean rental price of all books."""
     return reports.average_price(Tables(spark, folder)["books"])
 
 
 def average_price_excluding_outliers(spark, folder):
+    """Mean rental price without the price outliers."""
     return reports.average_price_excluding_outliers(Tables(spark, folder)["books"])
 
 
 def median_price(spark, folder):
+    """Interpolated median rental price."""
     return reports.median_price(Tables(spark, folder)["books"])
 
 
@@ -149,18 +169,22 @@ def high_rental_books(spark, folder):
 
 
 def distinct_categories(spark, folder):
+    """Distinct categories, a missing category included."""
     return reports.distinct_categories(Tables(spark, folder)["books"])
 
 
 def category_count(spark, folder):
+    """Number of distinct categories."""
     return reports.category_count(Tables(spark, folder)["books"])
 
 
 def books_per_category(spark, folder):
+    """Copies per category."""
     return reports.books_per_category(Tables(spark, folder)["books"])
 
 
 def catalog_value_by_category(spark, folder):
+    """Sum of catalog prices per category."""
     return reports.catalog_value_by_category(Tables(spark, folder)["books"])
 
 
@@ -171,14 +195,17 @@ def category_demand(spark, folder):
 
 
 def top_categories(spark, folder):
+    """The three categories with the highest rounded mean price."""
     return reports.top_categories(Tables(spark, folder)["books"], k=3)
 
 
 def titles_containing(spark, folder):
+    """Books whose title contains 'Almanac'."""
     return reports.titles_containing(Tables(spark, folder)["books"], "Almanac")
 
 
 def books_issued_by_employee(spark, folder):
+    """Titles of every loan the self-service kiosk handled."""
     t = Tables(spark, folder)
     return reports.books_issued_by_employee(t["issued_status"], t["books"], KIOSK_ACCOUNT)
 
@@ -190,26 +217,31 @@ def book_issues_summary(spark, folder):
 
 
 def unreturned_books(spark, folder):
+    """Loans without a return, with the title lent."""
     t = Tables(spark, folder)
     return reports.unreturned_books(t["issued_status"], t["return_status"], t["books"])
 
 
 def loan_revenue_by_category(spark, folder):
+    """Loans and rental revenue earned per category."""
     t = Tables(spark, folder)
     return reports.loan_revenue_by_category(t["issued_status"], t["books"])
 
 
 def loan_duration_by_category(spark, folder):
+    """Count, mean, median and longest loan length per category."""
     t = Tables(spark, folder)
     return reports.loan_duration_by_category(t["issued_status"], t["return_status"], t["books"])
 
 
 def top_books_per_category(spark, folder):
+    """The five most lent copies of each category."""
     t = Tables(spark, folder)
     return reports.top_books_per_category(t["issued_status"], t["books"], k=5)
 
 
 def monthly_loan_trend(spark, folder):
+    """Loans, borrowers and returns per month."""
     t = Tables(spark, folder)
     return reports.monthly_loan_trend(t["issued_status"], t["return_status"])
 
@@ -221,51 +253,62 @@ def return_time_by_branch(spark, folder):
 
 
 def overdue_by_branch(spark, folder):
+    """Open loans over 30 days old per branch, with the oldest issue date."""
     t = Tables(spark, folder)
     return reports.overdue_by_branch(t["issued_status"], t["return_status"], t["employees"], AS_OF)
 
 
 def future_dated_rows(spark, folder):
+    """Loans and registrations dated after the extract date."""
     t = Tables(spark, folder)
     return reports.future_dated_rows(t["issued_status"], t["members"], AS_OF)
 
 
 def iqr_fences(spark, folder):
+    """Quartiles and outlier fences of book prices and salaries."""
     t = Tables(spark, folder)
     return reports.iqr_fence_table(t["books"], t["employees"])
 
 
 def price_outliers(spark, folder):
+    """Books priced outside the interquartile fences."""
     return reports.price_outliers(Tables(spark, folder)["books"])
 
 
 def salary_outliers(spark, folder):
+    """Staff paid outside the interquartile fences."""
     return reports.salary_outliers(Tables(spark, folder)["employees"])
 
 
 def null_profile(spark, folder):
+    """Null count of every column of the six lending tables."""
     return integrity.null_profile(Tables(spark, folder))
 
 
 # ------------------------------------------------------------------ checks
 
 def duplicate_keys(spark, folder):
+    """Primary-key values stored more than once."""
     return integrity.duplicate_keys(Tables(spark, folder))
 
 
 def id_pattern_violations(spark, folder):
+    """Identifiers that are not their prefix plus the declared digits."""
     return integrity.id_pattern_violations(Tables(spark, folder))
 
 
 def status_domain_violations(spark, folder):
+    """Books whose status is neither 'yes' nor 'no'."""
     return integrity.status_domain_violations(Tables(spark, folder)["books"])
 
 
 def width_violations(spark, folder):
+    """Text longer than its declared width."""
     return integrity.width_violations(Tables(spark, folder))
 
 
 def orphan_references(spark, folder):
+    """References that name no existing parent."""
     return integrity.orphan_references(Tables(spark, folder))
 
 
@@ -281,16 +324,19 @@ def integrity_audit(spark, folder):
 
 
 def status_mismatches(spark, folder):
+    """Books whose status disagrees with their loan history."""
     t = Tables(spark, folder)
     return lending.status_mismatches(t["books"], t["issued_status"], t["return_status"])
 
 
 def return_isbn_mismatches(spark, folder):
+    """Returns carrying another ISBN than their loan."""
     t = Tables(spark, folder)
     return lending.return_isbn_mismatches(t["return_status"], t["issued_status"])
 
 
 def returns_before_issue(spark, folder):
+    """Returns dated before their loan."""
     t = Tables(spark, folder)
     return lending.returns_before_issue(t["return_status"], t["issued_status"])
 
@@ -351,6 +397,7 @@ def admit_issue_batch(spark, folder):
 
 
 def reject_issue_batch(spark, folder):
+    """Messages for issue requests whose copy is on loan."""
     t = Tables(spark, folder)
     return lending.reject_issue_batch(t["loan_events"], t["books"])
 
@@ -364,6 +411,7 @@ def admit_return_batch(spark, folder):
 
 
 def reject_return_batch(spark, folder):
+    """Messages for return requests whose copy is not on loan."""
     t = Tables(spark, folder)
     return lending.reject_return_batch(t["loan_events"], t["books"])
 
@@ -414,6 +462,7 @@ def post_load_repair(spark, folder):
 
 
 def never_returned_audit(spark, folder):
+    """Loans whose copy no return names, with the copy details."""
     t = Tables(spark, folder)
     return lending.never_returned_audit(t["issued_status"], t["return_status"], t["books"])
 
@@ -526,27 +575,33 @@ def merge_member_files(spark, folder):
 # ------------------------------------------------------------------ request log, members, graph
 
 def distinct_requests(spark, folder):
+    """The desk request log without redelivered copies, late arrivals flagged."""
     return desk.distinct_requests(Tables(spark, folder)["loan_events"])
 
 
 def duplicate_member_candidates(spark, folder):
+    """Members registered more than once under the same name and address."""
     return members.duplicate_member_candidates(Tables(spark, folder)["members"])
 
 
 def approx_distinct_borrowers_by_branch(spark, folder):
+    """Estimated distinct borrowers per branch."""
     t = Tables(spark, folder)
     return approx.approx_distinct_borrowers_by_branch(t["issued_status"], t["employees"])
 
 
 def approx_price_quartiles(spark, folder):
+    """Quartiles of rental price from a quantile sketch."""
     return approx.approx_price_quartiles(Tables(spark, folder)["books"])
 
 
 def approx_top_requested_books(spark, folder):
+    """The twenty most requested copies."""
     return approx.top_requested_books(Tables(spark, folder)["loan_events"], k=20)
 
 
 def co_borrowing_groups(spark, folder):
+    """Copies grouped into communities linked by shared borrowers."""
     t = Tables(spark, folder)
     return graph.co_borrowing_groups(t["issued_status"], t["books"])
 
