@@ -252,6 +252,12 @@ def return_time_by_branch(spark, folder):
     return reports.return_time_by_branch(t["issued_status"], t["return_status"], t["employees"])
 
 
+def staff_monthly_workload(spark, folder):
+    """Loans per staff account and month, with the share of the branch's loans."""
+    t = Tables(spark, folder)
+    return reports.staff_monthly_workload(t["issued_status"], t["employees"])
+
+
 def overdue_by_branch(spark, folder):
     """Open loans over 30 days old per branch, with the oldest issue date."""
     t = Tables(spark, folder)

@@ -812,3 +812,30 @@ SELECT branch_id, count(*) AS returned_loans, avg(days::DOUBLE) AS mean_days,
        quantile_cont(days::DOUBLE, 0.5) AS median_days, count(*) FILTER (WHERE days > 30) / count(*) AS late_share
 FROM d WHERE days >= 0 GROUP BY branch_id
 """
+
+
+def staff_monthly_workload(issued: DataFrame, employees: DataFrame) -> DataFrame:
+    """Loans per staff account and month, with the account's share of its branch's loans that month.
+
+    Counts are aggregated per (account, month) first; branch totals come
+    from those counts, so the kiosk account is one row per month throughout.
+    """
+    loans = distinct_loans(issued.select("issued_id", "issued_emp_id", "issued_date")
+                           .filter(F.col("issued_date").isNotNull()))
+    per_account = (loans_by_branch(loans, employees)
+                   .groupBy("branch_id", F.col("issued_emp_id").alias("emp_id"),
+                            month_start("issued_date").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("loans")))
+    totals = per_account.groupBy("branch_id", "month").agg(F.sum("loans").alias("_branch_loans"))
+    return (per_account.join(totals, ["branch_id", "month"])
+            .select("branch_id", "emp_id", "month", "loans",
+                    (F.col("loans") / F.col("_branch_loans")).alias("branch_share")))
+
+
+STAFF_MONTHLY_WORKLOAD_SQL = """
+WITH l AS (SELECT DISTINCT i.issued_id, i.issued_emp_id, i.issued_date, e.branch_id FROM issued_status i
+           JOIN employees e ON e.emp_id = i.issued_emp_id WHERE e.branch_id IS NOT NULL AND i.issued_date IS NOT NULL),
+a AS (SELECT branch_id, issued_emp_id AS emp_id, date_trunc('month', issued_date)::DATE AS month, count(*) AS loans
+      FROM l GROUP BY ALL)
+SELECT branch_id, emp_id, month, loans, loans / sum(loans) OVER (PARTITION BY branch_id, month) AS branch_share FROM a
+"""

@@ -39,6 +39,7 @@ CASES = {
     "top_categories": (jobs.top_categories, reports.TOP_CATEGORIES_SQL),
     "category_demand": (jobs.category_demand, reports.CATEGORY_DEMAND_SQL),
     "return_time_by_branch": (jobs.return_time_by_branch, reports.RETURN_TIME_BY_BRANCH_SQL),
+    "staff_monthly_workload": (jobs.staff_monthly_workload, reports.STAFF_MONTHLY_WORKLOAD_SQL),
     "titles_containing": (jobs.titles_containing, reports.TITLES_CONTAINING_SQL),
     "books_issued_by_employee": (jobs.books_issued_by_employee, reports.BOOKS_ISSUED_BY_EMPLOYEE_SQL),
     "book_issues_summary": (jobs.book_issues_summary, reports.BOOK_ISSUES_SUMMARY_SQL),
