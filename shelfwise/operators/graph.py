@@ -36,7 +36,9 @@ def connected_copies(edges: DataFrame, max_rounds: int = 100, checkpoint_every:
     spark = edges.sparkSession
     checkpoint_dir(spark)
     edges = edges.checkpoint()
-    labels = edges.select("isbn").distinct().withColumn("label", F.col("isbn")).checkpoint()
+    # first step without a label table: each member's smallest ISBN, then each copy's smallest of those
+    first = edges.groupBy("member").agg(F.min("isbn").alias("label"))
+    labels = edges.join(first, "member").groupBy("isbn").agg(F.min("label").alias("label")).checkpoint()
     previous = None
     for round_no in range(1, max_rounds + 1):
         member_label = edges.join(labels, "isbn").groupBy("member").agg(F.min("label").alias("label"))
