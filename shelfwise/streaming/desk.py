@@ -8,9 +8,10 @@ as they arrive:
 * every micro-batch is decided by the same vectorised replay as the batch
   job (:func:`shelfwise.operators.lending.replay_loan_events`), starting
   from each copy's availability after the earlier micro-batches;
-* that availability is kept as small per-batch delta files (only the copies
-  a batch touched) plus a full snapshot every ``snapshot_every`` batches, so
-  reading the state before a batch costs one snapshot and a few deltas.
+* that availability is kept in generations of ``snapshot_every`` batches:
+  a full snapshot when a generation opens, then small per-batch deltas (only
+  the copies a batch touched), so reading the state before a batch costs one
+  snapshot and a few deltas, and no folder grows with the stream's age.
 
 Decisions, rejection messages and availability are written under the
 micro-batch id with dynamic partition overwrite, so a micro-batch that is
@@ -86,25 +87,33 @@ class LendingRulesStream:
     def alerts_path(self) -> str:
         return f"{self.output}/alerts"
 
-    def _read_before(self, name: str, batch_id: int, since: int = -1) -> DataFrame | None:
+    def _generation(self, batch_id: int) -> str:
+        return f"{self.output}/state/gen={batch_id // self.snapshot_every}"
+
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            df = self.spark.read.parquet(f"{self.output}/{name}")
-        except AnalysisException:  # nothing written yet
+            return self.spark.read.parquet(path)
+        except AnalysisException:  # nothing written there yet
             return None
-        return df.filter((F.col("batch_id") < batch_id) & (F.col("batch_id") >= since))
 
     def availability_before(self, batch_id: int) -> DataFrame | None:
-        """(isbn, status) of every copy a micro-batch before ``batch_id`` touched."""
-        snapshots = self._read_before("snapshots", batch_id)
-        base = None
-        since = -1
-        if snapshots is not None:
-            latest = snapshots.agg(F.max("batch_id")).first()[0]
-            if latest is not None:
-                base = snapshots.filter(F.col("batch_id") == latest).select("isbn", "status", "batch_id")
-                since = latest + 1
-        deltas = self._read_before("availability", batch_id, since)
-        parts = [p.select("isbn", "status", "batch_id") for p in (base, deltas) if p is not None]
+        """(isbn, status) of every copy a micro-batch before ``batch_id`` touched.
+
+        State is kept in generations of ``snapshot_every`` batches: the batch
+        that opens a generation writes a full snapshot, the others write only
+        the copies they touched. Reading it costs one snapshot and fewer than
+        ``snapshot_every`` small deltas, however long the stream has run.
+        """
+        if batch_id == 0:
+            return None
+        gen = self._generation(batch_id - 1)
+        parts = []
+        snapshot = self._read(f"{gen}/snapshot")
+        if snapshot is not None:
+            parts.append(snapshot.select("isbn", "status", F.lit(-1).cast("long").alias("batch_id")))
+        deltas = self._read(f"{gen}/deltas")
+        if deltas is not None:
+            parts.append(deltas.filter(F.col("batch_id") < batch_id).select("isbn", "status", "batch_id"))
         if not parts:
             return None
         state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -124,13 +133,15 @@ class LendingRulesStream:
                        .filter(F.col("batch_id") == batch_id).select(*DECISION_COLUMNS))
             _write_batch(rejection_alerts(written), self.alerts_path, batch_id)
             delta = final_availability(written)
-            _write_batch(delta, f"{self.output}/availability", batch_id)
             if batch_id % self.snapshot_every == 0:
+                # this batch opens a generation: write the full state after it
                 after = delta.withColumn("batch_id", F.lit(batch_id))
                 if prior is not None:
                     after = prior.withColumn("batch_id", F.lit(-1)).unionByName(after)
                 full = after.groupBy("isbn").agg(F.max_by("status", "batch_id").alias("status"))
-                _write_batch(full, f"{self.output}/snapshots", batch_id)
+                full.write.mode("overwrite").parquet(f"{self._generation(batch_id)}/snapshot")
+            else:
+                _write_batch(delta, f"{self._generation(batch_id)}/deltas", batch_id)
         finally:
             batch.unpersist()
 
