@@ -129,8 +129,10 @@ class LendingRulesStream:
                 books = apply_statuses(books, prior)
             decisions = replay_loan_events(batch, books, self.width).select(*DECISION_COLUMNS)
             _write_batch(decisions, self.decisions_path, batch_id)
-            written = (self.spark.read.parquet(self.decisions_path)
-                       .filter(F.col("batch_id") == batch_id).select(*DECISION_COLUMNS))
+            # read back this batch's own folder: no listing of earlier batches
+            written = self._read(f"{self.decisions_path}/batch_id={batch_id}")
+            written = (written.select(*DECISION_COLUMNS) if written is not None
+                       else decisions.limit(0))
             _write_batch(rejection_alerts(written), self.alerts_path, batch_id)
             delta = final_availability(written)
             if batch_id % self.snapshot_every == 0:
