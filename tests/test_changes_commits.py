@@ -82,3 +82,25 @@ def test_generic_delete_and_rename_follow_declared_references(spark):
     log, new = referential.rename_keys(tables, "books", {isbn: "978-9-999-99999-9"})
     assert new["issued_status"].filter(F.col("issued_book_isbn") == "978-9-999-99999-9").count() == \
         t["issued_status"].filter(F.col("issued_book_isbn") == isbn).count()
+
+
+def test_changes_keep_checks_that_passed(spark):
+    import os
+
+    from shelfwise.operators import integrity
+    from shelfwise.sources.tables import Tables
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    tables = {n: t[n] for n in ("books", "employees", "branch", "members", "issued_status", "return_status")}
+
+    def violations(ts):
+        summary = integrity.integrity_summary(integrity.integrity_details(ts)).collect()
+        return {(r.table_name, r.column_name, r.rule): r.violations for r in summary}
+
+    before = violations(tables)
+    _, deleted = referential.delete_keys(tables, "employees", ["E000000002", "E000000003"])
+    after_delete = violations({**tables, **deleted})
+    _, renamed = referential.rename_keys(tables, "employees", {"E000000001": "E909999991"})
+    after_rename = violations({**tables, **renamed})
+    for after in (after_delete, after_rename):
+        # no check that passed before fails now, and no failing check gains violations
+        assert all(key in before and n <= before[key] for key, n in after.items()), (before, after)
