@@ -168,3 +168,31 @@ SELECT r.member_id, r.rank::INTEGER AS rank, r.isbn, b.book_title, r.score
 FROM r JOIN books b ON b.isbn = r.isbn
 WHERE r.rank <= 5 AND r.member_id IN (SELECT member_id FROM members)
 """
+
+
+def late_return_model_quality(issued: DataFrame, returns: DataFrame, members: DataFrame, books: DataFrame,
+                              employees: DataFrame, days: int = 30, holdout: float = 0.2,
+                              seed: int = 17) -> DataFrame:
+    """Held-out quality of the late-return model, to judge whether to trust its scores.
+
+    Closed loans are split at random (seeded) into training and held-out
+    loans. One row: loans in each part, the held-out share returned late
+    (the base rate), and the model's held-out accuracy and area under the
+    ROC curve. Evaluation runs on the executors.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    labelled = late_return_training_set(loan_features(issued, members, books, employees), returns, days)
+    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
+    model = fit_late_return_model(train)
+    scored = model.transform(test).select("label", "prediction", "rawPrediction").persist()
+    try:
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                            metricName="areaUnderROC").evaluate(scored)
+        stats = scored.agg(F.count(F.lit(1)).alias("holdout_loans"),
+                           F.avg("label").alias("late_share"),
+                           F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+        return stats.select(F.lit(train.count()).alias("training_loans"), "holdout_loans", "late_share",
+                            "accuracy", F.lit(float(auc)).alias("auc"))
+    finally:
+        scored.unpersist()

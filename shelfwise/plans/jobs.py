@@ -657,6 +657,13 @@ def late_return_risk(spark, folder):
                                      t["employees"], AS_OF)
 
 
+def late_return_model_quality(spark, folder):
+    """Held-out accuracy and ROC area of the late-return model."""
+    t = Tables(spark, folder)
+    return learning.late_return_model_quality(t["issued_status"], t["return_status"], t["members"], t["books"],
+                                              t["employees"])
+
+
 def book_recommendations(spark, folder):
     """Five suggestions per member from category affinity and copy popularity."""
     t = Tables(spark, folder)

@@ -137,3 +137,11 @@ def test_recommendations_match_brute_force_on_stored_tables(spark, data_dir):
     members = {r.member_id for r in t["members"].collect()}
     expected = {m: v for m, v in brute_force_recommendations(loans, books, 5).items() if m in members and v}
     assert got == expected
+
+
+def test_model_quality_on_a_learnable_world(spark):
+    issued, returns, members, books, employees, _ = _world(spark)
+    q = learning.late_return_model_quality(issued, returns, members, books, employees).first()
+    assert q.training_loans + q.holdout_loans == returns.count()
+    assert q.accuracy >= 0.95 and q.auc >= 0.95
+    assert 0.3 < q.late_share < 0.7
