@@ -30,13 +30,13 @@ def build_lending_database(spark: SparkSession, tables: Tables, root: str,
     commit = StagedCommit(spark, root)
     stored = {name: tables[name] for name in LENDING_TABLES}
 
-    # load the waiting files; bad lines are kept aside
+    # load the waiting files: each kind is parsed once, its judged lines written, rows and bad lines derived
     lines = tables["extract_lines"]
-    loaded, bad = {}, []
-    for kind in extract.KINDS:
-        rows, bad_lines, _ = extract.load_rows(lines, kind)
-        loaded[kind.table] = rows
-        bad.append(bad_lines.withColumn("target_table", F.lit(kind.table)))
+    with ThreadPoolExecutor(max_workers=len(extract.KINDS)) as pool:
+        judged = dict(zip([k.table for k in extract.KINDS], pool.map(
+            lambda k: commit.write(f"{k.table}_lines", extract.judge_lines(lines, k)), extract.KINDS)))
+    loaded = {k.table: extract.loaded_rows(judged[k.table], k) for k in extract.KINDS}
+    bad = [extract.bad_lines(judged[k.table]).withColumn("target_table", F.lit(k.table)) for k in extract.KINDS]
     bad_all = bad[0]
     for b in bad[1:]:
         bad_all = bad_all.unionByName(b)
