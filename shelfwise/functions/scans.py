@@ -73,19 +73,3 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     return (joined.withColumn(out_col, F.greatest("_max_in_bucket", "_carry_in"))
                   .drop(b, "_max_in_bucket", "_carry_in"))
 
-
-def dense_index(df: DataFrame, col: str, out_col: str, buckets: int = 64) -> DataFrame:
-    """Distinct values of ``col`` numbered 0..n-1 (as int), without a single-task window.
-
-    Values are hashed into ``buckets``, numbered within each bucket, and
-    offset by the sizes of the earlier buckets (a table of ``buckets`` rows).
-    """
-    b = "_bucket"
-    distinct = df.select(col).filter(F.col(col).isNotNull()).distinct().withColumn(
-        b, F.pmod(F.xxhash64(col), F.lit(buckets)))
-    numbered = distinct.withColumn("_rn", F.row_number().over(Window.partitionBy(b).orderBy(col)) - 1)
-    sizes = distinct.groupBy(b).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(b, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    return (numbered.join(F.broadcast(offsets), b)
-            .select(col, (F.col("_offset") + F.col("_rn")).cast("int").alias(out_col)))

@@ -4,7 +4,6 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from shelfwise.functions.scans import dense_index
 from shelfwise.operators import learning
 
 ISSUED = ("issued_id string, issued_member_id string, issued_book_name string, issued_date date, "
@@ -47,13 +46,6 @@ def test_late_return_risk_held_out_accuracy(spark):
     assert accuracy >= 0.95
 
 
-def test_dense_index_is_dense_and_unique(spark):
-    df = spark.createDataFrame([(f"k{i % 37}",) for i in range(500)] + [(None,)], "k string")
-    ids = dense_index(df, "k", "id", buckets=5).collect()
-    assert sorted(r.id for r in ids) == list(range(37))
-    assert len({r.k for r in ids}) == 37
-
-
 def brute_force_recommendations(loans, books, k):
     """Score every (member, unborrowed copy) pair and keep the top k per member."""
     from collections import Counter, defaultdict
