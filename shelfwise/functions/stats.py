@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def exact_mean(col: str) -> Column:
@@ -70,5 +73,16 @@ def iqr_outliers(df: DataFrame, col: str, k: float = 1.5, exact: bool = True) ->
     Parquet row groups by their statistics).
     """
     lower, upper = fence_values(df, col, k, exact)
+    if lower is None:
+        return df.limit(0).withColumns({"lower_fence": F.lit(None).cast("double"),
+                                        "upper_fence": F.lit(None).cast("double")})
+    data_type = df.schema[col].dataType
+    if isinstance(data_type, T.DecimalType):
+        # a slightly wider range on the decimal column itself reaches the Parquet scan;
+        # the double comparison below stays the exact test
+        unit = Decimal(1).scaleb(-data_type.scale)
+        low = (Decimal(lower) / unit).to_integral_value(rounding=ROUND_CEILING) * unit + unit
+        high = (Decimal(upper) / unit).to_integral_value(rounding=ROUND_FLOOR) * unit - unit
+        df = df.filter((F.col(col) < F.lit(low)) | (F.col(col) > F.lit(high)))
     return (df.filter(outside_fences(col, lower, upper))
               .withColumns({"lower_fence": F.lit(lower).cast("double"), "upper_fence": F.lit(upper).cast("double")}))
