@@ -1,15 +1,16 @@
-"""Connected components of the co-borrowing graph.
-
-Copies are linked when one member borrowed both. Components are found by
-label propagation over the member-copy edges: every copy starts with its own
-ISBN as label, each member takes the smallest label among its copies, each
-copy the smallest label among its members and then its label's own label
-(pointer jumping, which shortens the number of rounds), until nothing changes. Every
-round is two joins and two map-side-combined aggregations, so a popular copy
-or a heavy borrower never lands whole in one task. Labels are checkpointed
-to the shared checkpoint folder each few rounds (and kept in executor memory in between), which keeps
-the plan small and lets a lost executor recompute a few rounds rather than
-the whole history.
+"""Connected components, and the co-borrowing communities built on them.
+
+:func:`connected_components` contracts any undirected edge list into stars by
+turns: first every node passes its smallest neighbour to its larger
+neighbours, then to its smaller ones. Each turn is a map-side-combined
+minimum per node and one join, so a node with a third of all edges is never
+gathered in one task, and a chain of n nodes settles in about log n turns.
+There is no limit on the turns: the edge list always reaches a fixed point.
+Each turn is written to the shared checkpoint folder, so the plan stays small
+and a lost executor costs one turn.
+
+Copies are linked when one member borrowed both. Per member, each copy is
+linked to the member's smallest ISBN only, so edges stay linear in the loans.
 """
 
 from __future__ import annotations
@@ -31,38 +32,47 @@ def co_borrowing_edges(issued: DataFrame, books: DataFrame) -> DataFrame:
                  .distinct())
 
 
-def connected_copies(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest node of the component for every node of an undirected edge list.
+
+    ``edges`` has two columns of one orderable type. Self-links, repeated links
+    and links with a null end are ignored. Returns ``node`` and ``component``
+    for every node that has a link to another node.
+    """
+    checkpoint_dir(edges.sparkSession)
+    a, b = edges.columns
+    links = (edges.filter(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct().checkpoint())
+    state = None
+    while True:
+        # every node passes its smallest neighbour (or itself) to its larger neighbours
+        both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        smallest = both.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", F.least("hi", "m").alias("m"))
+        links = (links.select(F.col("lo").alias("hi"), F.col("hi").alias("larger")).join(smallest, "hi")
+                 .select(F.col("larger").alias("hi"), F.col("m").alias("lo")).distinct())
+        # every node passes its smallest neighbour to its smaller neighbours and keeps it itself
+        least = links.groupBy("hi").agg(F.min("lo").alias("m"))
+        links = (links.join(least, "hi").filter(F.col("lo") > F.col("m"))
+                 .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+                 .unionByName(least.select("hi", F.col("m").alias("lo"))).distinct().checkpoint())
+        seen = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if seen == state:
+            break
+        state = seen
+    roots = links.select("lo").distinct().select(F.col("lo").alias("node"), F.col("lo").alias("component"))
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(roots)
+
+
+def connected_copies(edges: DataFrame) -> DataFrame:
     """Per copy in ``edges``: ``group_id`` (smallest ISBN of its component) and ``group_size``."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint()
-    # first step without a label table: each member's smallest ISBN, then each copy's smallest of those
-    first = edges.groupBy("member").agg(F.min("isbn").alias("label"))
-    labels = edges.join(first, "member").groupBy("isbn").agg(F.min("label").alias("label")).checkpoint()
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        member_label = edges.join(labels, "isbn").groupBy("member").agg(F.min("label").alias("label"))
-        proposed = edges.join(member_label, "member").groupBy("isbn").agg(F.min("label").alias("_new"))
-        stepped = (labels.join(proposed, "isbn", "left")
-                   .select("isbn", F.col("label").alias("_old"),
-                           F.least("label", F.coalesce("_new", "label")).alias("_step")))
-        # pointer jumping: a label's own label lies in the same component and is never larger
-        jump = stepped.select(F.col("isbn").alias("_via"), F.col("_step").alias("_jump"))
-        updated = (stepped.join(jump, stepped["_step"] == jump["_via"], "left")
-                   .select("isbn", F.least("_step", F.coalesce("_jump", "_step")).alias("label"),
-                           (F.least("_step", F.coalesce("_jump", "_step")) < F.col("_old")).alias("_moved")))
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
-        moved = updated.filter(F.col("_moved")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("isbn", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("isbn", F.col("label").alias("group_id"), "group_size")
+    first = edges.groupBy("member").agg(F.min("isbn").alias("first"))
+    components = connected_components(edges.join(first, "member").select("isbn", "first"))
+    labels = (edges.select("isbn").distinct().join(components, F.col("isbn") == F.col("node"), "left")
+              .select("isbn", F.coalesce("component", "isbn").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("isbn", "group_id", "group_size")
 
 
 def co_borrowing_groups(issued: DataFrame, books: DataFrame) -> DataFrame:

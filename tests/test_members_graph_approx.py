@@ -74,6 +74,14 @@ def test_components_small(spark):
     assert got["b5"] == ("b2", 3) and got["b8"] == ("b8", 1)
 
 
+def test_long_chain_is_one_component(spark):
+    # a chain whose labels fall slowly when passed link by link: 1, 200, 199, ..., 2
+    chain = [1, *range(200, 1, -1)]
+    links = spark.createDataFrame([*zip(chain, chain[1:]), (300, 300), (300, None), (401, 400)], "a long, b long")
+    got = {r.node: r.component for r in graph.connected_components(links).collect()}
+    assert got == {**{n: 1 for n in chain}, 400: 400, 401: 400}
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_co_borrowing_groups_match_union_find(spark, data_dir, sf):
     t = Tables(spark, f"{data_dir}/{sf}")
