@@ -36,12 +36,12 @@ def _one_row_per_key(table: str, df: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(tables: Tables) -> DataFrame:
-    """Primary-key values stored in more than one row, with their row counts."""
+    """Primary-key values stored in more than one row, and missing keys, with their row counts."""
     parts = []
     for name, contract in LENDING_TABLES.items():
         key = contract.key
         parts.append(tables[name].groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-                     .filter(F.col("occurrences") > 1)
+                     .filter((F.col("occurrences") > 1) | F.col(key).isNull())
                      .select(F.lit(name).alias("table_name"), F.col(key).alias("key_value"), "occurrences"))
     return _union(parts)
 
@@ -163,12 +163,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 DUPLICATE_KEYS_SQL = """
-SELECT 'books' AS table_name, isbn AS key_value, count(*) AS occurrences FROM books GROUP BY isbn HAVING count(*) > 1
-UNION ALL SELECT 'employees', emp_id, count(*) FROM employees GROUP BY emp_id HAVING count(*) > 1
-UNION ALL SELECT 'branch', branch_id, count(*) FROM branch GROUP BY branch_id HAVING count(*) > 1
-UNION ALL SELECT 'members', member_id, count(*) FROM members GROUP BY member_id HAVING count(*) > 1
-UNION ALL SELECT 'issued_status', issued_id, count(*) FROM issued_status GROUP BY issued_id HAVING count(*) > 1
-UNION ALL SELECT 'return_status', return_id, count(*) FROM return_status GROUP BY return_id HAVING count(*) > 1
+SELECT 'books' AS table_name, isbn AS key_value, count(*) AS occurrences FROM books GROUP BY isbn HAVING count(*) > 1 OR isbn IS NULL
+UNION ALL SELECT 'employees', emp_id, count(*) FROM employees GROUP BY emp_id HAVING count(*) > 1 OR emp_id IS NULL
+UNION ALL SELECT 'branch', branch_id, count(*) FROM branch GROUP BY branch_id HAVING count(*) > 1 OR branch_id IS NULL
+UNION ALL SELECT 'members', member_id, count(*) FROM members GROUP BY member_id HAVING count(*) > 1 OR member_id IS NULL
+UNION ALL SELECT 'issued_status', issued_id, count(*) FROM issued_status GROUP BY issued_id HAVING count(*) > 1 OR issued_id IS NULL
+UNION ALL SELECT 'return_status', return_id, count(*) FROM return_status GROUP BY return_id HAVING count(*) > 1 OR return_id IS NULL
 """
 
 _PATTERN_SQL_PARTS = [

@@ -25,7 +25,11 @@ AVAILABLE, ON_LOAN = "yes", "no"
 
 
 class ConstraintViolation(ValueError):
-    """A batch that breaks a table constraint; nothing was written."""
+    """A batch that breaks a constraint, so none of it is written; ``failures`` holds every offending row."""
+
+    def __init__(self, message: str, failures: DataFrame):
+        super().__init__(message)
+        self.failures = failures
 
 
 def request_batch(events: DataFrame, kind: str) -> DataFrame:
@@ -94,15 +98,14 @@ def reject_return_batch(events: DataFrame, books: DataFrame) -> DataFrame:
                                                                return_message(F.col("isbn")).alias("message"))
 
 
-def process_returns(events: DataFrame, books: DataFrame, returns: DataFrame, issued: DataFrame,
-                    max_named: int = 20) -> tuple[DataFrame, dict[str, DataFrame]]:
+def process_returns(events: DataFrame, books: DataFrame, returns: DataFrame, issued: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The return procedure on a batch: all or nothing.
 
     Admitted returns (as :func:`admit_return_batch`) must have a return id
     unique among stored and admitted returns, both ids of the declared
-    pattern, a loan id naming an existing loan and an ISBN naming a book.
-    If any fails, :class:`ConstraintViolation` is raised naming the first
-    ``max_named`` failures, and nothing is returned to write. Otherwise the
+    pattern, an existing loan where a loan id is given, and an ISBN naming a
+    book. If any fails, :class:`ConstraintViolation` is raised with all
+    failures as a DataFrame, and nothing is returned to write. Otherwise the
     outcome of every request, and the new return and book tables: every
     copy named in the batch is set available, as the procedure does.
     """
@@ -123,15 +126,12 @@ def process_returns(events: DataFrame, books: DataFrame, returns: DataFrame, iss
         F.when((F.col("_n") > 1) | F.col("_rid").isNotNull(), F.lit("return_id not unique")),
         F.when(~F.coalesce(matches_id("return_id", "RS", 12), F.lit(False)), F.lit("return_id pattern")),
         F.when(F.col("issued_id").isNotNull() & ~matches_id("issued_id", "IS", 12), F.lit("issued_id pattern")),
-        F.when(F.col("issued_id").isNull(), F.lit("issued_id missing")),
         F.when(F.col("issued_id").isNotNull() & F.col("_loan").isNull(), F.lit("issued_id names no loan")),
     ))
     failures = checked.select("return_id", "issued_id", reasons.alias("reasons")).filter(F.size("reasons") > 0)
-    named = failures.limit(max_named).collect()
-    if named:
-        total = failures.count()
-        listed = "; ".join(f"{r.return_id} ({', '.join(r.reasons)})" for r in named)
-        raise ConstraintViolation(f"{total} admitted returns break constraints, nothing written: {listed}")
+    total = failures.count()
+    if total:
+        raise ConstraintViolation(f"{total} admitted returns break constraints, nothing written", failures)
 
     outcome = judged.select("request_id", "isbn",
                             F.when(F.col("_status") == ON_LOAN, F.lit("recorded"))

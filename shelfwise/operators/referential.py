@@ -20,7 +20,11 @@ from shelfwise.contracts import FOREIGN_KEYS, LENDING_TABLES
 
 
 class ReferentialError(ValueError):
-    """A key change that the declared rules refuse."""
+    """A key change that the declared rules refuse; ``keys`` holds every key in the way, if rows are."""
+
+    def __init__(self, message: str, keys: DataFrame | None = None):
+        super().__init__(message)
+        self.keys = keys
 
 
 def _id_table(spark: SparkSession, ids: Sequence[str], name: str) -> DataFrame:
@@ -33,10 +37,9 @@ def _refuse_if_restricted(tables: Mapping[str, DataFrame], parent: str, keys: Da
         if p != parent or rule != "restrict":
             continue
         blocked = (tables[child].join(keys, F.col(col) == F.col("_k"), "left_semi")
-                   .select(col).distinct().limit(20).collect())
-        if blocked:
-            raise ReferentialError(f"cannot {action} {parent} keys still named by {child}.{col}: "
-                                   f"{sorted(r[0] for r in blocked)}")
+                   .select(col).distinct())
+        if not blocked.isEmpty():
+            raise ReferentialError(f"cannot {action} {parent} keys still named by {child}.{col}", blocked)
 
 
 def _set_null_children(parent: str) -> list[tuple[str, str]]:

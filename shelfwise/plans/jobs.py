@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import EXTRACT_DATE
 from shelfwise.operators import approx, changes, desk, graph, integrity, learning, lending, members, referential
 from shelfwise.plans import reports
-from shelfwise.session import checkpoint_dir, dataset_dir
+from shelfwise.session import dataset_dir
 from shelfwise.streaming.desk import DailyDeskActivity, LendingRulesStream, request_stream
 from shelfwise.sources import extract
 from shelfwise.sources.sinks import StagedCommit, commit_tables, committed_ids, read_all_committed, read_committed
@@ -360,12 +360,11 @@ def update_member_address(spark, folder):
 def preview_open_loan_purge(spark, folder):
     """Loan rows a purge of open loans issued before 2020 would remove; nothing is written."""
     t = Tables(spark, folder)
-    issued = t["issued_status"]
-    returned = t["return_status"].select(F.col("issued_id").alias("_rid")).filter(F.col("_rid").isNotNull())
-    marked = issued.join(returned.distinct(), issued["issued_id"] == F.col("_rid"), "left")
-    condition = (F.col("issued_date") < F.lit(dt.date(2020, 1, 1))) & F.col("_rid").isNull()
-    after = changes.delete_where(marked, condition).select(*issued.columns)
-    return changes.preview_change(issued, after)
+    returned = t["return_status"].select("issued_id")
+    old = t["issued_status"].filter(F.col("issued_date") < F.lit(dt.date(2020, 1, 1)))
+    # the purge only removes rows, so the change is those rows themselves
+    return (old.join(returned, "issued_id", "left_anti")
+            .select(F.lit("removed").alias("change"), *t["issued_status"].columns))
 
 
 def delete_employees_set_null(spark, folder):
@@ -475,6 +474,18 @@ def never_returned_audit(spark, folder):
 
 # ------------------------------------------------------------------ loads
 
+def _judge_waiting(spark: SparkSession, staged: StagedCommit, waiting: DataFrame, kind: extract.ExtractKind) -> DataFrame:
+    """Lines of all loads so far, the waiting ones included, judged together and written.
+
+    A row that comes again in a later file loads once, and one that contradicts
+    an earlier row is withdrawn on both sides. Each file is parsed once.
+    """
+    name = f"{kind.table}_lines"
+    new = staged.write(name, extract.typed_lines(waiting, kind))
+    earlier = read_all_committed(spark, staged.root, name, new.schema)
+    return staged.write(f"{kind.table}_judged", extract.mark_conflicts(earlier.unionByName(new), kind))
+
+
 def _load_kind(spark: SparkSession, folder: str, kind: extract.ExtractKind) -> DataFrame:
     """Load the waiting files of one kind; a file already loaded is never loaded again.
 
@@ -483,27 +494,20 @@ def _load_kind(spark: SparkSession, folder: str, kind: extract.ExtractKind) -> D
     files afresh. Returns every row loaded so far from these files.
     """
     root = dataset_dir(spark, folder, f"load_{kind.table}_files")
-    target = f"{kind.table}_appended"
+    t = Tables(spark, folder)
     done = read_all_committed(spark, root, "loaded_files", "file_name string")
-    lines = Tables(spark, folder)["extract_lines"]
-    waiting = lines.join(done, "file_name", "left_anti")
-    rows, bad, _ = extract.load_rows(waiting, kind)
-    files = waiting.filter(F.col("file_name").startswith(kind.prefix)).select("file_name").distinct()
-    schema = kind.contract.schema
-    if not committed_ids(spark, root, target):
-        # the typed table exists, empty, before the first load
-        commit_tables(spark, root, {target: spark.createDataFrame([], schema).select(*kind.columns)})
+    waiting = (t["extract_lines"].filter(F.col("file_name").startswith(kind.prefix))
+               .join(done, "file_name", "left_anti"))
     staged = StagedCommit(spark, root)
-    written = staged.write(target, rows)
-    staged.write("bad_lines", bad)
-    staged.write("loaded_files", files)
+    judged = _judge_waiting(spark, staged, waiting, kind)
+    rows = staged.write(f"{kind.table}_loaded", extract.loaded_rows(judged, kind))
+    staged.write("bad_lines", extract.bad_lines(judged))
+    staged.write("loaded_files", waiting.select("file_name").distinct())
     if kind is extract.MEMBER_FILES:
         # members are merged: new ids inserted, known ids replaced, in the same commit
-        base = (read_committed(spark, root, "members") if committed_ids(spark, root, "members")
-                else Tables(spark, folder)["members"])
-        staged.write("members", changes.upsert(base, written, "member_id"))
+        staged.write("members", changes.upsert(t["members"], rows, "member_id"))
     staged.finish()
-    return read_all_committed(spark, root, target, schema).select(*kind.columns)
+    return rows.select(*kind.columns)
 
 
 def load_book_files(spark, folder):
@@ -536,31 +540,25 @@ def load_extract_files(spark, folder):
     """
     root = dataset_dir(spark, folder, "load_extract_files")
     t = Tables(spark, folder)
-    report_schema = ("file_name string, target_table string, data_lines bigint, rows_loaded bigint, "
-                     "bad_lines bigint")
-    if not committed_ids(spark, root, "file_report"):
-        # typed tables exist, empty, before the first load
-        commit_tables(spark, root, {f"{k.table}_appended": spark.createDataFrame([], k.contract.schema)
-                                    .select(*k.columns) for k in extract.KINDS})
-    done = read_all_committed(spark, root, "file_report", report_schema)
-    waiting = t["extract_lines"].join(done.select("file_name"), "file_name", "left_anti")
+    done = read_all_committed(spark, root, "loaded_files", "file_name string")
+    waiting = t["extract_lines"].join(done, "file_name", "left_anti")
     commit = StagedCommit(spark, root)
+    files = done.unionByName(commit.write("loaded_files", waiting.select("file_name").distinct()))
 
     def load_kind(kind: extract.ExtractKind) -> tuple[DataFrame, DataFrame]:
-        judged = commit.write(f"{kind.table}_lines", extract.judge_lines(waiting, kind))
-        return judged, commit.write(f"{kind.table}_appended", extract.loaded_rows(judged, kind))
+        judged = _judge_waiting(spark, commit, waiting, kind)
+        return judged, commit.write(f"{kind.table}_loaded", extract.loaded_rows(judged, kind))
 
     # the four kinds of file are independent: their jobs run concurrently
     with ThreadPoolExecutor(max_workers=len(extract.KINDS)) as pool:
         done_kinds = list(pool.map(load_kind, extract.KINDS))
     loaded = {k.table: rows for k, (_, rows) in zip(extract.KINDS, done_kinds)}
-    bad = [extract.bad_lines(judged) for judged, _ in done_kinds]
-    reports_ = [extract.kind_report(waiting, judged, k) for k, (judged, _) in zip(extract.KINDS, done_kinds)]
-    commit.write("bad_lines", _union_all(bad))
+    commit.write("bad_lines", _union_all([extract.bad_lines(judged) for judged, _ in done_kinds]))
     commit.write("load_checks", integrity.check_loaded_rows(t, loaded))
-    commit.write("file_report", _union_all(reports_))
+    report = commit.write("file_report", _union_all([extract.kind_report(files, judged, k)
+                                                     for k, (judged, _) in zip(extract.KINDS, done_kinds)]))
     commit.finish()
-    return read_all_committed(spark, root, "file_report", report_schema)
+    return report
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -615,16 +613,21 @@ def co_borrowing_groups(spark, folder):
 # ------------------------------------------------------------------ streams
 
 def _stream_dirs(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
+    """Output of a stream and, beside it, its checkpoint: the same in every session, so restarts resume."""
     out = dataset_dir(spark, folder, job)
-    digest, version = out.rsplit("/", 3)[-2], out.rsplit("/", 3)[-3]
-    return out, f"{checkpoint_dir(spark).rstrip('/')}/{version}-{digest}-{job}"
+    return out, f"{out}-checkpoint"
+
+
+def _stored_requests(spark: SparkSession, folder: str) -> DataFrame:
+    # a pattern, because a stream takes a plain path for a folder and the table may be a single file
+    return request_stream(spark, f"{folder.rstrip('/')}/loan_events.parque[t]")
 
 
 def _run_lending_stream(spark: SparkSession, folder: str, job_name: str) -> LendingRulesStream:
     out, ckpt = _stream_dirs(spark, folder, job_name)
     job = LendingRulesStream(spark, out, ckpt)
     t = Tables(spark, folder)
-    query = job.start(request_stream(spark, folder, "loan_events.parquet"), t["books"])
+    query = job.start(_stored_requests(spark, folder), t["books"])
     query.awaitTermination()
     return job
 
@@ -643,7 +646,7 @@ def stream_daily_desk_activity(spark, folder):
     """Distinct desk requests per day and kind, counted as a stream."""
     out, ckpt = _stream_dirs(spark, folder, "stream_daily_desk_activity")
     job = DailyDeskActivity(spark, out, ckpt)
-    for query in job.start(request_stream(spark, folder, "loan_events.parquet")):
+    for query in job.start(_stored_requests(spark, folder)):
         query.awaitTermination()
     return job.result()
 

@@ -55,11 +55,13 @@ def headcount_rollup(employees: DataFrame) -> DataFrame:
     A missing position is labelled 'total employees' like the total row;
     ``is_total`` tells the two apart.
     """
-    g = employees.rollup("position").agg(F.count(F.lit(1)).alias("employees"),
-                                         F.grouping("position").alias("_g"))
-    is_total = F.col("_g") == 1
-    label = F.when(is_total, F.lit("total employees")).otherwise(F.coalesce("position", F.lit("total employees")))
-    return g.select(label.alias("position_label"), "employees", is_total.alias("is_total"))
+    name = F.lit("total employees")
+    count = F.count(F.lit(1)).alias("employees")
+    positions = (employees.groupBy("position").agg(count)
+                 .select(F.coalesce("position", name).alias("position_label"), "employees", F.lit(False).alias("is_total")))
+    # an empty table still has its total, which a rollup would leave out
+    total = employees.agg(count).select(name.alias("position_label"), "employees", F.lit(True).alias("is_total"))
+    return positions.unionByName(total)
 
 
 HEADCOUNT_ROLLUP_SQL = """

@@ -61,6 +61,9 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
+    if spark.conf.get("spark.sql.warehouse.dir").startswith("file:") and spark.sparkContext.master.startswith(
+            ("yarn", "k8s", "spark:")):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} to a folder that the whole cluster shares")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfwise"
 
 
@@ -70,8 +73,5 @@ def dataset_dir(spark: SparkSession, source: str, job: str) -> str:
     Runs over different inputs never share an output folder; reruns over the
     same input resume from it.
     """
-    from shelfwise import __version__
-
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    # versioned, so a new release never resumes streams or loads written by an older one
-    return f"{output_root(spark)}/v{__version__}/{digest}/{job}"
+    return f"{output_root(spark)}/{digest}/{job}"

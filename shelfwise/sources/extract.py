@@ -106,7 +106,9 @@ def parse_lines(lines: DataFrame, kind: ExtractKind) -> tuple[DataFrame, DataFra
     for c, dtype in kind.decimals:
         raw = F.col("_v")[kind.file_columns.index(c)]
         typed[c] = raw.try_cast(dtype)
-        problems.append(F.when(raw.isNotNull() & typed[c].isNull(), F.lit(f"bad {c}")))
+        # a value that the column could hold only rounded doesn't fit either
+        fits = F.coalesce(typed[c] == raw.try_cast("decimal(38,18)"), F.lit(False))
+        problems.append(F.when(raw.isNotNull() & ~fits, F.lit(f"bad {c}")))
     for c in kind.masked_commas:
         typed[c] = F.replace(typed[c], F.lit(";"), F.lit(","))
     reason = (F.when(F.col("_v").isNull(), F.lit("malformed line"))
@@ -122,20 +124,30 @@ def parse_lines(lines: DataFrame, kind: ExtractKind) -> tuple[DataFrame, DataFra
     return good, bad
 
 
-def judge_lines(lines: DataFrame, kind: ExtractKind) -> DataFrame:
-    """Every data line of one kind of file with its typed values and ``reason`` (null when it loads).
-
-    Good lines whose key a different good row shares are judged bad too.
-    """
+def typed_lines(lines: DataFrame, kind: ExtractKind) -> DataFrame:
+    """Every data line of one kind of file with its typed values and ``reason`` (null when it reads well)."""
     parsed, bad = parse_lines(lines, kind)
+    typed_nulls = [F.lit(None).cast(kind.contract.schema[c].dataType).alias(c) for c in kind.columns]
+    return (parsed.select("file_name", "line_no", F.col("_line").alias("line"), F.lit(None).cast("string").alias("reason"),
+                          *kind.columns)
+            .unionByName(bad.select("file_name", "line_no", "line", "reason", *typed_nulls)))
+
+
+def mark_conflicts(typed: DataFrame, kind: ExtractKind) -> DataFrame:
+    """``typed`` lines with a ``reason`` also on good ones whose key a different good row shares."""
+    parsed = typed.filter(F.col("reason").isNull())
     key = kind.contract.key
     row = F.struct(*[F.col(c) for c in kind.columns])
     conflicts = (parsed.groupBy(key).agg(F.count_distinct(row).alias("_variants"))
                  .filter(F.col("_variants") > 1).select(key, F.lit(f"{key} shared by different rows").alias("_c")))
     good = (parsed.join(conflicts, key, "left")
-            .select("file_name", "line_no", F.col("_line").alias("line"), F.col("_c").alias("reason"), *kind.columns))
-    typed_nulls = [F.lit(None).cast(kind.contract.schema[c].dataType).alias(c) for c in kind.columns]
-    return good.unionByName(bad.select("file_name", "line_no", "line", "reason", *typed_nulls))
+            .select("file_name", "line_no", "line", F.col("_c").alias("reason"), *kind.columns))
+    return good.unionByName(typed.filter(F.col("reason").isNotNull()))
+
+
+def judge_lines(lines: DataFrame, kind: ExtractKind) -> DataFrame:
+    """Every data line of one kind of file with its typed values and ``reason`` (null when it loads)."""
+    return mark_conflicts(typed_lines(lines, kind), kind)
 
 
 def loaded_rows(judged: DataFrame, kind: ExtractKind) -> DataFrame:
@@ -198,7 +210,7 @@ def _load_sql(kind: ExtractKind, with_file: bool = False) -> str:
         elif any(c == d for d, _ in kind.decimals):
             dtype = dict(kind.decimals)[c]
             typed.append(f"TRY_CAST({v} AS {dtype.upper()}) AS {c}")
-            checks.append(f"({v} IS NULL OR TRY_CAST({v} AS {dtype.upper()}) IS NOT NULL)")
+            checks.append(f"({v} IS NULL OR coalesce(TRY_CAST({v} AS {dtype.upper()}) = TRY_CAST({v} AS DECIMAL(38,18)), false))")
         elif c in kind.masked_commas:
             typed.append(f"replace({v}, ';', ',') AS {c}")
         else:

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +49,20 @@ def commit_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame
     return commit_id
 
 
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit log, or None before the first commit; any other failure to read it is raised."""
+    try:
+        return spark.read.schema("commit_id string, tables array<string>").json(f"{root}/_commits/*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def latest_commit(spark: SparkSession, root: str, table: str) -> str | None:
     """Newest commit id that contains ``table``, or None."""
-    try:
-        commits = spark.read.schema("commit_id string, tables array<string>").json(f"{root}/_commits/*")
-    except Exception:  # no commit folder yet
+    commits = _commits(spark, root)
+    if commits is None:
         return None
     row = commits.filter(F.array_contains("tables", table)).agg(F.max("commit_id")).first()
     return row[0] if row else None
@@ -67,11 +77,10 @@ def read_committed(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def committed_ids(spark: SparkSession, root: str, table: str) -> list[str]:
     """Ids of every commit that wrote ``table`` (the commit log has one small row per commit)."""
-    try:
-        commits = spark.read.schema("commit_id string, tables array<string>").json(f"{root}/_commits/*")
-        return [r[0] for r in commits.filter(F.array_contains("tables", table)).select("commit_id").collect()]
-    except Exception:  # no commit folder yet
+    commits = _commits(spark, root)
+    if commits is None:
         return []
+    return [r[0] for r in commits.filter(F.array_contains("tables", table)).select("commit_id").collect()]
 
 
 def read_all_committed(spark: SparkSession, root: str, table: str, schema) -> DataFrame:

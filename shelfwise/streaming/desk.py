@@ -40,15 +40,9 @@ from shelfwise.operators.lending import (apply_statuses, final_availability, iss
 DECISION_COLUMNS = ["seq", "request_id", "isbn", "kind", "decision", "reason"]
 
 
-def request_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Desk requests read as a stream of the Parquet files arriving in ``folder``.
-
-    ``file_glob`` restricts the stream to matching file names.
-    """
+def request_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Desk requests read as a stream of the Parquet files arriving in ``folder``, which may be a pattern."""
     reader = spark.readStream.schema(LOAN_EVENTS_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -67,6 +61,16 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written to ``path``; no rows if it hasn't written any."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class LendingRulesStream:
     """Continuous lending rules: decisions, rejection messages and availability under ``output``."""
 
@@ -156,10 +160,11 @@ class LendingRulesStream:
         return writer.start()
 
     def decisions(self) -> DataFrame:
-        return self.spark.read.parquet(self.decisions_path).select(*DECISION_COLUMNS)
+        return _written(self.spark, self.decisions_path, "seq long, request_id string, isbn string, kind string, "
+                                                         "decision string, reason string")
 
     def alerts(self) -> DataFrame:
-        return self.spark.read.parquet(self.alerts_path).select("seq", "request_id", "isbn", "message")
+        return _written(self.spark, self.alerts_path, "seq long, request_id string, isbn string, message string")
 
 
 class DailyDeskActivity:
@@ -168,10 +173,12 @@ class DailyDeskActivity:
     Two outputs: ``updates`` carries the running count of every (day, kind)
     touched by a micro-batch (the latest one is the count so far), and
     ``finished`` receives each (day, kind) exactly once, when the watermark
-    has passed the end of the day, so downstream jobs can trust it.
+    has passed the end of the day, so downstream jobs can trust it. Requests
+    may come up to two days after the end of their day: the watermark lies
+    behind by that and the day itself.
     """
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, lateness: str = "48 hours"):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, lateness: str = "72 hours"):
         self.spark = spark
         self.output = output.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
@@ -203,16 +210,13 @@ class DailyDeskActivity:
 
     def result(self) -> DataFrame:
         """Latest count of every (day, kind): each update carries the running total."""
-        updates = self.spark.read.parquet(f"{self.output}/updates")
+        updates = _written(self.spark, f"{self.output}/updates", "day date, kind string, requests long, batch_id long")
         return (updates.groupBy("day", "kind")
                 .agg(F.max_by("requests", "batch_id").alias("requests"))
                 .select("day", "kind", F.col("requests").cast("long")))
 
     def finished_days(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.output}/finished").select("day", "kind", "requests")
-        except AnalysisException:  # no day finished yet
-            return self.spark.createDataFrame([], "day date, kind string, requests bigint")
+        return _written(self.spark, f"{self.output}/finished", "day date, kind string, requests long")
 
 
 # Reference SQL (DuckDB) for the final results of the streams over the stored request log.

@@ -30,7 +30,7 @@ def _price(v):
     except decimal.InvalidOperation:
         return None
     q = d.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
-    return q if abs(q) < 10000 else None
+    return q if q == d and abs(q) < 10000 else None
 
 
 def brute_force(lines, kind):
