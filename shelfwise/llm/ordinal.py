@@ -49,16 +49,18 @@ class OrdinalModel:
 
 
 def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate: float = 0.03,
-                shrink: float = 5e-4) -> OrdinalModel:
+                penalty: float = 0.05) -> OrdinalModel:
     """Weights and ordered thresholds of the greatest penalised likelihood, by Adam over all rows.
 
     Every grade has the same total weight, so rare grades count. Grades without
-    rows leave their thresholds where the neighbours put them.
+    rows leave their thresholds where the neighbours put them. The penalty on
+    the weights falls with the square root of the rows, as their noise does.
     """
     levels = max(2, int(grades.max(initial=0)) + 1)
     weights = np.zeros(BUCKETS, np.float32)
     if not len(rows):
         return OrdinalModel(weights, np.arange(levels - 1.0))
+    shrink = penalty / np.sqrt(len(rows))
     lengths = np.array([len(r) for r in rows])
     buckets, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), lengths)
     active = np.flatnonzero(np.bincount(buckets, minlength=BUCKETS) >= MIN_DOCUMENTS)
