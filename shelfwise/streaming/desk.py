@@ -63,12 +63,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What a stream has written to ``path``; no rows if it hasn't written any."""
+    empty = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*empty.columns)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return empty
 
 
 class LendingRulesStream:
