@@ -19,11 +19,11 @@ from pathlib import Path
 from tokenizers import Tokenizer
 
 #: Separators that libraries class differently, and marks that join the character before them.
-UNUSUAL = re.compile("[\x1c-\x1f̀-ͯ᠎​⁠﻿]")
+UNUSUAL = re.compile("[\x1c-\x1f\u0300-\u036f\u180e\u200b\u2060\ufeff]")
 #: White space other than the space and the line feed.
-OTHER_SPACE = re.compile("[\t\v-\r\x85\xa0  -     　]")
+OTHER_SPACE = re.compile("[\t\v-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Letters that Unicode normal form C and lower-casing treat one by one.
-LATIN = re.compile("[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-įı-ňŊ-ž]+")
+LATIN = re.compile("[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u0148\u014a-\u017e]+")
 #: Punctuation that may follow a word; the apostrophe starts tokens of its own.
 MARKS = ".,;:!?%&*#$|"
 #: Words kept per Python worker, about 170 MB.

@@ -15,8 +15,7 @@ def prose(seed: int, n: int) -> str:
     return " ".join(w + "." * (rng.random() < 0.1) for w in words)
 
 
-def documents(spark, texts, extra=True):
+def documents(spark, texts):
     """Rows (doc_id, text), with columns whose names could clash with the operators' own."""
     rows = [(i, t, "x", 7, 3) for i, t in enumerate(texts)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, first string, n int, component long")
-    return df if extra else df.select("doc_id", "text")
+    return spark.createDataFrame(rows, "doc_id long, text string, first string, n int, component long")
