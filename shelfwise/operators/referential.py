@@ -149,6 +149,4 @@ def restricted_loan_deletes(candidates: DataFrame, returns: DataFrame) -> DataFr
     ``candidates`` has an ``issued_id`` column.
     """
     c = candidates.select("issued_id").distinct()
-    per_loan = returns.filter(F.col("issued_id").isNotNull()).groupBy("issued_id").agg(
-        F.count(F.lit(1)).alias("returns"))
-    return c.join(per_loan, "issued_id", "inner")
+    return returns.select("issued_id").join(c, "issued_id").groupBy("issued_id").agg(F.count(F.lit(1)).alias("returns"))

@@ -670,7 +670,7 @@ def overdue_by_branch(issued: DataFrame, returns: DataFrame, employees: DataFram
     """Open loans older than ``days`` days per branch, with the oldest issue date."""
     end = date_lit(as_of)
     loans = (issued.select("issued_id", "issued_emp_id", "issued_date")
-             .filter(F.datediff(end, F.col("issued_date")) > days))
+             .filter(F.col("issued_date") < F.date_sub(end, days)))  # a fixed date, so the scan can skip rows
     open_ = loans.join(returns.select("issued_id"), "issued_id", "left_anti")
     with_branch = loans_by_branch(distinct_loans(open_), employees)
     return with_branch.groupBy("branch_id").agg(F.count(F.lit(1)).alias("open_overdue_loans"),
