@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Default bucket width in units of the order column.
-DEFAULT_WIDTH = 1 << 22
+DEFAULT_WIDTH = 1 << 16
 
 
 def _bucket(order_col: str, width: int):
@@ -73,3 +73,22 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     return (joined.withColumn(out_col, F.greatest("_max_in_bucket", "_carry_in"))
                   .drop(b, "_max_in_bucket", "_carry_in"))
 
+
+def sum_before(df: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str], value_col: str,
+               out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over the preceding rows (by ``order``) with the same keys; 0 at first.
+
+    ``bucket`` must not fall as ``order`` rises. Keys must not be null. A key's
+    rows are summed bucket by bucket, so a key with very many rows is spread
+    over as many tasks as it has buckets.
+    """
+    b = "_bucket"
+    tagged = df.withColumn(b, bucket)
+    before = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (tagged.groupBy(*keys, b).agg(F.sum(value_col).alias("_sum"))
+             .select(*keys, b, F.sum("_sum").over(earlier).alias("_carry_in")))
+    total = F.coalesce(F.sum(value_col).over(before), F.lit(0))
+    return (tagged.withColumn("_in_bucket", total).join(carry, [*keys, b])
+            .withColumn(out_col, F.col("_in_bucket") + F.coalesce("_carry_in", F.lit(0)))
+            .drop(b, "_in_bucket", "_carry_in"))

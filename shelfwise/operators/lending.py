@@ -42,6 +42,19 @@ def _with_stored_status(batch: DataFrame, books: DataFrame) -> DataFrame:
     return batch.join(b, batch["isbn"] == b["_isbn"], "left").drop("_isbn")
 
 
+def as_loans(requests: DataFrame) -> DataFrame:
+    """The loans that issue requests ask for."""
+    return requests.select(F.col("request_id").alias("issued_id"), F.col("member_id").alias("issued_member_id"),
+                           utc_date("event_ts").alias("issued_date"), F.col("isbn").alias("issued_book_isbn"),
+                           F.col("emp_id").alias("issued_emp_id"))
+
+
+def as_returns(requests: DataFrame) -> DataFrame:
+    """The returns that return requests ask for."""
+    return requests.select(F.col("request_id").alias("return_id"), "issued_id", utc_date("event_ts").alias("return_date"),
+                           F.col("isbn").alias("return_book_isbn"))
+
+
 def issue_message(isbn: Column) -> Column:
     return F.concat(F.lit("Cannot insert book "), isbn)
 
@@ -66,10 +79,7 @@ def admit_issue_batch(events: DataFrame, books: DataFrame) -> tuple[DataFrame, D
     """
     judged = _with_stored_status(request_batch(events, ISSUE), books)
     admitted = judged.filter(F.col("_status") == AVAILABLE)
-    loans = admitted.select(F.col("request_id").alias("issued_id"), F.col("member_id").alias("issued_member_id"),
-                            utc_date("event_ts").alias("issued_date"), F.col("isbn").alias("issued_book_isbn"),
-                            F.col("emp_id").alias("issued_emp_id"))
-    return loans, _set_status(books, admitted.select("isbn"), ON_LOAN)
+    return as_loans(admitted), _set_status(books, admitted.select("isbn"), ON_LOAN)
 
 
 def reject_issue_batch(events: DataFrame, books: DataFrame) -> DataFrame:
@@ -86,9 +96,7 @@ def admit_return_batch(events: DataFrame, books: DataFrame) -> tuple[DataFrame,
     """
     judged = _with_stored_status(request_batch(events, RETURN), books)
     admitted = judged.filter(F.col("_status") == ON_LOAN)
-    returns = admitted.select(F.col("request_id").alias("return_id"), "issued_id",
-                              utc_date("event_ts").alias("return_date"), F.col("isbn").alias("return_book_isbn"))
-    return returns, _set_status(books, admitted.select("isbn"), AVAILABLE)
+    return as_returns(admitted), _set_status(books, admitted.select("isbn"), AVAILABLE)
 
 
 def reject_return_batch(events: DataFrame, books: DataFrame) -> DataFrame:
@@ -112,9 +120,7 @@ def process_returns(events: DataFrame, books: DataFrame, returns: DataFrame, iss
     batch = request_batch(events, RETURN)
     judged = _with_stored_status(batch, books)
     admitted = judged.filter(F.col("_status") == ON_LOAN)
-    new_returns = admitted.select(F.col("request_id").alias("return_id"), "issued_id",
-                                  utc_date("event_ts").alias("return_date"),
-                                  F.col("isbn").alias("return_book_isbn"))
+    new_returns = as_returns(admitted)
 
     stored_ids = returns.select(F.col("return_id").alias("_rid"))
     id_counts = new_returns.groupBy("return_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -141,9 +147,11 @@ def process_returns(events: DataFrame, books: DataFrame, returns: DataFrame, iss
     return outcome, {"return_status": all_returns, "books": _set_status(books, named_books, AVAILABLE)}
 
 
-def replay_loan_events(events: DataFrame, books: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+def decide_requests(events: DataFrame, books: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Decide each desk request as the rules would one at a time, in ``seq`` order.
 
+    Returns the requests, one row per ``seq``, with ``decision`` and ``reason``.
+
     Invalid requests are rejected first and change nothing: a kind other
     than exactly 'issue' or 'return' ('bad_kind'), an unknown or missing
     copy ('unknown_book'), a stored status other than 'yes'/'no'
@@ -162,7 +170,6 @@ def replay_loan_events(events: DataFrame, books: DataFrame, width: int = DEFAULT
                .when(F.col("_isbn").isNull(), F.lit("unknown_book"))
                .when(~F.coalesce(F.col("_status").isin(AVAILABLE, ON_LOAN), F.lit(False)), F.lit("no_status")))
     judged = judged.withColumn("_invalid", invalid)
-    cols = ["seq", "request_id", "isbn", "kind"]
     # every request flows through one scan; only valid ones move the copy's state
     scanned = previous_value(judged, ["isbn"], "seq", "kind", "_prev_kind", width,
                              where=F.col("_invalid").isNull())
@@ -173,10 +180,27 @@ def replay_loan_events(events: DataFrame, books: DataFrame, width: int = DEFAULT
               .when(accepted, F.lit(None).cast("string"))
               .when(F.col("kind") == ISSUE, F.lit("not_available"))
               .otherwise(F.lit("not_borrowed")))
-    return scanned.select(*cols, F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("decision"),
+    return scanned.select(*events.columns, F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("decision"),
                           reason.alias("reason"))
 
 
+def replay_loan_events(events: DataFrame, books: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """The decisions of :func:`decide_requests` with the columns that name each request."""
+    return decide_requests(events, books, width).select("seq", "request_id", "isbn", "kind", "decision", "reason")
+
+
+def loans_of_copies(books: DataFrame, issued: DataFrame, returns: DataFrame) -> DataFrame:
+    """Status, loans, open loans and latest issue date of every copy; those never lent have counts of 0."""
+    loans = distinct_loans(issued.select("issued_id", "issued_book_isbn", "issued_date")).filter(
+        F.col("issued_book_isbn").isNotNull())
+    returned = returns.filter(F.col("issued_id").isNotNull()).select("issued_id").distinct().withColumn("_back", F.lit(True))
+    counts = (loans.join(returned, "issued_id", "left").groupBy(F.col("issued_book_isbn").alias("isbn"))
+              .agg(F.count(F.lit(1)).alias("loans"), F.count_if(F.col("_back").isNull()).alias("open_loans"),
+                   F.max("issued_date").alias("last_issued")))
+    return (books.select("isbn", "status").join(counts, "isbn", "left")
+            .fillna(0, ["loans", "open_loans"]).select("isbn", "status", "loans", "open_loans", "last_issued"))
+
+
 def final_availability(decisions: DataFrame) -> DataFrame:
     """Status per copy after the valid requests of a replay: the last valid kind decides."""
     valid = decisions.filter(F.col("reason").isNull() | F.col("reason").isin("not_available", "not_borrowed"))
@@ -336,6 +360,22 @@ FROM p
 UNION ALL SELECT seq, request_id, isbn, kind, 'rejected', invalid FROM v WHERE invalid IS NOT NULL
 """
 
+POST_DESK_REQUESTS_SQL = f"""
+WITH d AS ({REPLAY_LOAN_EVENTS_SQL}),
+a AS (SELECT DISTINCT e.* FROM loan_events e JOIN d ON d.seq = e.seq WHERE d.decision = 'accepted'),
+i AS (SELECT issued_id, issued_book_isbn, issued_date FROM issued_status
+      UNION SELECT request_id, isbn, CAST(timezone('UTC', event_ts) AS DATE) FROM a WHERE kind = 'issue'),
+r AS (SELECT issued_id FROM return_status UNION SELECT issued_id FROM a WHERE kind = 'return'),
+last AS (SELECT isbn, arg_max(kind, seq) AS kind FROM d
+         WHERE coalesce(reason, '') NOT IN ('bad_kind', 'unknown_book', 'no_status') GROUP BY isbn)
+SELECT b.isbn, CASE last.kind WHEN 'issue' THEN 'no' WHEN 'return' THEN 'yes' ELSE b.status END AS status,
+       (SELECT count(*) FROM i WHERE i.issued_book_isbn = b.isbn) AS loans,
+       (SELECT count(*) FROM i WHERE i.issued_book_isbn = b.isbn
+        AND NOT EXISTS (SELECT 1 FROM r WHERE r.issued_id = i.issued_id)) AS open_loans,
+       (SELECT max(issued_date) FROM i WHERE i.issued_book_isbn = b.isbn) AS last_issued
+FROM books b LEFT JOIN last ON last.isbn = b.isbn
+"""
+
 _LOAN_STATE_SQL = """WITH l AS (SELECT DISTINCT issued_id, issued_book_isbn FROM issued_status WHERE issued_book_isbn IS NOT NULL),
 s AS (SELECT l.issued_book_isbn AS isbn,
              count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM return_status r WHERE r.issued_id = l.issued_id)) AS open_loans

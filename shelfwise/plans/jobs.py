@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import EXTRACT_DATE
-from shelfwise.operators import approx, changes, desk, graph, integrity, learning, lending, members, referential
-from shelfwise.plans import reports
+from shelfwise.contracts import LENDING_TABLES
+from shelfwise.operators import (approx, changes, desk, graph, integrity, learning, lending, members, referential,
+                                 reservations)
+from shelfwise.plans import history, reports
 from shelfwise.session import dataset_dir
 from shelfwise.streaming.desk import DailyDeskActivity, LendingRulesStream, request_stream
-from shelfwise.sources import extract
+from shelfwise.sources import csv, extract
+from shelfwise.sources.saved import REPORTS, open_table, register_tables
 from shelfwise.sources.sinks import StagedCommit, commit_tables, committed_ids, read_all_committed, read_committed
-from shelfwise.sources.tables import Tables
+from shelfwise.sources.tables import Tables, read_table
 
 AS_OF = EXTRACT_DATE
 KIOSK_ACCOUNT = "E000000001"
@@ -31,7 +34,7 @@ KIOSK_ACCOUNT = "E000000001"
 
 def _saved(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
     """Save a report as a new committed version: readers never see a half-written table."""
-    return _committed(spark, folder, f"tables/{name}", {name: df}, name)
+    return _committed(spark, folder, REPORTS, {name: df}, name)
 
 
 def _committed(spark: SparkSession, folder: str, job: str, tables: dict[str, DataFrame], result: str) -> DataFrame:
@@ -291,6 +294,49 @@ def null_profile(spark, folder):
     return integrity.null_profile(Tables(spark, folder))
 
 
+def member_fines(spark, folder):
+    """Fines, payments and what is outstanding per member; payments without a loan are kept aside."""
+    t = Tables(spark, folder)
+    payments = read_table(spark, folder, "fine_payments")
+    fines = history.member_fines(t["issued_status"], t["return_status"], payments, AS_OF)
+    return _committed(spark, folder, "member_fines", {
+        "member_fines": fines, "unmatched_payments": history.unmatched_payments(payments, t["issued_status"])}, "member_fines")
+
+
+def branch_stock_turnover(spark, folder):
+    """Loans per copy held, per branch and month."""
+    t = Tables(spark, folder)
+    return history.branch_stock_turnover(t["issued_status"], t["employees"], read_table(spark, folder, "copy_placements"))
+
+
+def overlapping_loans(spark, folder):
+    """Loans made while earlier loans of the same copy were still out."""
+    t = Tables(spark, folder)
+    return history.overlapping_loans(t["issued_status"], t["return_status"])
+
+
+def member_retention(spark, folder):
+    """Share of each registration year's members who borrowed in each later year."""
+    t = Tables(spark, folder)
+    return history.member_retention(t["members"], t["issued_status"])
+
+
+def refresh_report_tables(spark, folder):
+    """The four saved report tables rebuilt and replaced together; returns their sizes."""
+    t = Tables(spark, folder)
+    tables = {
+        "active_members": reports.active_members(t["issued_status"], AS_OF, months=2),
+        "high_rental_books": reports.high_rental_books(t["books"]),
+        "book_issues_summary": reports.book_issues_summary(t["issued_status"], t["books"]),
+        "branch_performance": reports.branch_performance(t["issued_status"], t["return_status"], t["employees"], t["branch"],
+                                                         t["books"]),
+    }
+    commit_tables(spark, dataset_dir(spark, folder, REPORTS), tables)
+    register_tables(spark, folder, tables)
+    return _union_all([spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
+                       .select(F.lit(name).alias("table_name"), "row_count") for name in tables])
+
+
 # ------------------------------------------------------------------ checks
 
 def duplicate_keys(spark, folder):
@@ -440,6 +486,30 @@ def replay_loan_events(spark, folder):
     return written
 
 
+def post_desk_requests(spark, folder):
+    """Loans and returns of all accepted desk requests appended, books updated; returns every copy's loans.
+
+    Posting again replaces what the last run appended, so no request counts twice.
+    """
+    job = "post_desk_requests"
+    t = Tables(spark, folder)
+    commit = StagedCommit(spark, dataset_dir(spark, folder, job))
+    decided = commit.write("decisions", lending.decide_requests(t["loan_events"], t["books"]))
+    accepted = decided.filter(F.col("decision") == "accepted")
+    commit.write("issued_status_appended", lending.as_loans(accepted.filter(F.col("kind") == lending.ISSUE)))
+    commit.write("return_status_appended", lending.as_returns(accepted.filter(F.col("kind") == lending.RETURN)))
+    commit.write("books", lending.apply_statuses(t["books"], lending.final_availability(decided)))
+    commit.finish()
+    return lending.loans_of_copies(*[open_table(spark, folder, name, job)
+                                     for name in ("books", "issued_status", "return_status")])
+
+
+def reservation_queue(spark, folder):
+    """Desk requests that would have waited for a copy, and the return that served each."""
+    t = Tables(spark, folder)
+    return reservations.reservation_queue(t["loan_events"], t["books"])
+
+
 def reconcile_availability(spark, folder):
     """Recompute every copy's status from its loans; books are rewritten."""
     t = Tables(spark, folder)
@@ -576,6 +646,26 @@ def merge_member_files(spark, folder):
     return _committed(spark, folder, "merge_member_files", {"members": merged, "bad_lines": bad}, "members")
 
 
+def load_table_files(spark, folder):
+    """All six lending tables from CSV files (<folder>/<table>.csv); reports what arrived per column."""
+    job = "load_table_files"
+    root = dataset_dir(spark, folder, job)
+    csv.create_tables(spark, root)
+    commit = StagedCommit(spark, root)
+
+    def load(contract):
+        lines = commit.write(f"{contract.name}_lines", csv.read_lines(spark, f"{folder}/{contract.name}.csv", contract))
+        commit.write(contract.name, csv.loaded_rows(lines, contract))
+        return csv.bad_lines(lines, contract)
+
+    with ThreadPoolExecutor(max_workers=len(LENDING_TABLES)) as pool:
+        bad = list(pool.map(load, LENDING_TABLES.values()))
+    commit.write("bad_lines", _union_all(bad))
+    commit.finish()
+    return _union_all([csv.column_report(open_table(spark, folder, name, job), contract)
+                       for name, contract in LENDING_TABLES.items()])
+
+
 # ------------------------------------------------------------------ request log, members, graph
 
 def distinct_requests(spark, folder):
@@ -588,6 +678,18 @@ def duplicate_member_candidates(spark, folder):
     return members.duplicate_member_candidates(Tables(spark, folder)["members"])
 
 
+def merge_duplicate_members(spark, folder):
+    """Double registrations merged; members and loans are rewritten together."""
+    t = Tables(spark, folder)
+    commit = StagedCommit(spark, dataset_dir(spark, folder, "merge_duplicate_members"))
+    merged = commit.write("merged_members", members.merged_members(t["members"]))
+    commit.write("members", t["members"].join(merged, "member_id", "left_anti").select(*t["members"].columns))
+    commit.write("issued_status", members.carry_loans(t["issued_status"], merged))
+    moved = commit.write("moved_loans", members.moved_loans(t["issued_status"], merged))
+    commit.finish()
+    return moved
+
+
 def approx_distinct_borrowers_by_branch(spark, folder):
     """Estimated distinct borrowers per branch."""
     t = Tables(spark, folder)

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["books", "employees", "branch", "members", "issued_status", "return_status", "loan_events",
-          "extract_lines"]
+          "extract_lines", "fine_payments", "copy_placements"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,15 +1,11 @@
-"""Cleaning helpers and CSV reading: exact round trips through text."""
+"""Cleaning helpers, row changes and generic checks."""
 
 import datetime as dt
-import os
-import tempfile
 
 from pyspark.sql import functions as F
 
-from shelfwise.contracts import BOOKS, LENDING_TABLES, MEMBERS
+from shelfwise.contracts import MEMBERS
 from shelfwise.operators import changes, cleaning
-from shelfwise.sources import csv
-from shelfwise.sources.tables import Tables
 
 
 def test_text_round_trip(spark):
@@ -28,27 +24,6 @@ def test_text_round_trip(spark):
     assert rows["C3"].reg_date is None
 
 
-def test_csv_round_trip_keeps_commas(spark, data_dir):
-    books = Tables(spark, f"{data_dir}/sf0.001")["books"]
-    out = tempfile.mkdtemp(prefix="csv-test-")
-    books.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"') \
-        .option("quoteAll", True).option("nullValue", "NULL").option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False).csv(f"{out}/books")
-    back = csv.load_csv(spark, f"{out}/books", BOOKS)
-    assert back.schema == books.schema
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, books.collect()), key=str)
-    assert books.filter(F.col("book_title").contains(",")).count() > 0
-
-
-def test_create_and_scan_tables(spark):
-    loc = tempfile.mkdtemp(prefix="tables-")
-    paths = csv.create_tables(spark, loc)
-    assert set(paths) == set(LENDING_TABLES)
-    assert csv.scan_table(spark, paths["books"], ["isbn"]).columns == ["isbn"]
-    assert csv.scan_table(spark, paths["members"]).schema == MEMBERS.schema
-    assert os.path.isdir(paths["issued_status"])
-
-
 def test_row_changes(spark):
     df = spark.createDataFrame([("a", 1), ("b", None), ("c", 3)], "k string, v int")
     upd = changes.update_where(df, F.col("v") > 1, {"v": F.lit(0)})

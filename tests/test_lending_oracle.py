@@ -32,6 +32,8 @@ CASES = {
     "stream_daily_desk_activity": (jobs.stream_daily_desk_activity, desk_stream.STREAM_DAILY_DESK_ACTIVITY_SQL),
     "book_recommendations": (jobs.book_recommendations, learning.BOOK_RECOMMENDATIONS_SQL),
     "co_borrowing_groups": (jobs.co_borrowing_groups, graph.CO_BORROWING_GROUPS_SQL),
+    "post_desk_requests": (jobs.post_desk_requests, lending.POST_DESK_REQUESTS_SQL),
+    "merge_duplicate_members": (jobs.merge_duplicate_members, members.MERGE_DUPLICATE_MEMBERS_SQL),
     "duplicate_member_candidates": (jobs.duplicate_member_candidates, members.DUPLICATE_MEMBER_CANDIDATES_SQL),
 }
 

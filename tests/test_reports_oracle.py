@@ -3,11 +3,15 @@
 import pytest
 
 from shelfwise.operators import integrity
-from shelfwise.plans import jobs, reports
+from shelfwise.plans import history, jobs, reports
 
 from .oracle import duck_rows, same_rows
 
 CASES = {
+    "member_fines": (jobs.member_fines, history.MEMBER_FINES_SQL),
+    "branch_stock_turnover": (jobs.branch_stock_turnover, history.BRANCH_STOCK_TURNOVER_SQL),
+    "overlapping_loans": (jobs.overlapping_loans, history.OVERLAPPING_LOANS_SQL),
+    "member_retention": (jobs.member_retention, history.MEMBER_RETENTION_SQL),
     "entity_counts": (jobs.entity_counts, reports.ENTITY_COUNTS_SQL),
     "distinct_positions": (jobs.distinct_positions, reports.DISTINCT_POSITIONS_SQL),
     "headcount_rollup": (jobs.headcount_rollup, reports.HEADCOUNT_ROLLUP_SQL),
