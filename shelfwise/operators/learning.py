@@ -114,7 +114,8 @@ def book_recommendations(issued: DataFrame, books: DataFrame, members: DataFrame
     Learned from all borrowing: a copy's popularity is its number of loans,
     a member's affinity to a category is their number of loans in it, and
     ``score = affinity(member, category of copy) * popularity(copy)``, ties
-    to the smaller ISBN. Only categories the member has borrowed from score.
+    to the smaller ISBN. Members with fewer than ``k`` such copies, new ones
+    among them, also get the most lent copies of other categories, with score 0.
 
     The answer is exact without scoring every member against the catalogue:
     within one category the order is the same for every member, so for
@@ -122,7 +123,8 @@ def book_recommendations(issued: DataFrame, books: DataFrame, members: DataFrame
     ``k``, where n is the number of that category's copies m already
     borrowed. Those ranks are generated per (member, category) and joined to
     the category ranking on (category, rank), so the candidate rows are at
-    most ``k`` per member and category plus one per loan. The per-category
+    most ``k`` per member and category plus one per loan. The
+    same bound holds for the copies most lent overall. The per-category
     ranking and the per-member top ``k`` are rank filters that Spark applies
     before the shuffle, so a very large category or a very active member
     never lands whole in one task.
@@ -133,7 +135,8 @@ def book_recommendations(issued: DataFrame, books: DataFrame, members: DataFrame
     popularity = lent.groupBy("_cat", "isbn").agg(F.sum("loans").alias("_pop"))
     taste = lent.groupBy("member_id", "_cat").agg(F.sum("loans").alias("_aff"),
                                                   F.count(F.lit(1)).alias("_owned"))
-    depth = taste.agg(F.max("_owned")).first()[0]
+    owned = taste.groupBy("member_id").agg(F.max("_owned").alias("_most"), F.sum("_owned").alias("_owned"))
+    depth, total = owned.agg(F.max("_most"), F.max("_owned")).first()
     if depth is None:
         return members.sparkSession.createDataFrame(
             [], "member_id string, rank int, isbn string, book_title string, score double")
@@ -144,9 +147,19 @@ def book_recommendations(issued: DataFrame, books: DataFrame, members: DataFrame
                           F.explode(F.sequence(F.lit(1), F.col("_owned") + F.lit(k))).alias("_r"))
     candidates = (wanted.join(ranked, ["_cat", "_r"])
                   .join(matrix.select("member_id", "isbn"), ["member_id", "isbn"], "left_anti")
-                  .select("member_id", "isbn", (F.col("_aff") * F.col("_pop")).cast("double").alias("score")))
-    top = candidates.withColumn("rank", F.row_number().over(
-        Window.partitionBy("member_id").orderBy(F.desc("score"), F.asc("isbn")))).filter(F.col("rank") <= k)
+                  .select("member_id", "isbn", (F.col("_aff") * F.col("_pop")).cast("double").alias("score"),
+                          F.lit(0).alias("_r")))
+    # the most lent copies overall, for members whose own categories don't fill the list
+    overall = (popularity.orderBy(F.desc("_pop"), "isbn").limit(int(total) + k)
+               .select("isbn", F.row_number().over(Window.orderBy(F.desc("_pop"), "isbn")).alias("_r")))
+    popular = (members.select("member_id").distinct().join(owned, "member_id", "left")
+               .select("member_id", F.explode(F.sequence(F.lit(1), F.coalesce("_owned", F.lit(0)) + F.lit(k))).alias("_r"))
+               .join(overall, "_r").join(matrix.select("member_id", "isbn"), ["member_id", "isbn"], "left_anti")
+               .select("member_id", "isbn", F.lit(0.0).alias("score"), F.col("_r").cast("int").alias("_r")))
+    best = (candidates.unionByName(popular).groupBy("member_id", "isbn")
+            .agg(F.max("score").alias("score"), F.min("_r").alias("_r")))
+    top = best.withColumn("rank", F.row_number().over(
+        Window.partitionBy("member_id").orderBy(F.desc("score"), "_r", "isbn"))).filter(F.col("rank") <= k)
     titles = books.select("isbn", "book_title")
     return (top.join(members.select("member_id"), "member_id", "left_semi")
             .join(titles, "isbn", "left")
@@ -161,12 +174,15 @@ m AS (SELECT l.issued_member_id AS member_id, l.issued_book_isbn AS isbn, count(
 c AS (SELECT m.*, coalesce(b.category, '(none)') AS cat FROM m JOIN books b ON b.isbn = m.isbn),
 pop AS (SELECT cat, isbn, sum(loans) AS pop FROM c GROUP BY ALL),
 aff AS (SELECT member_id, cat, sum(loans) AS aff FROM c GROUP BY ALL),
-s AS (SELECT a.member_id, p.isbn, (a.aff * p.pop)::DOUBLE AS score FROM aff a JOIN pop p ON p.cat = a.cat
-      WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.member_id = a.member_id AND m.isbn = p.isbn)),
-r AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY score DESC, isbn) AS rank FROM s)
+s AS (SELECT u.member_id, p.isbn, (coalesce(a.aff, 0) * p.pop)::DOUBLE AS score, p.pop
+      FROM (SELECT DISTINCT member_id FROM members) u CROSS JOIN pop p
+      LEFT JOIN aff a ON a.member_id = u.member_id AND a.cat = p.cat
+      WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.member_id = u.member_id AND m.isbn = p.isbn)),
+r AS (SELECT *, row_number() OVER (PARTITION BY member_id
+                                   ORDER BY score DESC, CASE WHEN score = 0 THEN -pop END, isbn) AS rank FROM s)
 SELECT r.member_id, r.rank::INTEGER AS rank, r.isbn, b.book_title, r.score
 FROM r JOIN books b ON b.isbn = r.isbn
-WHERE r.rank <= 5 AND r.member_id IN (SELECT member_id FROM members)
+WHERE r.rank <= 5
 """
 
 
@@ -175,15 +191,16 @@ def late_return_model_quality(issued: DataFrame, returns: DataFrame, members: Da
                               seed: int = 17) -> DataFrame:
     """Held-out quality of the late-return model, to judge whether to trust its scores.
 
-    Closed loans are split at random (seeded) into training and held-out
-    loans. One row: loans in each part, the held-out share returned late
+    Closed loans are split by a seeded hash of their id into training and
+    held-out loans. One row: loans in each part, the held-out share returned late
     (the base rate), and the model's held-out accuracy and area under the
     ROC curve. Evaluation runs on the executors.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     labelled = late_return_training_set(loan_features(issued, members, books, employees), returns, days)
-    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
+    held_out = F.pmod(F.xxhash64("issued_id", F.lit(seed)), F.lit(1000)) < int(1000 * holdout)
+    train, test = labelled.filter(~held_out), labelled.filter(held_out)
     model = fit_late_return_model(train)
     scored = model.transform(test).select("label", "prediction", "rawPrediction").persist()
     try:
@@ -192,7 +209,8 @@ def late_return_model_quality(issued: DataFrame, returns: DataFrame, members: Da
         stats = scored.agg(F.count(F.lit(1)).alias("holdout_loans"),
                            F.avg("label").alias("late_share"),
                            F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
-        return stats.select(F.lit(train.count()).alias("training_loans"), "holdout_loans", "late_share",
-                            "accuracy", F.lit(float(auc)).alias("auc"))
+        row = stats.select(F.lit(train.count()).alias("training_loans"), "holdout_loans", "late_share",
+                           "accuracy", F.lit(float(auc)).alias("auc"))
+        return issued.sparkSession.createDataFrame(row.collect(), row.schema)  # one row, computed while cached
     finally:
         scored.unpersist()

@@ -46,9 +46,9 @@ def test_late_return_risk_held_out_accuracy(spark):
     assert accuracy >= 0.95
 
 
-def brute_force_recommendations(loans, books, k):
-    """Score every (member, unborrowed copy) pair and keep the top k per member."""
-    from collections import Counter, defaultdict
+def brute_force_recommendations(loans, books, members, k):
+    """Score every (member, unborrowed copy) pair and keep the top k per member; the most lent first where all score 0."""
+    from collections import Counter
     category = {b[0]: (b[2] if b[2] is not None else "(none)") for b in books}
     pairs = Counter()
     for loan_id, member, _, _, isbn, _ in {l for l in loans}:
@@ -60,13 +60,10 @@ def brute_force_recommendations(loans, books, k):
         pop[isbn] += n
         aff[(m, category[isbn])] += n
     out = {}
-    by_member = defaultdict(list)
-    for (m, c), a in aff.items():
-        for isbn in pop:
-            if category[isbn] == c and (m, isbn) not in pairs:
-                by_member[m].append((-(a * pop[isbn]), isbn))
-    for m, cands in by_member.items():
-        out[m] = [(isbn, -s) for s, isbn in sorted(cands)[:k]]
+    for m in members:
+        scored = [(aff[(m, category[isbn])] * pop[isbn], isbn) for isbn in pop if (m, isbn) not in pairs]
+        scored.sort(key=lambda c: (-c[0], 0 if c[0] else -pop[c[1]], c[1]))
+        out[m] = [(isbn, score) for score, isbn in scored[:k]]
     return out
 
 
@@ -79,7 +76,7 @@ def test_recommendations_match_brute_force(spark):
         loans.append((f"L{i}", f"M{rnd.randrange(12)}", None, dt.date(2020, 1, 1), f"B{rnd.randrange(24):02d}", "E"))
     loans += [(f"H{i}", "M99", None, dt.date(2020, 1, 1), f"B{i:02d}", "E") for i in range(0, 21, 3)]
     loans += [("L0", loans[0][1], None, dt.date(2020, 1, 1), loans[0][4], "E")]  # a delivered copy
-    members = [(f"M{i}", "n", "a", dt.date(2015, 1, 1)) for i in list(range(12)) + [99]]
+    members = [(f"M{i}", "n", "a", dt.date(2015, 1, 1)) for i in list(range(12)) + [99, 100]]  # the last one is new
     got_rows = learning.book_recommendations(
         spark.createDataFrame(loans, ISSUED), spark.createDataFrame(books, BOOKS),
         spark.createDataFrame(members, "member_id string, member_name string, member_address string, reg_date date"),
@@ -87,7 +84,7 @@ def test_recommendations_match_brute_force(spark):
     got = {}
     for r in sorted(got_rows, key=lambda r: (r.member_id, r.rank)):
         got.setdefault(r.member_id, []).append((r.isbn, r.score))
-    assert got == brute_force_recommendations(loans, books, 4)
+    assert got == brute_force_recommendations(loans, books, [m[0] for m in members], 4)
 
 
 def test_recommendations_stay_in_taste_and_find_held_out(spark):
@@ -127,8 +124,7 @@ def test_recommendations_match_brute_force_on_stored_tables(spark, data_dir):
     for r in sorted(rows, key=lambda r: (r.member_id, r.rank)):
         got.setdefault(r.member_id, []).append((r.isbn, r.score))
     members = {r.member_id for r in t["members"].collect()}
-    expected = {m: v for m, v in brute_force_recommendations(loans, books, 5).items() if m in members and v}
-    assert got == expected
+    assert got == brute_force_recommendations(loans, books, members, 5)
 
 
 def test_model_quality_on_a_learnable_world(spark):
