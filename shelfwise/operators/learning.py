@@ -123,9 +123,8 @@ def book_recommendations(issued: DataFrame, books: DataFrame, members: DataFrame
     ``k``, where n is the number of that category's copies m already
     borrowed. Those ranks are generated per (member, category) and joined to
     the category ranking on (category, rank), so the candidate rows are at
-    most ``k`` per member and category plus one per loan. The
-    same bound holds for the copies most lent overall. The per-category
-    ranking and the per-member top ``k`` are rank filters that Spark applies
+    most ``k`` per member and category plus one per loan. The same bound
+    holds for the copies most lent overall. The per-category ranking and the per-member top ``k`` are rank filters that Spark applies
     before the shuffle, so a very large category or a very active member
     never lands whole in one task.
     """

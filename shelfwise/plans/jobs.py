@@ -16,8 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import EXTRACT_DATE
 from shelfwise.contracts import LENDING_TABLES
+from shelfwise.functions.dates import EXTRACT_DATE
 from shelfwise.operators import (approx, changes, desk, graph, integrity, learning, lending, members, referential,
                                  reservations)
 from shelfwise.plans import history, reports
@@ -25,7 +25,7 @@ from shelfwise.session import dataset_dir
 from shelfwise.streaming.desk import DailyDeskActivity, LendingRulesStream, request_stream
 from shelfwise.sources import csv, extract
 from shelfwise.sources.saved import REPORTS, open_table, register_tables
-from shelfwise.sources.sinks import StagedCommit, commit_tables, committed_ids, read_all_committed, read_committed
+from shelfwise.sources.sinks import StagedCommit, commit_tables, read_all_committed, read_committed
 from shelfwise.sources.tables import Tables, read_table
 
 AS_OF = EXTRACT_DATE
