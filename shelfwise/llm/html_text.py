@@ -1,12 +1,12 @@
 """Main text of web pages, with each site's own furniture removed.
 
-A page is read into its elements. Menus, headers, footers, adverts, forms and
-comments go by their tag, role, class or id. What else a site repeats is found by
-counting: boxes are hashed with all that they hold, and one that recurs on many
-pages of its host is part of the site's template. Paragraphs within an article
-are its text even where many pages quote them, so they aren't counted. The counts
-are aggregated by host and hash, so a host with a third of all pages is spread
-over many tasks.
+A page is read into its elements. What a site repeats is found by counting: the
+boxes of the whole page are hashed with all that they hold, and one that recurs on
+many pages of its host is part of the site's template. Articles quote popular
+paragraphs, so a paragraph within an article is template only on a large share of
+them. Menus, headers, footers, adverts, forms and comments that escape the count go
+by their tag, role, class or id. The counts are aggregated by host and hash, so a
+host with a third of all pages is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -52,8 +52,11 @@ BLOCKS = TEXT | {"div", "ul", "ol", "dl", "table", "section", "article", "main",
                  "figure", "hr", "address", "fieldset"}
 #: Elements nested deeper lie flat in their parent.
 DEPTH = 200
-#: A box is template on this many pages of its host, and on this share of them.
-PAGES, SHARE = 5, 0.01
+#: Cells and items are counted with their table or list only: "yes" or "0" in many articles is no template.
+CELLS = {"li", "dt", "dd", "td", "th"}
+#: A box is template in this many places of its kind on its host, and in this share of them. The kinds of places: around
+#: the articles (or anywhere on a page without one), whole articles on a page, boxes and paragraphs within an article.
+PLACES, SHARES = 5, {"page": 0.01, "article": 0.3, "box": 0.01, "paragraph": 0.3}
 
 
 @dataclass
@@ -130,27 +133,50 @@ def articles(page: Element) -> list[Element]:
     return found["article"] or found["main"]
 
 
-def hash_boxes(page: Element) -> set[int]:
-    """Hashes of the boxes that could be template; each element's hash covers all that it holds."""
-    found: set[int] = set()
-
-    def visit(element: Element, in_article: bool) -> int:
-        inner = [visit(p, in_article) if isinstance(p, Element) else " ".join(p.split()) for p in element.parts]
-        element.digest = xxhash.xxh3_64_intdigest(repr((element.tag, inner))) - (1 << 63)
-        if element.tag not in INLINE and not (in_article and element.tag in TEXT) and any(inner):
-            found.add(element.digest)
-        return element.digest
+def hash_boxes(page: Element) -> list[tuple[str, bool, list[int]]]:
+    """(kind, whether the page's text is there, hashes) of each place with boxes that could be template.
 
+    Each element's hash covers all that it holds, and whether it is in an article.
+    """
     whole = articles(page)
-    for top in whole or [page]:
-        for part in top.parts:
+    tops = {id(top) for top in whole}
+    places: list[tuple[str, bool, set[int]]] = [("page", not whole, set())]
+    if whole:
+        places.append(("article", True, set()))
+
+    def visit(element: Element, boxes: set[int], paragraphs: set[int] | None) -> tuple[int, bool]:
+        """The element's hash, and whether it holds an article; such boxes stay, as the article decides."""
+        top = id(element) in tops
+        if top:
+            inside = set(), set()
+            places.extend([("box", True, inside[0]), ("paragraph", True, inside[1])])
+        inner, holds = [], False
+        for part in element.parts:
             if isinstance(part, Element):
-                visit(part, bool(whole))
-    return found
+                digest, more = visit(part, *(inside if top else (boxes, paragraphs)))
+                inner.append(digest)
+                holds |= more
+            else:
+                inner.append(" ".join(part.split()))
+        in_article = paragraphs is not None
+        element.digest = xxhash.xxh3_64_intdigest(repr((element.tag, inner)), seed=in_article) - (1 << 63)
+        if any(inner) and top:
+            places[1][2].add(element.digest)
+        elif any(inner) and not holds and element.tag not in INLINE and not (in_article and element.tag in CELLS):
+            (paragraphs if in_article and element.tag in TEXT else boxes).add(element.digest)
+        return element.digest, holds or top
+
+    for part in page.parts:
+        if isinstance(part, Element):
+            visit(part, places[0][2], None)
+    return [(kind, read, sorted(boxes)) for kind, read, boxes in places]
 
 
 def main_text(page: Element, template: frozenset[int] = frozenset()) -> str:
-    """The blocks of the articles, or of the whole page without one, less furniture and ``template`` boxes."""
+    """The blocks of the articles, or of the whole page without one, less ``template`` boxes and furniture.
+
+    Articles that are template themselves are left out where the page has others.
+    """
     blocks = [""]
 
     def visit(element: Element, in_article: bool) -> None:
@@ -159,7 +185,7 @@ def main_text(page: Element, template: frozenset[int] = frozenset()) -> str:
                 blocks[-1] += part
             elif part.tag == "br":
                 blocks[-1] += " "
-            elif part.furniture(in_article) or part.digest in template:
+            elif part.digest in template or part.furniture(in_article):
                 blocks[-1] += " "
             elif part.tag in INLINE:
                 visit(part, in_article)
@@ -169,7 +195,7 @@ def main_text(page: Element, template: frozenset[int] = frozenset()) -> str:
                 blocks.append("")
 
     whole = articles(page)
-    for top in whole or [page]:
+    for top in [a for a in whole if a.digest not in template] or whole or [page]:
         visit(top, bool(whole))
         blocks.append("")
     return "\n".join(filter(None, (" ".join(unescape(b).split()) for b in blocks)))
@@ -184,9 +210,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):
-            boxes = [sorted(hash_boxes(parse(h))) if h else [] for h in part.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("host"),
-                                              pa.array(boxes, pa.list_(pa.int64()))], names=["page_id", "host", "boxes"])
+            rows = [(page_id, host, *place)
+                    for page_id, host, html in zip(*(part.column(c).to_pylist() for c in ("page_id", "host", "html"))) if html
+                    for place in hash_boxes(parse(html))]
+            kinds = [pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                                             names=["page_id", "host", "kind", "read", "boxes"])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):
@@ -200,14 +229,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
                                              names=["page_id", "url", "text"])
 
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    boxes = stored(pages.select("page_id", host_of(F.col("url")).alias("host"), "html")
-                   .mapInArrow(hashes, "page_id long, host string, boxes array<long>"), "boxes")
-    on_hosts = boxes.groupBy("host").agg(F.count("*").alias("pages"))
-    each = boxes.select("page_id", "host", F.explode("boxes").alias("box"))
-    template = (each.groupBy("host", "box").agg(F.count("*").alias("n")).filter(F.col("n") >= PAGES)
-                .join(on_hosts, "host").filter(F.col("n") >= SHARE * F.col("pages")).select("host", "box"))
+    places = stored(pages.select("page_id", host_of(F.col("url")).alias("host"), "html")
+                    .mapInArrow(hashes, "page_id long, host string, kind string, read boolean, boxes array<long>"), "boxes")
+    on_hosts = places.groupBy("host", "kind").agg(F.count("*").alias("places"))
+    each = places.select("page_id", "host", "kind", "read", F.explode("boxes").alias("box"))
+    share = F.create_map(*(F.lit(x) for pair in SHARES.items() for x in pair))[F.col("kind")]
+    template = (each.groupBy("host", "kind", "box").agg(F.count("*").alias("n")).filter(F.col("n") >= PLACES)
+                .join(on_hosts, ["host", "kind"]).filter(F.col("n") >= share * F.col("places")).select("host", "kind", "box"))
     # stored, so that its size is known: pages move only if many of them hold template boxes
-    of_page = stored(each.join(template, ["host", "box"]).groupBy("page_id").agg(F.collect_set("box").alias("template")),
+    of_page = stored(each.filter("read").join(template, ["host", "kind", "box"]).groupBy("page_id").agg(F.collect_set("box").alias("template")),
                      "templates")
     return (pages.join(of_page, "page_id", "left").select("page_id", "url", "html", "template")
             .mapInArrow(texts, "page_id long, url string, text string"))

@@ -67,6 +67,16 @@ def test_boxes_that_a_site_repeats_are_removed(spark):
     assert got == {**{i: f"Text {i}" for i in range(8)}, 8: "About this site\nText 8"}
 
 
+def test_notice_in_every_article_is_removed_and_popular_paragraph_stays(spark):
+    notice, popular, menu = "<p>We value your privacy.</p>", "<p>A popular line.</p>", "<div><p>Home</p><p>News</p></div>"
+    rows = [(i, f"http://site/{i}", page(menu, f"<article><p>Text {i}</p>", popular * (i < 6), f"<table><td>0<td>{i}</table>" * (i % 2),
+                                         notice, "</article>")) for i in range(60)]
+    rows += [(60, "http://site/", page(menu, "<p>Welcome</p>"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert got[0] == "Text 0\nA popular line." and got[8] == "Text 8" and got[9] == "Text 9\n0\n9" and got[60] == "Welcome"
+
+
 def test_license_notices(spark):
     mit = next(text for name, text in licenses.TEMPLATES if text.startswith("Permission is hereby"))
     changed = mit.replace("Software", "Library", 1).replace("free of charge, ", "")
