@@ -2,7 +2,8 @@
 
 A page is read into its elements. What a site repeats is found by counting: the
 boxes of the whole page are hashed with all that they hold, and one that recurs on
-many pages of its host is part of the site's template. Articles quote popular
+many pages of its host is part of the site's template. Places with the same text
+count once, so an article served under several addresses stays. Articles quote popular
 paragraphs, so a paragraph within an article is template only on a large share of
 them. Menus, headers, footers, adverts, forms and comments that escape the count go
 by their tag, role, class or id. The counts are aggregated by host and hash, so a
@@ -54,7 +55,7 @@ BLOCKS = TEXT | {"div", "ul", "ol", "dl", "table", "section", "article", "main",
 DEPTH = 200
 #: Cells and items are counted with their table or list only: "yes" or "0" in many articles is no template.
 CELLS = {"li", "dt", "dd", "td", "th"}
-#: A box is template in this many places of its kind on its host, and in this share of them. The kinds of places: around
+#: A box is template in this many places of its kind and of different text on its host, and in this share of them. The kinds of places: around
 #: the articles (or anywhere on a page without one), whole articles on a page, boxes and paragraphs within an article.
 PLACES, SHARES = 5, {"page": 0.01, "article": 0.3, "box": 0.01, "paragraph": 0.3}
 
@@ -133,23 +134,26 @@ def articles(page: Element) -> list[Element]:
     return found["article"] or found["main"]
 
 
-def hash_boxes(page: Element) -> list[tuple[str, bool, list[int]]]:
-    """(kind, whether the page's text is there, hashes) of each place with boxes that could be template.
+def hash_boxes(page: Element) -> list[tuple[str, bool, int, list[int]]]:
+    """(kind, whether the page's text is there, hash of its text, hashes) of each place with boxes that could be template.
 
     Each element's hash covers all that it holds, and whether it is in an article.
+    The text is that of the article, or of the page for boxes around articles.
     """
     whole = articles(page)
     tops = {id(top) for top in whole}
-    places: list[tuple[str, bool, set[int]]] = [("page", not whole, set())]
+    content = _text_hash(whole or [page], bool(whole))
+    places: list[tuple[str, bool, int, set[int]]] = [("page", not whole, content, set())]
     if whole:
-        places.append(("article", True, set()))
+        places.append(("article", True, content, set()))
 
     def visit(element: Element, boxes: set[int], paragraphs: set[int] | None) -> tuple[int, bool]:
         """The element's hash, and whether it holds an article; such boxes stay, as the article decides."""
         top = id(element) in tops
         if top:
             inside = set(), set()
-            places.extend([("box", True, inside[0]), ("paragraph", True, inside[1])])
+            content = _text_hash([element], True)
+            places.extend([("box", True, content, inside[0]), ("paragraph", True, content, inside[1])])
         inner, holds = [], False
         for part in element.parts:
             if isinstance(part, Element):
@@ -161,22 +165,19 @@ def hash_boxes(page: Element) -> list[tuple[str, bool, list[int]]]:
         in_article = paragraphs is not None
         element.digest = xxhash.xxh3_64_intdigest(repr((element.tag, inner)), seed=in_article) - (1 << 63)
         if any(inner) and top:
-            places[1][2].add(element.digest)
+            places[1][3].add(element.digest)
         elif any(inner) and not holds and element.tag not in INLINE and not (in_article and element.tag in CELLS):
             (paragraphs if in_article and element.tag in TEXT else boxes).add(element.digest)
         return element.digest, holds or top
 
     for part in page.parts:
         if isinstance(part, Element):
-            visit(part, places[0][2], None)
-    return [(kind, read, sorted(boxes)) for kind, read, boxes in places]
+            visit(part, places[0][3], None)
+    return [(kind, read, content, sorted(boxes)) for kind, read, content, boxes in places]
 
 
-def main_text(page: Element, template: frozenset[int] = frozenset()) -> str:
-    """The blocks of the articles, or of the whole page without one, less ``template`` boxes and furniture.
-
-    Articles that are template themselves are left out where the page has others.
-    """
+def text_of(tops: list[Element], in_article: bool, template: frozenset[int] = frozenset()) -> str:
+    """The blocks of ``tops``, less ``template`` boxes and furniture."""
     blocks = [""]
 
     def visit(element: Element, in_article: bool) -> None:
@@ -194,13 +195,25 @@ def main_text(page: Element, template: frozenset[int] = frozenset()) -> str:
                 visit(part, in_article)
                 blocks.append("")
 
-    whole = articles(page)
-    for top in [a for a in whole if a.digest not in template] or whole or [page]:
-        visit(top, bool(whole))
+    for top in tops:
+        visit(top, in_article)
         blocks.append("")
     return "\n".join(filter(None, (" ".join(unescape(b).split()) for b in blocks)))
 
 
+def _text_hash(tops: list[Element], in_article: bool) -> int:
+    return xxhash.xxh3_64_intdigest(text_of(tops, in_article)) - (1 << 63)
+
+
+def main_text(page: Element, template: frozenset[int] = frozenset()) -> str:
+    """The text of the articles, or of the whole page without one.
+
+    Articles that are template themselves are left out where the page has others.
+    """
+    whole = articles(page)
+    return text_of([a for a in whole if a.digest not in template] or whole or [page], bool(whole), template)
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of each row of ``pages`` (page_id, url, html).
 
@@ -213,9 +226,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
             rows = [(page_id, host, *place)
                     for page_id, host, html in zip(*(part.column(c).to_pylist() for c in ("page_id", "host", "html"))) if html
                     for place in hash_boxes(parse(html))]
-            kinds = [pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                                             names=["page_id", "host", "kind", "read", "boxes"])
+                                             names=["page_id", "host", "kind", "read", "content", "boxes"])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):
@@ -230,11 +243,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     places = stored(pages.select("page_id", host_of(F.col("url")).alias("host"), "html")
-                    .mapInArrow(hashes, "page_id long, host string, kind string, read boolean, boxes array<long>"), "boxes")
-    on_hosts = places.groupBy("host", "kind").agg(F.count("*").alias("places"))
-    each = places.select("page_id", "host", "kind", "read", F.explode("boxes").alias("box"))
+                    .mapInArrow(hashes, "page_id long, host string, kind string, read boolean, content long, "
+                                        "boxes array<long>"), "boxes")
+    on_hosts = places.groupBy("host", "kind").agg(F.countDistinct("content").alias("places"))
+    each = places.select("page_id", "host", "kind", "read", "content", F.explode("boxes").alias("box"))
     share = F.create_map(*(F.lit(x) for pair in SHARES.items() for x in pair))[F.col("kind")]
-    template = (each.groupBy("host", "kind", "box").agg(F.count("*").alias("n")).filter(F.col("n") >= PLACES)
+    template = (each.groupBy("host", "kind", "box").agg(F.countDistinct("content").alias("n"))
+                .filter(F.col("n") >= PLACES)
                 .join(on_hosts, ["host", "kind"]).filter(F.col("n") >= share * F.col("places")).select("host", "kind", "box"))
     # stored, so that its size is known: pages move only if many of them hold template boxes
     of_page = stored(each.filter("read").join(template, ["host", "kind", "box"]).groupBy("page_id").agg(F.collect_set("box").alias("template")),

@@ -77,6 +77,17 @@ def test_notice_in_every_article_is_removed_and_popular_paragraph_stays(spark):
     assert got[0] == "Text 0\nA popular line." and got[8] == "Text 8" and got[9] == "Text 9\n0\n9" and got[60] == "Welcome"
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    article = "<article><div><p>One story</p></div><section><p>Its end</p></section></article>"
+    rows = [(i, f"http://site/a?from={i}", page(f"<nav>{i}</nav>", article)) for i in range(6)]
+    rows += [(i, f"http://site/b?from={i}", page(f"<nav>{i}</nav>", "<div><p>No article</p></div>")) for i in range(6, 12)]
+    # list pages show the story in full, each with another one
+    rows += [(i, f"http://site/list/{i}", page(article, f"<article><p>Story {i}</p></article>")) for i in range(12, 20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert got[0] == "One story\nIts end" and got[6] == "No article" and got[12].endswith("Story 12")
+
+
 def test_license_notices(spark):
     mit = next(text for name, text in licenses.TEMPLATES if text.startswith("Permission is hereby"))
     changed = mit.replace("Software", "Library", 1).replace("free of charge, ", "")
