@@ -4,7 +4,9 @@ Text and templates are reduced to lower-case words. A passage matches a template
 by the Dice coefficient of their word bigrams, twice the shared ones over all of
 both. A likeness of t needs a passage between t/(2-t) and (2-t)/t times the
 template's size, so templates with too few bigrams in a text are pruned and only
-passages within the bounds are measured.
+passages within the bounds are measured. Of matches that overlap, the one with the
+most shared bigrams less all others on both sides counts, so that neither a near
+relative nor a mere part of the notice is reported.
 """
 
 from __future__ import annotations
@@ -17,36 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.license_texts import TEMPLATES
 from shelfwise.llm.tables import slices
 
-#: Common licence notices, by SPDX identifier where there is one.
-TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-            "following conditions:"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met:"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-            "option) any later version."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
-                "to this work."),
-    ("proprietary", "All rights reserved."),
-]
 WORD = re.compile(r"\w+")
 
 
@@ -74,7 +49,10 @@ class Matcher:
         for template, at in places.items():
             license_id, bigrams, size = self.templates[template]
             fewest, most = (size * r for r in (self.likeness / (2 - self.likeness), (2 - self.likeness) / self.likeness))
-            for a in range(len(at) - int(fewest - 1e-9)):
+            more = int(fewest - 1e-9)  # a match shares this many bigrams besides its first
+            for a in range(len(at) - more):
+                if at[a + more] - at[a] >= most:
+                    continue
                 left, shared = dict(bigrams), 0
                 for b in at[a:]:
                     length = b - at[a] + 1
@@ -86,14 +64,14 @@ class Matcher:
                         shared += 1
                     dice = 2 * shared / (length + size)
                     if length >= fewest and dice >= self.likeness:
-                        found.append((dice, size, at[a], b + 2, license_id))
+                        found.append((3 * shared - length - size, dice, at[a], b + 2, license_id))
         if not found:
             return []
         spans = [m.span() for m in WORD.finditer(text)]
         if len(spans) != len(words):  # lower-casing changed a word's extent
             spans = [m.span() for m in WORD.finditer(text.lower())]
         taken, best = [], []
-        for dice, _, first, end, license_id in sorted(found, key=lambda m: (-m[0], -m[1], m[2])):
+        for _, dice, first, end, license_id in sorted(found, key=lambda m: (-m[0], -m[1], m[2])):
             if all(end <= a or first >= b for a, b in taken):
                 taken.append((first, end))
                 best.append((license_id, dice, spans[first][0], spans[end - 1][1]))

@@ -98,3 +98,20 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(n, "MIT"), (n + 1, "MIT"), (n + 3, "CC-BY-NC-4.0"), (n + 3, "proprietary")]
     assert all(texts[r.doc_id][r.start:r.stop] == r.notice for r in found)
     assert licenses.scan_licenses(documents(spark, ["a"]).filter(F.lit(False))).count() == 0
+
+
+def test_notices_are_told_from_their_relatives():
+    free = "{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as " \
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    work = "This work is licensed under a Creative Commons Attribution{} License."
+    bsd = next(text for name, text in licenses.TEMPLATES if name == "BSD-3-Clause").replace("copyright holder", "University")
+    notices = {work.format(" 4.0 International"): "CC-BY-4.0", work.format("-NonCommercial 4.0 International"): "CC-BY-NC-4.0",
+               work.format("-ShareAlike 4.0 International"): "CC-BY-SA-4.0",
+               work.format("-Noncommercial-Share Alike 3.0 United States"): "CC-BY-NC-SA-3.0",
+               work.format("-NoDerivs 3.0 Unported"): "CC-BY-ND-3.0", "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+               free.format("This library", "Lesser General", "2.1"): "LGPL-2.1-or-later", bsd: "BSD-3-Clause",
+               free.format("This program", "Affero General", "3"): "AGPL-3.0-or-later",
+               free.format("Example", "General", "2"): "GPL-2.0-or-later"}
+    matcher = licenses.Matcher(licenses.TEMPLATES, 0.8)
+    assert {text: [m[0] for m in matcher.find(f"{prose(1, 30)} {text} {prose(2, 30)}")] for text in notices} \
+        == {text: [name] for text, name in notices.items()}
