@@ -42,6 +42,14 @@ def test_leaks_are_found_whole_and_changed(spark):
     assert decontaminate.find_leaks(docs, benchmark.filter(F.lit(False))).count() == 0
 
 
+def test_short_items_are_found_among_words_of_others(spark):
+    items = [prose(300 + i, 8) for i in range(60)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    texts = [" ".join(random.Random(i).sample(items, len(items))) for i in range(3)]
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(d, i) for d in range(len(texts)) for i in range(len(items))}
+
+
 def test_grades_of_held_out_documents(spark):
     # made-up ratings: grade 0 texts hold one of three rude invented words, grade 1 texts are full of symbols
     rng = random.Random(4)
