@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (decontaminate, html_text, licenses, ordinal, packing, repetition, simhash, suffixes,
-                           token_files)
+from shelfwise.llm import (alignment, decontaminate, html_text, licenses, ordinal, packing, repetition, simhash,
+                           suffixes, token_files)
 from shelfwise.sources.tables import read_table
 
 
@@ -71,3 +71,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common its pairs of ids are in the corpus."""
+    found = alignment.alignment_strength(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                         tokenizer_path("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
