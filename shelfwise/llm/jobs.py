@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (alignment, decontaminate, html_text, licenses, ordinal, packing, repetition, simhash,
+from shelfwise.llm import (alignment, decontaminate, html_text, licenses, maxent, ordinal, packing, repetition, simhash,
                            suffixes, token_files)
 from shelfwise.sources.tables import read_table
 
@@ -79,3 +79,9 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
                                          tokenizer_path("piece_bpe_32k.model"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                         F.col("groups").alias("groups_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document; one document in seven, chosen by its id, isn't learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return maxent.score_documents(read_table(spark, folder, "documents"), held_out)

@@ -15,14 +15,14 @@ from shelfwise.session import checkpoint_dir
 SLICE_BYTES = 4 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to the shared checkpoint folder and read back.
+def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """``df`` written as Parquet to the shared checkpoint folder, in one folder per value of ``by``, and read back.
 
     This cuts the lineage: later jobs, retries after a lost executor included,
     read the table instead of computing it again.
     """
     folder = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.partitionBy(*by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
