@@ -9,9 +9,9 @@ text with many unseen words scores low.
 Class and unit come from softmaxes over hashed features of the units before: the
 last one, the last two together, and those two and three places back. The weights
 learn by gradient updates in a few rounds, each over its own part of the documents.
-Tasks add up how often each outcome came with each feature and how often the model
-expected it; the gradient is the difference, and each weight's step is scaled to
-its expected count.
+Tasks add up how often each outcome came with each feature, and how often one drawn
+from the model did; the difference estimates the gradient, and each weight's step is
+scaled to its count.
 
 Classes hold equally many units and are found by halving them repeatedly along the
 main direction of their neighbours' profile, so words of one language come together.
@@ -20,8 +20,8 @@ main direction of their neighbours' profile, so words of one language come toget
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -42,48 +42,86 @@ END = WORDS - 1
 #: Rows of hashed features in each table of weights.
 ROWS = 4096
 ROUNDS = 4
-#: Expected count added to each feature, so that rare ones stay near zero.
+#: Tokens' worth of the average outcome added to each feature, so that rare ones stay near zero.
 CALM = 8.0
 #: Neighbours that tell words apart when classes are formed.
 NEIGHBOURS = 128
 #: Most words whose counts are looked up in the tasks instead of joined.
 FREQUENT = 300_000
-#: Different words counted by a task before it hands them on, and tokens scored at a time.
-COUNTED, STEP = 400_000, 8192
-#: Tokens whose expected counts are added up at a time.
-GATHERED = 32_768
+#: Word counts held by a task before it hands them on, and tokens scored at a time.
+COUNTED, STEP = 2_000_000, 4096
+#: Bytes of text taken apart at a time.
+SLICE = 1 << 20
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """Words of a UTF-8 text, A-Z lower-cased; they end at ASCII white space."""
-    return (text or b"").lower().split()
+class Tokens(NamedTuple):
+    """The words of several texts: 64-bit hash and ending of each, and each text's first word (one more at the end)."""
+
+    words: np.ndarray
+    endings: np.ndarray
+    first: np.ndarray
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+#: A number for each byte, upper-case letters as lower-case ones, and the factor of a word's hash.
+LETTERS = np.array([xxhash.xxh3_64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)
+FACTOR = 0x9E3779B97F4A7C15
 
 
-def _endings(words: list[bytes]) -> np.ndarray:
-    return np.fromiter((crc32(w[-3:]) for w in words), np.int64, len(words)) % ENDINGS
+@lru_cache(maxsize=4)
+def _powers(factor: int, bits: int) -> np.ndarray:
+    """Powers 0 to 2**bits - 1 of ``factor``, kept between texts."""
+    return np.append(np.uint64(1), np.full((1 << bits) - 1, factor, np.uint64)).cumprod()
+
+
+def tokens(texts: pa.Array) -> Tokens:
+    """Words of UTF-8 texts (binary), A-Z lower-cased; they end at ASCII white space.
+
+    A word's hash is a polynomial in its bytes, so all are found at once from running sums.
+    """
+    n = len(texts)
+    edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + n + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0]:edges[-1]]
+    edges -= edges[0]
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[edges] = True
+    starts = np.flatnonzero(inside[1:-1] & (cut[:-1] | ~inside[:-2]))
+    ends = np.flatnonzero(inside[1:-1] & (cut[1:] | ~inside[2:])) + 1
+    bits = max(20, len(data).bit_length())
+    shift = _powers(pow(FACTOR, -1, 1 << 64), bits)
+    sums = np.append(np.uint64(0), np.cumsum(LETTERS[data] * _powers(FACTOR, bits)[:len(data)]))
+    words = (sums[ends] - sums[starts]) * shift[starts]
+    words = (words ^ (words >> np.uint64(32))) * np.uint64(FACTOR)
+    last = np.maximum(ends - 3, starts)
+    endings = (sums[ends] - sums[last]) * shift[last] >> np.uint64(40)
+    return Tokens(words.view(np.int64), endings.astype(np.int64) % ENDINGS, np.searchsorted(starts, edges))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (64-bit hash), ``ending`` and ``n`` of every word in ``texts`` (text as binary)."""
 
-    def rows(counts: Counter) -> pa.RecordBatch:
-        words = list(counts)
-        return pa.RecordBatch.from_arrays([pa.array(_hashes(words)), pa.array(_endings(words)), pa.array(counts.values(), pa.int64())],
-                                          names=["word", "ending", "n"])
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        """The same counts with each word once."""
+        words, endings, counts = np.concatenate(parts, axis=1)
+        order = np.argsort(words)
+        first = np.flatnonzero(np.diff(words[order], prepend=0) | (np.arange(len(words)) == 0))
+        return np.stack([words[order][first], endings[order][first], np.add.reduceat(counts[order], first) if len(first) else counts])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for part in slices(batches, "text"):
-            for text in part.column("text").to_pylist():
-                counts.update(words_of(text))
-            if len(counts) > COUNTED:
-                yield rows(counts)
-                counts.clear()
-        yield rows(counts)
+        parts = [np.zeros((3, 0), np.int64)]
+        for part in slices(batches, "text", SLICE):
+            found = tokens(part.column("text"))
+            parts.append(merged([np.stack([found.words, found.endings, np.ones_like(found.words)])]))
+            if sum(p.shape[1] for p in parts) > COUNTED:
+                parts = [merged(parts)]
+                if parts[0].shape[1] > COUNTED // 2:
+                    yield rows(parts.pop())
+        if parts:
+            yield rows(merged(parts))
+
+    def rows(counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(list(map(pa.array, counts)), names=["word", "ending", "n"])
 
     return (texts.select("text").mapInArrow(run, "word long, ending long, n long")
             .groupBy("word", "ending").agg(F.sum("n").alias("n")))
@@ -121,14 +159,6 @@ def vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     return Vocabulary(table[order, 0], table[order, 1], units[order], total + texts, types + (texts > 0), np.log10(room))
 
 
-class Numbers(dict):
-    """Numbers words from 0 in the order in which they are first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = n = len(self)
-        return n
-
-
 def encoded(docs: DataFrame, known: Vocabulary) -> DataFrame:
     """Each row of ``docs`` (row, doc_id, round, text) as units (unsigned 16-bit), with sums over its frequent words.
 
@@ -137,28 +167,28 @@ def encoded(docs: DataFrame, known: Vocabulary) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            numbers, places = Numbers(), []
-            for text in part.column("text").to_pylist():
-                words = words_of(text)
-                places.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-            words = list(numbers)
-            hashes, units = _hashes(words), WORDS + _endings(words)
-            at = np.searchsorted(known.words, hashes)
-            at[at == len(known.words)] = 0
-            listed = known.words[at] == hashes if len(known.words) else np.zeros(len(words), bool)
-            own = listed & (known.units[at] >= 0) if len(known.words) else listed
-            units[own] = known.units[at[own]]
-            logs = np.zeros(len(words))
-            logs[listed] = np.log10(known.counts[at[listed]] + 1)
-            rare_logs = np.where(own, 0, logs)
-            rows = [((np.append(units[p], END)).astype("<u2").tobytes(), len(p) + 1, int(listed[p].sum()), float(logs[p].sum()),
-                     float(rare_logs[p].sum()), hashes[p[~listed[p]]]) for p in places]
-            columns = list(zip(*rows))
-            rare = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, columns[5])]), pa.int32()), pa.array(np.concatenate(columns[5])))
+        words, counts = np.append(known.words, 0), np.append(known.counts, 0)  # one more for words beyond the last
+        own = np.append(known.units, -1)
+        for part in slices(batches, "text", SLICE):
+            found = tokens(part.column("text"))
+            different, which = np.unique(found.words, return_inverse=True)
+            at = np.searchsorted(known.words, different)
+            listed = (words[at] == different) & (at < len(known.words))
+            logs = np.where(listed, np.log10(counts[at] + 1), 0)[which]
+            unit, listed = np.where(listed, own[at], -1)[which], listed[which]
+            units = np.insert(np.where(unit < 0, WORDS + found.endings, unit), found.first[1:], END).astype("<u2")
+
+            def sums(values: np.ndarray) -> np.ndarray:
+                return np.diff(np.append(0, np.cumsum(values))[found.first])
+
+            lengths = np.diff(found.first) + 1
+            edges = np.append(0, np.cumsum(2 * lengths)).astype(np.int32)
+            left = np.append(0, np.cumsum(~listed))[found.first]
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("row", "doc_id", "round")), pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.int64()),
-                 pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.float64()), pa.array(columns[4], pa.float64()), rare],
+                [*(part.column(c) for c in ("row", "doc_id", "round")),
+                 pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(edges), pa.py_buffer(units)]),
+                 *map(pa.array, (lengths, sums(listed), sums(logs), sums(np.where(unit < 0, logs, 0)))),
+                 pa.ListArray.from_arrays(pa.array(left, pa.int32()), pa.array(found.words[~listed]))],
                 names=["row", "doc_id", "round", "units", "n_tokens", "n_known", "log_counts", "log_rare", "rare"])
 
     return docs.mapInArrow(run, "row long, doc_id long, round int, units binary, n_tokens long, n_known long, log_counts double, "
@@ -243,7 +273,7 @@ class Model:
     def buffer(self, i: int, n: int) -> np.ndarray:
         """One of two arrays that are used again and again; it holds ``n`` rows of one value per class or member."""
         if not self.buffers:
-            self.buffers = [np.empty((GATHERED, SIDE), np.float32) for _ in range(2)]
+            self.buffers = [np.empty((STEP, SIDE), np.float32) for _ in range(2)]
         return self.buffers[i][:n]
 
     def features(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[list[np.ndarray], ...]]:
@@ -262,41 +292,42 @@ class Model:
         return group, member, ([row(1, one), row(2, two), row(3, three), row(4, one, two)], [row(5, one // SIDE, group), row(6, two // SIDE, group)])
 
     def chances(self, level: int, group: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-        """Probability of every class (level 0) or every member of ``group`` (level 1)."""
+        """Chances of every class (level 0) or every member of ``group`` (level 1), which don't add up to 1 yet."""
         z = self.buffer(0, len(group))
         self.prior[level].take(group * np.int64(level), axis=0, out=z, mode="clip")
         for r in rows:
             z += self.weights[level].take(r, axis=0, out=self.buffer(1, len(group)), mode="clip")
         np.exp(z, out=z)
-        z /= z.sum(axis=1, keepdims=True)
         return z
 
     def log10(self, line: np.ndarray) -> np.ndarray:
         """log10 probability of each unit of a line from the fourth on, given those before it."""
-        out = np.empty(len(line) - 3)
+        out = np.zeros(len(line) - 3)
         for i in range(0, len(out), STEP):
             group, member, rows = self.features(line[i:i + STEP + 3])
             at = np.arange(len(group))
-            out[i:i + STEP] = np.log10(self.chances(0, group, rows[0])[at, group]) + np.log10(self.chances(1, group, rows[1])[at, member])
+            for level, outcome in enumerate((group, member)):
+                chances = self.chances(level, group, rows[level])
+                out[i:i + STEP] += np.log10(chances[at, outcome] / chances.sum(axis=1))
         return out
 
-    def gather(self, line: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> None:
-        """Adds what came with each feature of a line, and what the model expected, to two arrays shaped like the weights."""
-        for i in range(0, len(line) - 3, GATHERED):
-            group, member, rows = self.features(line[i:i + GATHERED + 3])
+    def gather(self, line: np.ndarray, seen: np.ndarray, drawn: np.ndarray) -> None:
+        """Adds what came with each feature of a line, and what the model drew, to two arrays shaped like the weights."""
+        rng = np.random.default_rng(crc32(line.tobytes()))  # a repeated task draws the same
+        for i in range(0, len(line) - 3, STEP):
+            group, member, rows = self.features(line[i:i + STEP + 3])
             for level, outcome in enumerate((group, member)):
-                chances = self.chances(level, group, rows[level])
+                sums = self.chances(level, group, rows[level]).cumsum(axis=1)
+                draw = (sums[:, :-1] < rng.random((len(group), 1), np.float32) * sums[:, -1:]).sum(axis=1)
                 for r in rows[level]:
                     np.add.at(seen[level].reshape(-1), r * np.int64(SIDE) + outcome, np.float32(1))
-                    order = np.argsort(r, kind="stable")
-                    first = np.flatnonzero(np.diff(r[order], prepend=-1))
-                    expected[level][r[order[first]]] += np.add.reduceat(chances.take(order, axis=0, out=self.buffer(1, len(r)), mode="clip"), first, axis=0)
+                    np.add.at(drawn[level].reshape(-1), r * np.int64(SIDE) + draw, np.float32(1))
 
-    def update(self, seen: np.ndarray, expected: np.ndarray) -> None:
-        """One step along the gradient ``seen - expected``, scaled to each weight's expected count."""
+    def update(self, seen: np.ndarray, drawn: np.ndarray) -> None:
+        """One step along the gradient ``seen - drawn``, scaled to each weight's count."""
         for level, features in enumerate((4, 2)):
-            calm = CALM * np.exp(self.prior[0]) if level == 0 else np.float32(CALM / SIDE)
-            step = np.log((seen[level] + calm) / (expected[level] + calm)) / features
+            calm = 1 + CALM * np.exp(self.prior[0] if level == 0 else np.float32(-math.log(SIDE)))
+            step = np.log((seen[level] + calm) / (drawn[level] + calm)) / features
             self.weights[level] = np.clip(self.weights[level] + step, -8, 8)
 
 
@@ -306,10 +337,10 @@ def train(texts: DataFrame) -> Model:
     model = Model(places(profile), profile.sum(axis=1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, expected = np.zeros((2, *model.weights.shape), np.float32)
+        seen, drawn = np.zeros((2, *model.weights.shape), np.float32)
         for part in slices(batches, "units"):
-            model.gather(np.concatenate([history(u) for u in part.column("units").to_pylist()]), seen, expected)
-        yield _sums(np.stack([seen, expected]))
+            model.gather(np.concatenate([history(u) for u in part.column("units").to_pylist()]), seen, drawn)
+        yield _sums(np.stack([seen, drawn]))
 
     for i in range(ROUNDS):
         part = texts.filter(F.col("round") == i).select("units")

@@ -26,13 +26,13 @@ def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about :data:`SLICE_BYTES` of ``column``, so long texts don't pile up."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of ``column``, so long texts don't pile up."""
     for batch in batches:
         start = size = 0
         for i, n in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
             size += n or 0
-            if size >= SLICE_BYTES:
+            if size >= most:
                 yield batch.slice(start, i + 1 - start)
                 start, size = i + 1, 0
         if start < batch.num_rows:

@@ -25,7 +25,7 @@ def test_scores(spark, monkeypatch, listed):
     texts = [*ODD_TEXTS, *(speech(i, 120) for i in range(240))]
     held = F.col("doc_id") % 5 == 2
     rows = maxent.score_documents(documents(spark, texts), held).collect()
-    words = [maxent.words_of(t.encode() if t else None) for t in texts]
+    words = [(t or "").encode().lower().split() for t in texts]
     training = [w for i, w in enumerate(words) if i % 5 != 2]
     counts = Counter(x for w in training for x in w)
     n, v = sum(counts.values()) + len(training), len(counts) + 1
