@@ -6,15 +6,18 @@ bytes. A table from each id of A to B's id with the same bytes, made once, tells
 such pairs from all others; they are counted in vectors as long as the vocabulary.
 Only the irregular pairs are counted by a shuffle.
 
-Neither tokenizer joins characters across a space that starts a word, so a word is
-aligned when first met and a bounded dictionary keeps what came of it.
+Neither tokenizer joins characters across a space that starts a word, or a letter
+and the punctuation after it. So a word is aligned when first met, apart from its
+punctuation, and a bounded dictionary keeps what came of it.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -25,10 +28,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shelfwise.llm.tables import slices, stored
-from shelfwise.llm.tokens import OTHER_SPACE, UNUSUAL, Words, read_tokenizer
+from shelfwise.llm.tokens import LATIN, MARKS, OTHER_SPACE, UNUSUAL, Words, read_tokenizer
 
 #: Words kept per Python worker, about 200 MB.
-WORDS = 300_000
+WORDS = 250_000
 #: Most irregular pairs that are looked up in tasks instead of joined.
 FREQUENT = 200_000
 NO_TOKENS = ("", 0, 0, 0, 0, 1, b"")
@@ -51,6 +54,7 @@ class Aligner(dict):
         letters = {c: bytes([b]) for b, c in self.words.letters.items()}
         size = self.tokenizer.get_vocab_size()
         self.a = [b"".join(letters.get(c, c.encode()) for c in self.tokenizer.id_to_token(i)) for i in range(size)]
+        self.size_a = list(map(len, self.a))
         self.b = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
                   for i, p in enumerate(map(self.pieces.id_to_piece, range(len(self.pieces))))]
 
@@ -60,23 +64,29 @@ class Aligner(dict):
         return np.array([ids.get(a, -1) for a in self.a])
 
     def align(self, text: str, a: list[int], b: list[int]) -> tuple:
-        whole = text.encode()
-        if b"".join(map(self.a.__getitem__, a)) != whole or b"".join(map(self.b.__getitem__, b)) != whole:
+        if b"".join([self.b[i] for i in b]) != text.encode():  # A has a token for every byte
             return NO_TOKENS
-        groups, links, i, j, i0, j0, end_a, end_b = [], [], 0, 0, 0, 0, 0, 0
-        while i < len(a):
-            end_a += len(self.a[a[i]])
-            i += 1
+        groups, links, ids_b, end_a, end_b = [], array("i"), iter(b), 0, 0
+        own, others = [], []
+        for i in a:
+            own.append(i)
+            end_a += self.size_a[i]
             while end_b < end_a:
-                end_b += len(self.b[b[j]])
-                j += 1
+                j = next(ids_b)
+                others.append(j)
+                end_b += len(self.b[j])
             if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[i0:i]))}|{','.join(map(str, b[j0:j]))}")
-                links += [x for p in a[i0:i] for q in b[j0:j] for x in (p, q)]
-                i0, j0 = i, j
-        return ";".join(groups), len(a), len(b), len(groups), len(links) // 2, 0, np.array(links, np.int32).tobytes()
+                groups.append(f"{','.join(map(str, own))}|{','.join(map(str, others))}")
+                links.extend([x for p in own for q in others for x in (p, q)])
+                own, others = [], []
+        return ";".join(groups), len(a), len(b), len(groups), len(links) // 2, 0, links.tobytes()
 
     def __missing__(self, word: str) -> tuple:
+        core = word.rstrip(MARKS)
+        if core != word and LATIN.fullmatch(core):
+            (strings, *numbers, links), (more, *others, last) = self[core], self["\r" + word[len(core):]]
+            self[word] = found = (f"{strings};{more}", *map(add, numbers, others), links + last)
+            return found
         text = word[1:] if word[:1] == "\r" else " " + word
         a = np.frombuffer(self.words.__missing__(word), np.uint32).tolist() if text else []
         # B puts a space before its input: a line feed, which joins nothing, keeps that apart
