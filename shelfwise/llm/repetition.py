@@ -96,6 +96,15 @@ def measure(text: bytes | None) -> dict[str, float]:
     return out
 
 
+def base_failed(m: dict[str, float]) -> bool:
+    return m["n_words"] < MIN_WORDS or 100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"]
+
+
+def passes(m: dict[str, float]) -> bool:
+    """The verdict on what :func:`measure` found."""
+    return not base_failed(m) and m["excess"] <= 1 and m["line_coverage"] <= LINE_LIMIT
+
+
 def repetition_rules(docs: DataFrame) -> DataFrame:
     """Measures and verdict of each row of ``docs`` (doc_id, text).
 
@@ -103,23 +112,25 @@ def repetition_rules(docs: DataFrame) -> DataFrame:
     3-word windows; null and empty texts fail. ``kept``: the base holds and no
     coverage is over its limit.
     """
-    schema = ", ".join(["doc_id long", *(f"{f} long" for f in FIELDS), *(f"{f} double" for f in SHARES), "excess double"])
+    schema = ", ".join(["doc_id long", *(f"{f} long" for f in FIELDS), *(f"{f} double" for f in SHARES), "base_failed boolean", "kept boolean"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             rows = [measure(t) for t in part.column("text").to_pylist()]
             columns = {"doc_id": part.column("doc_id")}
             columns |= {f: pa.array([r[f] for r in rows], pa.int64()) for f in FIELDS}
-            columns |= {f: pa.array([float(r[f]) for r in rows], pa.float64()) for f in (*SHARES, "excess")}
+            columns |= {f: pa.array([float(r[f]) for r in rows], pa.float64()) for f in SHARES}
+            columns |= {"base_failed": pa.array(map(base_failed, rows), pa.bool_()), "kept": pa.array(map(passes, rows), pa.bool_())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    measured = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (measured.withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.col("excess") <= 1) & (F.col("line_coverage") <= LINE_LIMIT)))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
 def keep_unrepetitive(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose text passes the rules; rows that share a doc_id pass or fail together."""
-    failed = repetition_rules(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(failed, "doc_id", "left_anti").select(docs.columns)
+    """Rows of ``docs`` whose own text passes the rules, whatever their doc_id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            yield part.filter(pa.array([passes(measure(t)) for t in part.column("text").cast(pa.binary()).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

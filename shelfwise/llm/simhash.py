@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import slices, stored
+from shelfwise.llm.tables import keyed, slices, stored
 from shelfwise.operators.graph import connected_components
 
 BITS = 64
@@ -170,7 +170,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` without the documents that are near-duplicates of one with a smaller doc_id."""
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The first row of each group of near-duplicates in ``docs``; rows that share a doc_id or have none are told apart."""
+    rows = keyed(docs)
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, radius)
+    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key"))
+    return rows.join(dropped, "key", "left_anti").select("row.*")

@@ -28,7 +28,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import slices, stored
+from shelfwise.llm.tables import keyed, slices, stored
 
 HEAD = 8
 FACTOR = 0x9E3779B97F4A7C15
@@ -149,20 +149,24 @@ def without_passages(text: str, passages: list[dict]) -> str:
 def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` with every repeated passage cut but for its first copy, and ``n_chars`` counted anew.
 
-    Documents of which nothing is left are dropped; all others stay.
+    Rows of which nothing is left are dropped; all others stay. Rows that share a
+    doc_id or have none are told apart.
     """
+    passages = "passages"
+    while passages in map(str.lower, docs.columns):
+        passages += "_"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            texts = [without_passages(t, p) if t and p else t
-                     for t, p in zip(part.column("text").to_pylist(), part.column("_passages").to_pylist())]
-            yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).drop_columns(["_passages"])
-
-    found = (repeated_passages(docs, length).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start_word", "n_words")).alias("_passages")))
-    joined = docs.join(found, "doc_id", "left").select(*docs.columns, "_passages")
-    left = joined.filter("_passages IS NULL").drop("_passages")
-    changed = joined.filter("_passages IS NOT NULL").mapInArrow(cut, docs.schema).filter(F.trim("text") != "")
+            texts = [without_passages(t, p) for t, p in zip(part.column("text").to_pylist(), part.column(passages).to_pylist())]
+            yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).drop_columns([passages])
+
+    rows = keyed(docs)
+    found = (repeated_passages(rows.select(F.col("key").alias("doc_id"), "row.text"), length).groupBy(F.col("doc_id").alias("key"))
+             .agg(F.collect_list(F.struct("start_word", "n_words")).alias(passages)))
+    joined = rows.join(found, "key", "left").select("row.*", passages)
+    left = joined.filter(F.col(passages).isNull()).drop(passages)
+    changed = joined.filter(F.col(passages).isNotNull()).mapInArrow(cut, docs.schema).filter(F.trim("text") != "")
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return left.unionByName(changed)

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_dir
 
@@ -26,6 +27,15 @@ def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``key``, a number of its own for each row, and ``row``, all columns together.
+
+    Operators that drop or change single rows decide by this key: a doc_id may be
+    missing or shared. The rows are stored, so a repeated task sees the same keys.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")), "keyed")
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of ``column``, so long texts don't pile up."""
     for batch in batches:

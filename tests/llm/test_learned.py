@@ -42,6 +42,18 @@ def test_leaks_are_found_whole_and_changed(spark):
     assert decontaminate.find_leaks(docs, benchmark.filter(F.lit(False))).count() == 0
 
 
+def test_leaks_do_not_depend_on_the_items_compared_at_once(spark, monkeypatch):
+    items = [f"which of these rivers is long {prose(400 + i, 9)}" for i in range(31)]  # all begin with the same words
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    docs = documents(spark, [f"which of these rivers is long {prose(500, 60)}", *(f"{prose(501 + i, 30)} {items[i]}" for i in (0, 30)), items[5]])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") < 3, F.col("doc_id")))
+    for size in (3, 10, 2000):
+        monkeypatch.setattr(decontaminate, "ITEMS", size)
+        found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+        assert found == {(1, 0), (2, 30), (None, 5)}
+    assert [r.doc_id for r in decontaminate.drop_leaked(docs, benchmark).collect()] == [0]
+
+
 def test_short_items_are_found_among_words_of_others(spark):
     items = [prose(300 + i, 8) for i in range(60)]
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")

@@ -58,4 +58,5 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3]
     assert simhash.keep_one_per_group(docs.filter(F.lit(False))).count() == 0
     repeated = docs.filter("doc_id < 2").unionByName(docs.filter("doc_id < 2"))
-    assert sorted(r.doc_id for r in simhash.keep_one_per_group(repeated).collect()) == [0, 0, 1, 1]
+    assert sorted(r.doc_id for r in simhash.keep_one_per_group(repeated).collect()) == [0, 1]
+    assert simhash.keep_one_per_group(repeated.withColumn("doc_id", F.lit(None).cast("long"))).count() == 2

@@ -74,6 +74,16 @@ def test_passages_cover_all_repeated_windows(spark):
     assert covered == plain_repeats(texts)
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    unique, good, bad = prose(41, 150), prose(42, 150), "same words " * 60
+    docs = spark.createDataFrame([(1, f"{good} {prose(43, 20)}", 1), (1, unique, 2), (None, f"{prose(44, 20)} {good}", 3), (1, bad, 4), (None, bad, 5)],
+                                 "doc_id long, text string, passages int")
+    kept = repetition.keep_unrepetitive(docs)
+    assert sorted(r.passages for r in kept.collect()) == [1, 2, 3]
+    texts = {r.passages: r.text for r in suffixes.cut_repeats(kept).collect()}
+    assert texts[2] == unique and sum(good in t for t in texts.values()) == 1 and len(texts) == 3
+
+
 def test_one_copy_of_each_passage_stays(spark):
     texts, docs = corpus(), documents(spark, corpus()).withColumn("n_chars", F.length("text"))
     covered = plain_repeats(texts)
@@ -90,4 +100,4 @@ def test_one_copy_of_each_passage_stays(spark):
             assert rows[i].text == text
     assert not plain_repeats([rows[i].text for i in sorted(rows)]).keys() & {len(ODD_TEXTS), len(ODD_TEXTS) + 1}
     assert suffixes.cut_repeats(docs.filter(F.lit(False))).count() == 0
-    assert suffixes.cut_repeats(docs.withColumn("doc_id", F.lit(None).cast("long"))).count() == len(texts)
+    assert suffixes.cut_repeats(docs.withColumn("doc_id", F.lit(None).cast("long"))).count() == len(rows)
