@@ -33,6 +33,12 @@ def normalize_key_text(value: str | None) -> str | None:
     return " ".join(folded.split())
 
 
+@F.pandas_udf(T.StringType())
+def tidied_text(values: pd.Series) -> pd.Series:
+    """Unicode NFC, trimmed, with inner white space collapsed."""
+    return values.map(lambda v: " ".join(unicodedata.normalize("NFC", v).split()), na_action="ignore")
+
+
 @F.pandas_udf(T.StringType())
 def normalized_text(values: pd.Series) -> pd.Series:
     """Vectorised :func:`normalize_key_text` (Spark has no Unicode normal-form function)."""

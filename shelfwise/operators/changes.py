@@ -43,10 +43,18 @@ def update_from(df: DataFrame, source: DataFrame, on: Sequence[str], assignments
 
 
 def preview_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows a change would remove and add, tagged 'removed' and 'added'; repeats kept."""
-    removed = before.exceptAll(after).select(F.lit("removed").alias("change"), *before.columns)
-    added = after.exceptAll(before).select(F.lit("added").alias("change"), *before.columns)
-    return removed.unionByName(added)
+    """Rows a change would remove and add, tagged 'removed' and 'added'; repeats kept.
+
+    Each table is read once: a row value counts -1 where it was and +1 where it
+    will be, and what is left over says how many copies go or come.
+    """
+    n, columns = "copies", before.columns
+    while n in columns:
+        n += "_"
+    counts = before.withColumn(n, F.lit(-1)).unionByName(after.withColumn(n, F.lit(1))).groupBy(*columns).agg(F.sum(n).alias(n))
+    change = F.when(F.col(n) < 0, "removed").otherwise("added")
+    return (counts.filter(F.col(n) != 0).withColumn(n, F.explode(F.array_repeat(change, F.abs(n).cast("int"))))
+            .select(F.col(n).alias("change"), *columns))
 
 
 def upsert(df: DataFrame, rows: DataFrame, key: str) -> DataFrame:

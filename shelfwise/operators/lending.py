@@ -276,16 +276,15 @@ def post_load_repair(books: DataFrame, issued: DataFrame, returns: DataFrame) ->
     wins. Returns the repaired books and the backfilled returns.
     """
     filled = backfill_return_isbn(returns, issued)
-    loans = distinct_loans(issued.select("issued_id", "issued_book_isbn"))
-    lent = loans.select(F.col("issued_book_isbn").alias("isbn")).filter(F.col("isbn").isNotNull()).distinct()
-    named = filled.select(F.col("return_book_isbn").alias("isbn")).filter(F.col("isbn").isNotNull()).distinct()
-    closing = (filled.join(loans.select(F.col("issued_id").alias("_loan")),
-                           filled["issued_id"] == F.col("_loan"), "left_semi")
-               .select(F.col("return_book_isbn").alias("isbn")).filter(F.col("isbn").isNotNull()).distinct())
-    to_no = lent.join(named, "isbn", "left_anti")
-    repaired = _set_status(restore_title_commas(books), to_no, ON_LOAN)
-    repaired = _set_status(repaired, closing, AVAILABLE)
-    return repaired, filled
+    loans = distinct_loans(issued.select("issued_id", F.col("issued_book_isbn").alias("_loan_isbn")))
+    # the backfill gave every return of an existing loan that loan's copy, so loan and return meet here only once
+    events = loans.join(filled.select("issued_id", F.col("return_book_isbn").alias("_isbn"), F.lit(True).alias("_named")), "issued_id", "full")
+    closes = F.col("_named") & F.col("_loan_isbn").isNotNull()
+    flags = (events.select(F.coalesce("_loan_isbn", "_isbn").alias("isbn"), F.col("_loan_isbn").isNotNull().alias("_lent"), "_named",
+                           closes.alias("_closed"))
+             .filter("isbn IS NOT NULL").groupBy("isbn").agg(*[F.max(c).alias(c) for c in ("_lent", "_named", "_closed")]))
+    status = F.when(F.col("_closed"), AVAILABLE).when(F.col("_lent") & F.col("_named").isNull(), ON_LOAN)
+    return apply_statuses(restore_title_commas(books), flags.select("isbn", status.alias("status"))), filled
 
 
 def never_returned_audit(issued: DataFrame, returns: DataFrame, books: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.contracts import LENDING_TABLES
 from shelfwise.functions.dates import EXTRACT_DATE
-from shelfwise.operators import (approx, changes, desk, graph, integrity, learning, lending, members, referential,
+from shelfwise.operators import (approx, catalog, changes, desk, graph, integrity, learning, lending, members, referential,
                                  reservations)
 from shelfwise.plans import history, reports
 from shelfwise.session import dataset_dir
@@ -477,13 +477,11 @@ def process_returns(spark, folder):
 def replay_loan_events(spark, folder):
     """Decide every desk request in arrival order; final availability is written."""
     t = Tables(spark, folder)
-    root = dataset_dir(spark, folder, "replay_loan_events")
-    decisions = lending.replay_loan_events(t["loan_events"], t["books"])
-    commit_tables(spark, root, {"decisions": decisions})
-    written = read_committed(spark, root, "decisions")
-    books = lending.apply_statuses(t["books"], lending.final_availability(written))
-    commit_tables(spark, root, {"books": books})
-    return written
+    commit = StagedCommit(spark, dataset_dir(spark, folder, "replay_loan_events"))
+    decisions = commit.write("decisions", lending.replay_loan_events(t["loan_events"], t["books"]))
+    commit.write("books", lending.apply_statuses(t["books"], lending.final_availability(decisions)))
+    commit.finish()
+    return decisions
 
 
 def post_desk_requests(spark, folder):
@@ -513,13 +511,11 @@ def reservation_queue(spark, folder):
 def reconcile_availability(spark, folder):
     """Recompute every copy's status from its loans; books are rewritten."""
     t = Tables(spark, folder)
-    rec = lending.reconcile_availability(t["books"], t["issued_status"], t["return_status"])
-    root = dataset_dir(spark, folder, "reconcile_availability")
-    commit_tables(spark, root, {"availability": rec})
-    written = read_committed(spark, root, "availability")
-    books = lending.apply_statuses(t["books"], written.select("isbn", F.col("status_after").alias("status")))
-    commit_tables(spark, root, {"books": books})
-    return written
+    commit = StagedCommit(spark, dataset_dir(spark, folder, "reconcile_availability"))
+    states = commit.write("availability", lending.reconcile_availability(t["books"], t["issued_status"], t["return_status"]))
+    commit.write("books", lending.apply_statuses(t["books"], states.select("isbn", F.col("status_after").alias("status"))))
+    commit.finish()
+    return states
 
 
 def backfill_return_isbn(spark, folder):
@@ -556,28 +552,49 @@ def _judge_waiting(spark: SparkSession, staged: StagedCommit, waiting: DataFrame
     return staged.write(f"{kind.table}_judged", extract.mark_conflicts(earlier.unionByName(new), kind))
 
 
-def _load_kind(spark: SparkSession, folder: str, kind: extract.ExtractKind) -> DataFrame:
-    """Load the waiting files of one kind; a file already loaded is never loaded again.
+def _begin_load(spark: SparkSession, folder: str, job: str, kinds: list[extract.ExtractKind]) -> StagedCommit:
+    """The commit of a load. The tables that it appends are created first, typed and empty, as an earlier commit."""
+    root = dataset_dir(spark, folder, job)
+    csv.create_tables(spark, root, [k.contract for k in kinds], "_appended")
+    return StagedCommit(spark, root)
 
-    Rows, bad lines and the list of loaded files are committed together, so
-    a stop before the commit leaves nothing behind and the rerun loads the
-    files afresh. Returns every row loaded so far from these files.
+
+def _append_waiting(spark: SparkSession, t: Tables, commit: StagedCommit, kinds: list[extract.ExtractKind]
+                    ) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
+    """Loads the waiting files of ``kinds``: all files so far, and per table its judged lines and loaded rows.
+
+    Loaded rows are written as ``<table>_appended``, which :func:`open_table` reads
+    together with the stored ones; members are merged instead: new ids inserted,
+    known ids replaced. A file already loaded is never parsed again. Nothing counts
+    before ``commit`` is finished, so a stop before that leaves nothing behind.
     """
-    root = dataset_dir(spark, folder, f"load_{kind.table}_files")
-    t = Tables(spark, folder)
-    done = read_all_committed(spark, root, "loaded_files", "file_name string")
-    waiting = (t["extract_lines"].filter(F.col("file_name").startswith(kind.prefix))
-               .join(done, "file_name", "left_anti"))
-    staged = StagedCommit(spark, root)
-    judged = _judge_waiting(spark, staged, waiting, kind)
-    rows = staged.write(f"{kind.table}_loaded", extract.loaded_rows(judged, kind))
-    staged.write("bad_lines", extract.bad_lines(judged))
-    staged.write("loaded_files", waiting.select("file_name").distinct())
-    if kind is extract.MEMBER_FILES:
-        # members are merged: new ids inserted, known ids replaced, in the same commit
-        staged.write("members", changes.upsert(t["members"], rows, "member_id"))
-    staged.finish()
-    return rows.select(*kind.columns)
+    done = read_all_committed(spark, commit.root, "loaded_files", "file_name string")
+    ours = F.lit(False)
+    for kind in kinds:
+        ours = ours | F.col("file_name").startswith(kind.prefix)
+    waiting = t["extract_lines"].filter(ours).join(done, "file_name", "left_anti")
+    files = done.unionByName(commit.write("loaded_files", waiting.select("file_name").distinct()))
+
+    def load(kind: extract.ExtractKind) -> tuple[DataFrame, DataFrame]:
+        judged = _judge_waiting(spark, commit, waiting, kind)
+        rows = commit.write(f"{kind.table}_appended", extract.loaded_rows(judged, kind))
+        if kind is extract.MEMBER_FILES:
+            commit.write("members", changes.upsert(t["members"], rows, "member_id"))
+        return judged, rows
+
+    # the kinds of file are independent: their jobs run concurrently
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        found = dict(zip([k.table for k in kinds], pool.map(load, kinds)))
+    commit.write("bad_lines", _union_all([extract.bad_lines(judged) for judged, _ in found.values()]))
+    return files, {k: judged for k, (judged, _) in found.items()}, {k: rows for k, (_, rows) in found.items()}
+
+
+def _load_kind(spark: SparkSession, folder: str, kind: extract.ExtractKind) -> DataFrame:
+    """Load the waiting files of one kind; returns every row loaded so far from such files."""
+    commit = _begin_load(spark, folder, f"load_{kind.table}_files", [kind])
+    _, _, loaded = _append_waiting(spark, Tables(spark, folder), commit, [kind])
+    commit.finish()
+    return loaded[kind.table].select(*kind.columns)
 
 
 def load_book_files(spark, folder):
@@ -608,29 +625,50 @@ def load_extract_files(spark, folder):
     table. Key and reference checks cover the loaded rows against the stored
     tables. Returns the per-file report of every load so far.
     """
-    root = dataset_dir(spark, folder, "load_extract_files")
     t = Tables(spark, folder)
-    done = read_all_committed(spark, root, "loaded_files", "file_name string")
-    waiting = t["extract_lines"].join(done, "file_name", "left_anti")
-    commit = StagedCommit(spark, root)
-    files = done.unionByName(commit.write("loaded_files", waiting.select("file_name").distinct()))
-
-    def load_kind(kind: extract.ExtractKind) -> tuple[DataFrame, DataFrame]:
-        judged = _judge_waiting(spark, commit, waiting, kind)
-        return judged, commit.write(f"{kind.table}_loaded", extract.loaded_rows(judged, kind))
-
-    # the four kinds of file are independent: their jobs run concurrently
-    with ThreadPoolExecutor(max_workers=len(extract.KINDS)) as pool:
-        done_kinds = list(pool.map(load_kind, extract.KINDS))
-    loaded = {k.table: rows for k, (_, rows) in zip(extract.KINDS, done_kinds)}
-    commit.write("bad_lines", _union_all([extract.bad_lines(judged) for judged, _ in done_kinds]))
+    commit = _begin_load(spark, folder, "load_extract_files", extract.KINDS)
+    files, judged, loaded = _append_waiting(spark, t, commit, extract.KINDS)
     commit.write("load_checks", integrity.check_loaded_rows(t, loaded))
-    report = commit.write("file_report", _union_all([extract.kind_report(files, judged, k)
-                                                     for k, (judged, _) in zip(extract.KINDS, done_kinds)]))
+    report = commit.write("file_report", _union_all([extract.kind_report(files, judged[k.table], k) for k in extract.KINDS]))
     commit.finish()
     return report
 
 
+def post_extract_files(spark, folder):
+    """Stored tables brought up to date with all waiting CSV files; returns every copy's loans.
+
+    A loaded row whose key is already stored is refused and kept aside, and each
+    copy's status follows from its loans, new ones included.
+    """
+    job = "post_extract_files"
+    t = Tables(spark, folder)
+    commit = _begin_load(spark, folder, job, extract.KINDS)
+    _, _, loaded = _append_waiting(spark, t, commit, extract.KINDS)
+    after, refused = {}, []
+    for kind in (extract.BOOK_FILES, extract.LOAN_FILES, extract.RETURN_FILES):
+        rows, key = loaded[kind.table], kind.contract.key
+        stored = t[kind.table].select(key).distinct()
+        refused.append(rows.join(stored, key, "left_semi").select(
+            F.lit(kind.table).alias("table_name"), F.to_json(F.struct(*rows.columns)).alias("row"), F.lit("key is stored").alias("reason")))
+        after[kind.table] = t[kind.table].unionByName(rows.join(stored, key, "left_anti"), allowMissingColumns=True)
+    commit.write("refused_rows", _union_all(refused))
+    loans, returns = (commit.write(name, after[name]) for name in ("issued_status", "return_status"))
+    states = lending.reconcile_availability(after["books"], loans, returns)
+    commit.write("books", lending.apply_statuses(after["books"], states.select("isbn", F.col("status_after").alias("status"))))
+    commit.finish()
+    return lending.loans_of_copies(*[open_table(spark, folder, name, job) for name in ("books", "issued_status", "return_status")])
+
+
+def clean_catalog(spark, folder):
+    """One spelling per category and a valid status for every copy; books are rewritten, returns what changed."""
+    t = Tables(spark, folder)
+    commit = StagedCommit(spark, dataset_dir(spark, folder, "clean_catalog"))
+    changed = commit.write("changes", catalog.catalog_changes(t["books"], t["issued_status"], t["return_status"]))
+    commit.write("books", catalog.apply_changes(t["books"], changed))
+    commit.finish()
+    return changed
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

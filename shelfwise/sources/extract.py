@@ -260,3 +260,17 @@ WITH loaded AS ({_load_sql(MEMBER_FILES)})
 SELECT * FROM members m WHERE NOT EXISTS (SELECT 1 FROM loaded x WHERE x.member_id = m.member_id)
 UNION ALL SELECT * FROM loaded
 """
+
+POST_EXTRACT_FILES_SQL = f"""
+WITH nb AS ({LOAD_BOOK_FILES_SQL}), nl AS ({LOAD_LOAN_FILES_SQL}), nr AS ({LOAD_RETURN_FILES_SQL}),
+b AS (SELECT isbn, status FROM books UNION ALL SELECT isbn, status FROM nb WHERE isbn IS NULL OR isbn NOT IN (SELECT isbn FROM books)),
+i AS (SELECT issued_id, issued_book_isbn, issued_date FROM issued_status UNION
+      SELECT issued_id, issued_book_isbn, issued_date FROM nl WHERE issued_id NOT IN (SELECT issued_id FROM issued_status)),
+r AS (SELECT issued_id FROM return_status UNION
+      SELECT issued_id FROM nr WHERE return_id IS NULL OR return_id NOT IN (SELECT return_id FROM return_status)),
+s AS (SELECT issued_book_isbn AS isbn, count(*) AS loans, max(issued_date) AS last_issued,
+             count(*) FILTER (NOT EXISTS (SELECT 1 FROM r WHERE r.issued_id = i.issued_id)) AS open_loans FROM i GROUP BY 1)
+SELECT b.isbn, CASE WHEN s.open_loans > 0 THEN 'no' WHEN s.loans > 0 THEN 'yes' ELSE b.status END AS status,
+       coalesce(s.loans, 0) AS loans, coalesce(s.open_loans, 0) AS open_loans, s.last_issued
+FROM b LEFT JOIN s ON s.isbn = b.isbn
+"""

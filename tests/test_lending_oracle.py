@@ -2,9 +2,10 @@
 
 import pytest
 
-from shelfwise.operators import desk, graph, learning, lending, members
+from shelfwise.operators import catalog, desk, graph, learning, lending, members
 from shelfwise.streaming import desk as desk_stream
 from shelfwise.plans import jobs
+from shelfwise.sources import extract
 
 from .oracle import duck_rows, same_rows
 
@@ -34,6 +35,8 @@ CASES = {
     "co_borrowing_groups": (jobs.co_borrowing_groups, graph.CO_BORROWING_GROUPS_SQL),
     "post_desk_requests": (jobs.post_desk_requests, lending.POST_DESK_REQUESTS_SQL),
     "merge_duplicate_members": (jobs.merge_duplicate_members, members.MERGE_DUPLICATE_MEMBERS_SQL),
+    "clean_catalog": (jobs.clean_catalog, catalog.CLEAN_CATALOG_SQL),
+    "post_extract_files": (jobs.post_extract_files, extract.POST_EXTRACT_FILES_SQL),
     "duplicate_member_candidates": (jobs.duplicate_member_candidates, members.DUPLICATE_MEMBER_CANDIDATES_SQL),
 }
 

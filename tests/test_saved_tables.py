@@ -24,6 +24,18 @@ def test_admitted_loans_are_read_with_the_stored_ones(spark, data_dir):
     assert open_table(spark, folder, "issued_status", "admit_issue_batch").count() == stored + admitted
 
 
+def test_loaded_rows_are_read_with_the_stored_ones(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    loads = {"books": jobs.load_book_files, "issued_status": jobs.load_loan_files, "return_status": jobs.load_return_files}
+    for name, load in loads.items():
+        expected = read_table(spark, folder, name).count() + load(spark, folder).count()
+        assert open_table(spark, folder, name, f"load_{name}_files").count() == expected
+        load(spark, folder)
+        assert open_table(spark, folder, name, f"load_{name}_files").count() == expected
+    jobs.load_extract_files(spark, folder)
+    assert open_table(spark, folder, "return_status", "load_extract_files").count() == expected
+
+
 def test_posting_again_changes_nothing(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     first = sorted(map(tuple, jobs.post_desk_requests(spark, folder).collect()), key=str)
@@ -74,6 +86,24 @@ def test_csv_text_arrives_exactly_and_bad_lines_stay_aside(spark):
         ("members", "value of reg_date")]
 
 
+def test_one_file_is_read_by_several_tasks(spark):
+    """Made-up addresses hold line breaks, quotes and commas; byte ranges cut anywhere, also inside values."""
+    folder = tempfile.mkdtemp(prefix="csv-")
+    rows = [(f"C{i}", f"n{i}", "\n".join(['x ""q"", y'] * (i % 7)) + " é", "2024-01-01") for i in range(3000)]
+    text = "".join(",".join(f'"{v}"' for v in r) + "\r\n" for r in [MEMBERS.columns, *rows]) + '"C9999","short"\r\n'
+    _file(folder, "members", text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        lines = csv.read_lines(spark, f"{folder}/members.csv", MEMBERS)
+        assert csv._text_lines(spark, f"{folder}/members.csv").select("block").distinct().count() > 10
+        found = sorted(tuple(r)[1:-1] for r in lines.filter("bad_line IS NULL").collect())
+        assert found == sorted(tuple(v.replace('""', '"') for v in r) for r in rows)
+        assert [r.bad_line for r in lines.filter("bad_line IS NOT NULL").collect()] == ['"C9999","short"']
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_tables_are_created_once(spark):
     root = tempfile.mkdtemp(prefix="tables-")
     csv.create_tables(spark, root)
