@@ -25,27 +25,32 @@ from pyspark.sql import functions as F
 from shelfwise.llm.tables import slices, stored
 from shelfwise.llm.url_filter import host_of
 
-PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>])*+)>|<[!?][^>]*>", re.S)
+#: A comment, tag or declaration. As in browsers, a quote holds a ">" only where it begins an attribute's value.
+PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
 #: Elements whose content is no markup; it ends at their own end tag.
-RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "object", "canvas"}
+RAW = {"script", "style", "textarea", "title", "iframe", "template", "svg", "canvas", "annotation", "annotation-xml"}
 #: Elements that have no content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements within a line of text; all others begin a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
-          "tt", "u", "var", "wbr", "br"}
+          "tt", "u", "var", "wbr", "br", "noscript", "object", "math", "semantics", "mi", "mn", "mo", "ms", "mtext", "mspace",
+          "mrow", "mfrac", "msqrt", "mroot", "mstyle", "mpadded", "mphantom", "msub", "msup", "msubsup", "munder", "mover",
+          "munderover", "mmultiscripts", "mtable", "mtr", "mtd"}
 #: Elements that are never main text.
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
-#: Words in a class, id or role that mark furniture.
+#: Words that mark furniture where a class, id or role has no others but neutral ones: "share-price" is text.
 MARKS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored", "promo",
          "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "aside", "complementary", "widget",
          "footer", "contentinfo", "masthead", "cookie", "cookies", "consent", "gdpr", "notice", "alert", "popup", "modal",
          "newsletter", "subscribe", "signup", "login", "search", "share", "sharing", "social", "related", "recommended",
          "comment", "comments", "disqus", "replies", "respond", "pagination", "pager", "toolbar", "hidden"}
-#: Class names with one of these words say what an element has beside it or lacks.
-ABOUT = {"with", "without", "has", "no"}
+NEUTRAL = {"area", "articles", "bar", "block", "blog", "bottom", "box", "button", "buttons", "col", "column", "container", "content",
+           "field", "form", "global", "group", "header", "icons", "id", "inner", "item", "items", "js", "left", "link", "links",
+           "list", "main", "outer", "page", "panel", "post", "posts", "primary", "reader", "right", "row", "secondary", "section",
+           "site", "slot", "stories", "thread", "top", "unit", "user", "wrap", "wrapper"}
 #: Blocks of running text.
 TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "dt", "dd", "td", "th", "figcaption"}
 #: Blocks that end an open paragraph.
@@ -55,9 +60,9 @@ BLOCKS = TEXT | {"div", "ul", "ol", "dl", "table", "section", "article", "main",
 DEPTH = 200
 #: Cells and items are counted with their table or list only: "yes" or "0" in many articles is no template.
 CELLS = {"li", "dt", "dd", "td", "th"}
-#: A box is template in this many places of its kind and of different text on its host, and in this share of them. The kinds of places: around
-#: the articles (or anywhere on a page without one), whole articles on a page, boxes and paragraphs within an article.
-PLACES, SHARES = 5, {"page": 0.01, "article": 0.3, "box": 0.01, "paragraph": 0.3}
+#: A box is template in this many places of its kind and of different text on its host, and in this share of them. The kinds of places:
+#: boxes and paragraphs around the articles (or anywhere on a page without one), whole articles on a page, boxes and paragraphs within an article.
+PLACES, SHARES = 5, {"page": 0.01, "line": 0.3, "article": 0.3, "box": 0.01, "paragraph": 0.3}
 
 
 @dataclass
@@ -82,7 +87,7 @@ def _marks(attributes: str) -> frozenset[str]:
         elif name != "aria-hidden":
             for one in value.split():
                 words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1-\2", one).lower())
-                found.update(words if ABOUT.isdisjoint(words) else ())
+                found.update(words if MARKS.union(NEUTRAL).issuperset(words) else ())
     return frozenset(found)
 
 
@@ -90,12 +95,15 @@ def parse(html: str) -> Element:
     """The elements of a page; missing end tags are supplied, stray ones and a cut-off last tag ignored."""
     root = Element("html")
     open_, at = [root], 0
-    while piece := PIECE.search(html, at):
+    last = html.rfind(">") + 1  # no tag ends after this
+    while piece := PIECE.search(html, at, last):
         if piece.start() > at:
             open_[-1].parts.append(html[at:piece.start()])
         at = piece.end()
         closing, tag, attributes = piece.groups()
         if tag is None:
+            if piece[0].startswith("<!--") and not piece[0].endswith("-->"):
+                at = len(html)
             continue
         tag = tag.lower()
         if closing:
@@ -143,11 +151,12 @@ def hash_boxes(page: Element) -> list[tuple[str, bool, int, list[int]]]:
     whole = articles(page)
     tops = {id(top) for top in whole}
     content = _text_hash(whole or [page], bool(whole))
-    places: list[tuple[str, bool, int, set[int]]] = [("page", not whole, content, set())]
+    around, every = (set(), set()), set()
+    places: list[tuple[str, bool, int, set[int]]] = [("page", not whole, content, around[0]), ("line", not whole, content, around[1])]
     if whole:
-        places.append(("article", True, content, set()))
+        places.append(("article", True, content, every))
 
-    def visit(element: Element, boxes: set[int], paragraphs: set[int] | None) -> tuple[int, bool]:
+    def visit(element: Element, boxes: set[int], paragraphs: set[int], in_article: bool) -> tuple[int, bool]:
         """The element's hash, and whether it holds an article; such boxes stay, as the article decides."""
         top = id(element) in tops
         if top:
@@ -157,22 +166,21 @@ def hash_boxes(page: Element) -> list[tuple[str, bool, int, list[int]]]:
         inner, holds = [], False
         for part in element.parts:
             if isinstance(part, Element):
-                digest, more = visit(part, *(inside if top else (boxes, paragraphs)))
+                digest, more = visit(part, *(inside if top else (boxes, paragraphs)), top or in_article)
                 inner.append(digest)
                 holds |= more
             else:
                 inner.append(" ".join(part.split()))
-        in_article = paragraphs is not None
         element.digest = xxhash.xxh3_64_intdigest(repr((element.tag, inner)), seed=in_article) - (1 << 63)
         if any(inner) and top:
-            places[1][3].add(element.digest)
+            every.add(element.digest)
         elif any(inner) and not holds and element.tag not in INLINE and not (in_article and element.tag in CELLS):
-            (paragraphs if in_article and element.tag in TEXT else boxes).add(element.digest)
+            (paragraphs if element.tag in TEXT else boxes).add(element.digest)
         return element.digest, holds or top
 
     for part in page.parts:
         if isinstance(part, Element):
-            visit(part, places[0][3], None)
+            visit(part, *around, False)
     return [(kind, read, content, sorted(boxes)) for kind, read, content, boxes in places]
 
 

@@ -1,5 +1,7 @@
 """URL rules, page text and licence notices on made-up pages."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from shelfwise.llm import html_text, licenses, url_filter
@@ -58,6 +60,27 @@ def test_article_without_furniture(spark):
     assert html_text.extract_text(pages.filter(F.lit(False))).count() == 0
 
 
+def test_article_text_survives_odd_markup():
+    """Made-up markup faults and class names that only sound like furniture."""
+    cases = {"<p>a <a href=\"x\"\">b</a> c</p><p title=it's>d</p><p>it's e</p>": "a b c\nd\nit's e",
+             "<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> be</p>": "Let x=2 be",
+             "<noscript>still here</noscript> <object>and here</object>": "still here and here",
+             "<div class=related-work>a</div><div id='share-price'>b</div><div class='search-results'>c</div>": "a\nb\nc",
+             "<div class='related-posts'>a</div><div class='socialShareButtons'>b</div><p>c</p><!-- <p>d</p> never closed": "c"}
+    for html, text in cases.items():
+        assert html_text.main_text(html_text.parse(f"<article>{html}")) == text
+    begin = time.process_time()
+    for html in ("<a " * 200_000, "text" + "<a " * 200_000 + ">", "<p>x" + "<!-" * 100_000):
+        html_text.parse(html)
+    assert time.process_time() - begin < 3
+
+
+def test_popular_paragraph_stays_on_pages_without_article(spark):
+    rows = [(i, f"http://site/{i}", page(f"<div><p>Text {i}</p>", "<p>A popular line.</p>" * (i < 5), "</div>")) for i in range(100)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "Text 0\nA popular line." and got[9] == "Text 9"
+
+
 def test_boxes_that_a_site_repeats_are_removed(spark):
     box = "<div class='x7'><p>About this site</p></div>"
     rows = [(i, f"http://site/{i}", page(box, f"<div><p>Text {i}</p></div>")) for i in range(8)]
