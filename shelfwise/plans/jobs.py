@@ -766,8 +766,7 @@ def _stored_requests(spark: SparkSession, folder: str) -> DataFrame:
 def _run_lending_stream(spark: SparkSession, folder: str, job_name: str) -> LendingRulesStream:
     out, ckpt = _stream_dirs(spark, folder, job_name)
     job = LendingRulesStream(spark, out, ckpt)
-    t = Tables(spark, folder)
-    query = job.start(_stored_requests(spark, folder), t["books"])
+    query = job.start(_stored_requests(spark, folder), lambda: read_table(spark, folder, "books"))
     query.awaitTermination()
     return job
 

@@ -3,8 +3,8 @@
 ``LendingRulesStream`` applies the issue and return rules to desk requests
 as they arrive:
 
-* redelivered requests are dropped by a streaming ``dropDuplicates`` on
-  ``seq``, whose state lives in the query checkpoint;
+* redelivered requests are dropped by their ``seq``; the numbers decided so far
+  are kept as bitmaps, in which a full stretch of the log is one small row;
 * every micro-batch is decided by the same vectorised replay as the batch
   job (:func:`shelfwise.operators.lending.replay_loan_events`), starting
   from each copy's availability after the earlier micro-batches;
@@ -18,7 +18,8 @@ micro-batch id with dynamic partition overwrite, so a micro-batch that is
 retried after a failure replaces its own output. Nothing is decided twice or
 skipped, whatever the split into micro-batches and however often the job is
 stopped and restarted. Order is ``seq`` within a micro-batch and arrival
-between micro-batches.
+between micro-batches: a request that comes after a later one was decided is
+judged by the copy's state at that time, since no decision is taken back.
 
 ``DailyDeskActivity`` counts distinct requests per UTC day and kind. A
 48-hour event-time watermark bounds the dedup and count state: a day is
@@ -27,6 +28,8 @@ final once the latest request seen is 48 hours past its end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +40,8 @@ from shelfwise.functions.scans import DEFAULT_WIDTH
 from shelfwise.operators.lending import (apply_statuses, final_availability, issue_message, replay_loan_events,
                                          return_message)
 
+#: Numbers in one bucket of Spark's bitmap functions.
+BUCKET = 32_768
 DECISION_COLUMNS = ["seq", "request_id", "isbn", "kind", "decision", "reason"]
 
 
@@ -72,6 +77,26 @@ def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return empty
 
 
+def _merged_bits(state: DataFrame) -> DataFrame:
+    """One row per ``bucket`` with all its ``bits``; null stands for a full one."""
+    merged = state.groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits"), F.bool_or(F.col("bits").isNull()).alias("full"))
+    full = F.col("full") | (F.bitmap_count("bits") == BUCKET)
+    return merged.select("bucket", F.when(~full, F.col("bits")).alias("bits"))
+
+
+def _unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Rows of ``batch`` whose ``seq`` isn't set in ``seen``."""
+    if seen is None:
+        return batch
+    placed = batch.withColumn("_bucket", F.bitmap_bucket_number("seq"))
+    state = seen.join(placed.select(F.col("_bucket").alias("bucket")).distinct(), "bucket", "left_semi")
+    state = state.select(F.col("bucket").alias("_bucket"), F.col("bits").alias("_bits"), F.lit(True).alias("_known"))
+    place = F.bitmap_bit_position("seq")
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    old = F.col("_known") & (F.col("_bits").isNull() | (F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1))
+    return placed.join(state, "_bucket", "left").filter(~F.coalesce(old, F.lit(False))).select(*batch.columns)
+
+
 class LendingRulesStream:
     """Continuous lending rules: decisions, rejection messages and availability under ``output``."""
 
@@ -82,7 +107,6 @@ class LendingRulesStream:
         self.checkpoint = checkpoint
         self.snapshot_every = snapshot_every
         self.width = width
-        self._books: DataFrame | None = None
 
     @property
     def decisions_path(self) -> str:
@@ -96,39 +120,61 @@ class LendingRulesStream:
         return f"{self.output}/state/gen={batch_id // self.snapshot_every}"
 
     def _read(self, path: str) -> DataFrame | None:
+        """What was written to ``path``; None only if nothing was. An unreadable state must stop the stream."""
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:  # nothing written there yet
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def availability_before(self, batch_id: int) -> DataFrame | None:
-        """(isbn, status) of every copy a micro-batch before ``batch_id`` touched.
+    def _before(self, batch_id: int, snapshot: str, deltas: str) -> DataFrame | None:
+        """State rows as of the start of a micro-batch, with the ``batch_id`` that wrote them (-1: the snapshot).
 
         State is kept in generations of ``snapshot_every`` batches: the batch
         that opens a generation writes a full snapshot, the others write only
-        the copies they touched. Reading it costs one snapshot and fewer than
+        what they changed. Reading it costs one snapshot and fewer than
         ``snapshot_every`` small deltas, however long the stream has run.
         """
         if batch_id == 0:
             return None
         gen = self._generation(batch_id - 1)
-        parts = []
-        snapshot = self._read(f"{gen}/snapshot")
-        if snapshot is not None:
-            parts.append(snapshot.select("isbn", "status", F.lit(-1).cast("long").alias("batch_id")))
-        deltas = self._read(f"{gen}/deltas")
-        if deltas is not None:
-            parts.append(deltas.filter(F.col("batch_id") < batch_id).select("isbn", "status", "batch_id"))
-        if not parts:
-            return None
-        state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return state.groupBy("isbn").agg(F.max_by("status", "batch_id").alias("status"))
+        full, changed = self._read(f"{gen}/{snapshot}"), self._read(f"{gen}/{deltas}")
+        parts = [full.withColumn("batch_id", F.lit(-1).cast("long"))] if full is not None else []
+        if changed is not None:
+            parts.append(changed.withColumn("batch_id", F.col("batch_id").cast("long")).filter(F.col("batch_id") < batch_id))
+        return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0] if parts else None
+
+    def availability_before(self, batch_id: int) -> DataFrame | None:
+        """(isbn, status) of every copy a micro-batch before ``batch_id`` touched."""
+        state = self._before(batch_id, "snapshot", "deltas")
+        return state.groupBy("isbn").agg(F.max_by("status", "batch_id").alias("status")) if state is not None else None
+
+    def seen_before(self, batch_id: int) -> DataFrame | None:
+        """The ``seq`` numbers decided before ``batch_id``: ``bits`` of each ``bucket`` of 32,768, null where all are set.
+
+        So a log without gaps costs one small row per bucket, and any other one bit per number.
+        """
+        state = self._before(batch_id, "seen", "seen-deltas")
+        return _merged_bits(state) if state is not None else None
+
+    def _save(self, batch_id: int, before: DataFrame | None, change: DataFrame, merge: Callable[[DataFrame], DataFrame],
+              snapshot: str, deltas: str) -> None:
+        """Writes the state after a batch: all of it if the batch opens a generation, else what changed."""
+        if batch_id % self.snapshot_every:
+            _write_batch(change, f"{self._generation(batch_id)}/{deltas}", batch_id)
+            return
+        after = change.withColumn("batch_id", F.lit(batch_id))
+        if before is not None:
+            after = before.withColumn("batch_id", F.lit(-1)).unionByName(after)
+        merge(after).write.mode("overwrite").parquet(f"{self._generation(batch_id)}/{snapshot}")
 
     def _sink(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        seen = self.seen_before(batch_id)
+        batch = _unseen(batch.dropDuplicates(["seq"]), seen).persist()
         try:
             touched = batch.select("isbn").filter(F.col("isbn").isNotNull()).distinct()
-            books = self._books.join(touched, "isbn", "left_semi")
+            books = self._books().select("isbn", "status").join(touched, "isbn", "left_semi")
             prior = self.availability_before(batch_id)
             if prior is not None:
                 books = apply_statuses(books, prior)
@@ -139,23 +185,18 @@ class LendingRulesStream:
             written = (written.select(*DECISION_COLUMNS) if written is not None
                        else decisions.limit(0))
             _write_batch(rejection_alerts(written), self.alerts_path, batch_id)
-            delta = final_availability(written)
-            if batch_id % self.snapshot_every == 0:
-                # this batch opens a generation: write the full state after it
-                after = delta.withColumn("batch_id", F.lit(batch_id))
-                if prior is not None:
-                    after = prior.withColumn("batch_id", F.lit(-1)).unionByName(after)
-                full = after.groupBy("isbn").agg(F.max_by("status", "batch_id").alias("status"))
-                full.write.mode("overwrite").parquet(f"{self._generation(batch_id)}/snapshot")
-            else:
-                _write_batch(delta, f"{self._generation(batch_id)}/deltas", batch_id)
+            self._save(batch_id, prior, final_availability(written),
+                       lambda rows: rows.groupBy("isbn").agg(F.max_by("status", "batch_id").alias("status")), "snapshot", "deltas")
+            bits = (batch.groupBy(F.bitmap_bucket_number("seq").alias("bucket"))
+                    .agg(F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("bits")))
+            self._save(batch_id, seen, bits, _merged_bits, "seen", "seen-deltas")
         finally:
             batch.unpersist()
 
-    def start(self, requests: DataFrame, books: DataFrame, available_now: bool = True):
-        self._books = books.select("isbn", "status")
-        writer = (requests.dropDuplicates(["seq"]).writeStream
-                  .option("checkpointLocation", self.checkpoint)
+    def start(self, requests: DataFrame, books: DataFrame | Callable[[], DataFrame], available_now: bool = True):
+        """Start deciding ``requests``. A function that opens the books is called for each micro-batch, so new copies count."""
+        self._books = books if callable(books) else lambda: books
+        writer = (requests.writeStream.option("checkpointLocation", self.checkpoint)
                   .foreachBatch(self._sink))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import lending
 from shelfwise.sources.tables import Tables
-from shelfwise.streaming.desk import DailyDeskActivity, LendingRulesStream, request_stream
+from shelfwise.streaming.desk import DailyDeskActivity, LendingRulesStream, _merged_bits, _unseen, request_stream
 
 
 def _split_into_files(spark, events, folder, bounds):
@@ -54,6 +54,18 @@ def test_stream_equals_replay_across_restarts(spark, data_dir, snapshot_every):
     assert len(alerts) == sum(1 for g in got if g[2] in ("not_available", "not_borrowed"))
 
 
+def test_numbers_seen_are_kept_as_bits(spark):
+    numbers = lambda *ranges: spark.createDataFrame([(n,) for r in ranges for n in r], "seq long")
+    bits = lambda df: df.groupBy(F.bitmap_bucket_number("seq").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("bits"))
+    first, second = numbers(range(1, 20_000), range(40_000, 50_000, 3)), numbers(range(20_000, 32_769), [99_999])
+    state = _merged_bits(bits(first).unionByName(bits(second)))
+    assert state.filter("bits IS NULL").count() == 1  # 1 to 32,768 without a gap
+    asked = numbers(range(0, 100_001))
+    known = {r.seq for r in first.unionByName(second).collect()}
+    assert {r.seq for r in _unseen(asked, state).collect()} == set(range(100_001)) - known
+
+
 def test_daily_activity_counts_distinct_requests(spark, data_dir):
     scratch = tempfile.mkdtemp(prefix="stream-test-")
     t = Tables(spark, f"{data_dir}/odd")
