@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage reads what the one before it wrote, so a failed run loses one stage at
-most. Run it with ``run(spark, folder)`` on a folder that holds the tables
+Each stage writes its result and the next one reads it, so a lost executor costs
+tasks of one stage only. A run that is stopped begins anew. Run it with ``run(spark, folder)`` on a folder that holds the tables
 ``documents`` and ``benchmark``.
 """
 
