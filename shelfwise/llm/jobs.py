@@ -57,10 +57,14 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected grade of every document: 0 toxic, 1 poor, 2 good, learned from the labelled ones."""
+    """Expected grade of every document (0 toxic, 1 poor, 2 good, learned from the labelled ones), and two verdicts.
+
+    ``kept`` documents are probably not toxic; ``good`` ones are probably of good quality too.
+    """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
-    return ordinal.grade_documents(docs, ordinal.fit_grades(docs, labels.select("doc_id", grade.alias("grade"))))
+    model = ordinal.fit_grades(docs, labels.select("doc_id", grade.alias("grade")))
+    return ordinal.grade_documents(docs, model, {"kept": 1, "good": 2})
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ relative nor a mere part of the notice is reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -25,6 +26,11 @@ from shelfwise.llm.tables import slices
 WORD = re.compile(r"\w+")
 
 
+def lowered(text: str) -> str:
+    """``text`` in lower case, letter for letter: only İ has a longer lower case, and becomes a plain i."""
+    return text.replace("İ", "i").lower()
+
+
 class Matcher:
     """Finds passages of a text that are like one of ``templates`` (license, text)."""
 
@@ -32,50 +38,62 @@ class Matcher:
         self.likeness, self.templates = likeness, []
         self.owners: dict[tuple[str, str], list[int]] = defaultdict(list)
         for i, (license_id, text) in enumerate(templates):
-            words = WORD.findall(text.lower())
+            words = WORD.findall(lowered(text))
             bigrams = Counter(zip(words, words[1:]))
             self.templates.append((license_id, bigrams, len(words) - 1))
             for pair in bigrams:
                 self.owners[pair].append(i)
 
+    def passages(self, words: list[str], at: list[int], template: int) -> Iterator[tuple[float, float, int, int, str]]:
+        """(score, Dice coefficient, first and end word, license) of the passages like a template, given where its bigrams are.
+
+        While the longest passage allowed moves along the text, a count of the
+        bigrams that it shares tells the beginnings at which a match is possible.
+        """
+        license_id, bigrams, size = self.templates[template]
+        fewest, most = (size * r for r in (self.likeness / (2 - self.likeness), (2 - self.likeness) / self.likeness))
+        fewest -= 1e-9
+        pairs = [(words[i], words[i + 1]) for i in at]
+        seen, shared, stop = dict.fromkeys(bigrams, 0), 0, 0
+        for a, first in enumerate(at):
+            while stop < len(at) and at[stop] - first + 1 <= most:
+                seen[pairs[stop]] += 1
+                shared += seen[pairs[stop]] <= bigrams[pairs[stop]]
+                stop += 1
+            if shared >= fewest:
+                left, common = dict(bigrams), 0
+                for b in range(a, stop):
+                    if left[pairs[b]]:
+                        left[pairs[b]] -= 1
+                        common += 1
+                    length = at[b] - first + 1
+                    dice = 2 * common / (length + size)
+                    if length >= fewest and dice >= self.likeness:
+                        yield 3 * common - length - size, dice, first, at[b] + 2, license_id
+            shared -= seen[pairs[a]] <= bigrams[pairs[a]]
+            seen[pairs[a]] -= 1
+
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
         """(license, Dice coefficient, first and end character) of each match; the best ones where they overlap."""
-        words = WORD.findall(text.lower())
+        low = lowered(text)
+        words = WORD.findall(low)
         owners, places = self.owners, defaultdict(list)
         for i in [i for i, pair in enumerate(zip(words, words[1:])) if pair in owners]:
             for template in owners[words[i], words[i + 1]]:
                 places[template].append(i)
         found = []
         for template, at in places.items():
-            license_id, bigrams, size = self.templates[template]
-            fewest, most = (size * r for r in (self.likeness / (2 - self.likeness), (2 - self.likeness) / self.likeness))
-            more = int(fewest - 1e-9)  # a match shares this many bigrams besides its first
-            for a in range(len(at) - more):
-                if at[a + more] - at[a] >= most:
-                    continue
-                left, shared = dict(bigrams), 0
-                for b in at[a:]:
-                    length = b - at[a] + 1
-                    if length > most:
-                        break
-                    pair = words[b], words[b + 1]
-                    if left[pair]:
-                        left[pair] -= 1
-                        shared += 1
-                    dice = 2 * shared / (length + size)
-                    if length >= fewest and dice >= self.likeness:
-                        found.append((3 * shared - length - size, dice, at[a], b + 2, license_id))
+            if len(at) >= self.templates[template][2] * self.likeness / (2 - self.likeness) - 1e-9:
+                found += self.passages(words, at, template)
         if not found:
             return []
-        spans = [m.span() for m in WORD.finditer(text)]
-        if len(spans) != len(words):  # lower-casing changed a word's extent
-            spans = [m.span() for m in WORD.finditer(text.lower())]
-        taken, best = [], []
-        for _, dice, first, end, license_id in sorted(found, key=lambda m: (-m[0], -m[1], m[2])):
-            if all(end <= a or first >= b for a, b in taken):
-                taken.append((first, end))
-                best.append((license_id, dice, spans[first][0], spans[end - 1][1]))
-        return sorted(best, key=lambda m: m[2])
+        spans = [m.span() for m in WORD.finditer(low)]
+        best: list[tuple[int, int, str, float]] = []  # in order of place, so only the neighbours can overlap
+        for _, dice, first, end, license_id in sorted(found, key=lambda m: (-m[0], -m[1], *m[2:])):
+            i = bisect(best, (first, end))
+            if (i == 0 or best[i - 1][1] <= first) and (i == len(best) or end <= best[i][0]):
+                best.insert(i, (first, end, license_id, dice))
+        return [(license_id, dice, spans[first][0], spans[end - 1][1]) for first, end, license_id, dice in best]
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness: float = 0.8) -> DataFrame:

@@ -12,7 +12,7 @@ smallest hash; every document is scored.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -106,11 +106,12 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, max_rows: int = 10_000) -> O
     return fit_ordinal(rows, found.column("grade").to_numpy())
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, at_least: int = 1, chance: float = 0.5) -> DataFrame:
-    """``doc_id``, ``expected_grade``, ``p_above`` (per threshold) and ``kept`` of each row of ``docs``.
+def grade_documents(docs: DataFrame, model: OrdinalModel, at_least: Mapping[str, int], chance: float = 0.5) -> DataFrame:
+    """``doc_id``, ``expected_grade``, ``p_above`` (per threshold) and one verdict per entry of ``at_least`` for each row of ``docs``.
 
-    A document is kept when its chance of grade ``at_least`` or more is
-    ``chance`` or more. Null and empty texts are scored as texts without tokens.
+    A verdict is true when the chance of its grade or a higher one is ``chance``
+    or more; grades above those the model knows are never reached. Null and
+    empty texts are scored as texts without tokens.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +121,6 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, at_least: int = 1, cha
                                               pa.array(above, pa.list_(pa.float64()))],
                                              names=["doc_id", "expected_grade", "p_above"])
 
+    verdicts = {name: F.coalesce(F.get("p_above", F.lit(grade - 1)) >= chance, F.lit(False)) for name, grade in at_least.items()}
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(run, "doc_id long, expected_grade double, p_above array<double>")
-            .withColumn("kept", F.col("p_above")[at_least - 1] >= chance))
+            .mapInArrow(run, "doc_id long, expected_grade double, p_above array<double>").withColumns(verdicts))

@@ -76,11 +76,14 @@ def test_grades_of_held_out_documents(spark):
         grades.append(grade)
     docs = documents(spark, [*texts, *ODD_TEXTS])
     ratings = spark.createDataFrame([*enumerate(grades[:600]), (601, None)], "doc_id long, grade int")
-    rows = {r.doc_id: r for r in ordinal.grade_documents(docs, ordinal.fit_grades(docs, ratings)).collect()}
+    verdicts = {"kept": 1, "good": 2, "better": 3}  # nothing was rated better
+    rows = {r.doc_id: r for r in ordinal.grade_documents(docs.unionByName(docs), ordinal.fit_grades(docs, ratings), verdicts).collect()}
     assert len(rows) == len(texts) + len(ODD_TEXTS)
     assert all(a >= b for r in rows.values() for a, b in [r.p_above])
     held_out = range(600, 900)
     assert sum(round(rows[i].expected_grade) == grades[i] for i in held_out) >= 0.95 * len(held_out)
     assert sum(rows[i].kept == (grades[i] > 0) for i in held_out) >= 0.95 * len(held_out)
+    assert sum(rows[i].good == (grades[i] > 1) for i in held_out) >= 0.95 * len(held_out)
+    assert not any(r.better for r in rows.values())
     unrated = ordinal.fit_grades(docs, ratings.filter(F.lit(False)))
-    assert ordinal.grade_documents(docs.filter(F.lit(False)), unrated).count() == 0
+    assert ordinal.grade_documents(docs.filter(F.lit(False)), unrated, verdicts).count() == 0

@@ -1,6 +1,8 @@
 """URL rules, page text and licence notices on made-up pages."""
 
+import random
 import time
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -138,3 +140,54 @@ def test_notices_are_told_from_their_relatives():
     matcher = licenses.Matcher(licenses.TEMPLATES, 0.8)
     assert {text: [m[0] for m in matcher.find(f"{prose(1, 30)} {text} {prose(2, 30)}")] for text in notices} \
         == {text: [name] for text, name in notices.items()}
+
+
+def plain_notices(text, templates, likeness):
+    """Every stretch of words is compared with every template; the best ones are taken first."""
+    spans = [m.span() for m in licenses.WORD.finditer(text)]
+    words, found, taken = [text[a:b].lower() for a, b in spans], [], []
+    for name, template in templates:
+        other = licenses.WORD.findall(template.lower())
+        other = Counter(zip(other, other[1:]))
+        for a in range(len(words)):
+            for b in range(a + 2, len(words) + 1):
+                own = Counter(zip(words[a:b], words[a + 1:b]))
+                shared, both = (own & other).total(), own.total() + other.total()
+                if 2 * shared / both >= likeness:
+                    found.append((both - 3 * shared, -2 * shared / both, a, b, name))
+    for _, dice, a, b, name in sorted(found):
+        if all(b <= c or d <= a for c, d, *_ in taken):
+            taken.append((a, b, name, -dice))
+    return [(name, dice, spans[a][0], spans[b - 1][1]) for a, b, name, dice in sorted(taken)]
+
+
+def test_notices_equal_a_plain_search():
+    rng = random.Random(8)
+    templates = [(f"L{i}", " ".join(rng.choices("abcde", k=rng.randint(3, 9)))) for i in range(6)]
+    matcher, matches = licenses.Matcher(templates, 0.8), 0
+    for _ in range(300):
+        text = " ".join(rng.choices(["a", "B", "c", "d", "e", "İ", rng.choice(templates)[1]], k=rng.randint(0, 14)))
+        got = matcher.find(text)
+        assert got == plain_notices(text, templates, 0.8)
+        matches += len(got)
+    assert matches > 300
+
+
+def test_notices_keep_their_places_behind_unusual_letters():
+    changed = [c for c in map(chr, range(0x110000)) if len(licenses.lowered(c)) != 1]
+    text = "İİİİ Released under the MIT license!"
+    (name, _, start, stop), = licenses.Matcher(licenses.TEMPLATES, 0.8).find(text)
+    assert changed == [] and name == "MIT" and text[start:stop] == "Released under the MIT license"
+
+
+def test_long_texts_full_of_notices_take_time_in_proportion():
+    matcher = licenses.Matcher(licenses.TEMPLATES, 0.8)
+    half = " ".join(next(t for n, t in licenses.TEMPLATES if t.startswith("Permission is hereby")).split()[:25])
+
+    def seconds(text):
+        start = time.process_time()
+        matcher.find(text)
+        return time.process_time() - start
+
+    for line in ("Released under the MIT license. ", half + " and so on. "):
+        assert seconds(line * 1200) < 12 * seconds(line * 300) + 0.5
