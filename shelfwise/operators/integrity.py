@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.contracts import FOREIGN_KEYS, ID_PATTERNS, LENDING_TABLES, STATUS_VALUES
@@ -98,18 +98,33 @@ def width_violations(tables: Tables) -> DataFrame:
     return _union(parts)
 
 
+def _named_values(table: str, with_key: bool) -> Column:
+    """A row's references as an array of (column_name, parent, value, stored); with its own key, which is stored, if asked."""
+    found = [(col, parent, False) for child, col, parent, _, _ in FOREIGN_KEYS if child == table]
+    if with_key:
+        found.append((LENDING_TABLES[table].key, table, True))
+    return F.array(*[F.struct(F.lit(col).alias("column_name"), F.lit(parent).alias("parent"), F.col(col).alias("value"),
+                              F.lit(stored).alias("stored")) for col, parent, stored in found])
+
+
 def orphan_references(tables: Tables) -> DataFrame:
-    """Non-null references whose value matches no parent key (exact text)."""
-    parts = []
-    for child, col, parent, parent_key, _action in FOREIGN_KEYS:
-        key = _row_key_column(child)
-        c = tables[child].select(key, col).filter(F.col(col).isNotNull())
-        p = tables[parent].select(F.col(parent_key).alias("_pk")).filter(F.col("_pk").isNotNull())
-        found = (c.join(p, c[col] == p["_pk"], "left_anti")
-                 .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-                         F.col(key).alias("row_key"), F.col(col).alias("missing_value")))
-        parts.append(_one_row_per_key(child, found))
-    return _union(parts)
+    """Non-null references whose value matches no parent key (exact text).
+
+    Keys and references of all tables are reduced to distinct values in one
+    aggregation, which tells the values without a parent; a second scan finds
+    the rows that hold them. So each table is read twice, however many
+    references it has, and rows without a violation are never shuffled.
+    """
+    parents = {parent for _, _, parent, _, _ in FOREIGN_KEYS}
+    values = _union([tables[name].select(F.explode(_named_values(name, name in parents)).alias("v")).select("v.*")
+                     for name in LENDING_TABLES if name in parents or any(name == fk[0] for fk in FOREIGN_KEYS)])
+    missing = (values.filter("value IS NOT NULL").groupBy("parent", "value").agg(F.max("stored").alias("stored"))
+               .filter(~F.col("stored")).select("parent", "value"))
+    references = _union([tables[child].select(F.lit(child).alias("table_name"), F.col(_row_key_column(child)).alias("row_key"),
+                                              F.explode(_named_values(child, False)).alias("v"))
+                         for child in dict.fromkeys(fk[0] for fk in FOREIGN_KEYS)]).select("table_name", "row_key", "v.*")
+    return (references.join(missing, ["parent", "value"])
+            .select("table_name", "column_name", "row_key", F.col("value").alias("missing_value")).distinct())
 
 
 def check_foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_key: str) -> DataFrame:
