@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage writes its result and the next one reads it, so a lost executor costs
-tasks of one stage only. A run that is stopped begins anew. Run it with ``run(spark, folder)`` on a folder that holds the tables
-``documents`` and ``benchmark``.
+tasks of one stage only. Run it with ``run(spark, folder)`` on a folder that holds
+the tables ``documents`` and ``benchmark``. A run with a name can be stopped and
+called again: it goes on after the last stage that it finished.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm.decontaminate import drop_leaked
@@ -15,7 +18,8 @@ from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.repetition import keep_unrepetitive
 from shelfwise.llm.simhash import keep_one_per_group
 from shelfwise.llm.suffixes import cut_repeats
-from shelfwise.llm.tables import stored
+from shelfwise.session import checkpoint_dir
+from shelfwise.sources.sinks import commit_tables, latest_commit, read_committed
 from shelfwise.sources.tables import read_table
 
 
@@ -53,9 +57,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The result of all stages, each written as Parquet and read again by the next."""
+def run(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """The result of all stages, each written as Parquet and read again by the next.
+
+    The stages of a run are kept under ``name`` in the shared checkpoint folder,
+    and those that are finished aren't run again. So a name stands for one input:
+    take a new one when the documents change. Without a name everything is run.
+    """
+    root = f"{checkpoint_dir(spark)}/corpus-pipeline-{name or uuid.uuid4().hex}"
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    for title, stage in STAGES:
+        table = title.replace(" ", "-")
+        if latest_commit(spark, root, table) is None:
+            commit_tables(spark, root, {table: stage(spark, docs, folder)})
+        docs = read_committed(spark, root, table)
     return docs
