@@ -1,5 +1,7 @@
 """The stages from documents to sequences, one after the other."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.rows import prose
 
@@ -16,3 +18,25 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {p.doc_id for p in pieces} == {0, 1, 7, 8}
     whole = {p.doc_id: p.doc_tokens for p in pieces}
     assert whole[8] < 0.8 * whole[7]  # the second copy of the passage is cut
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    texts = ["a", "b", None, "c"]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    calls, broken = [], [True]
+
+    def stage(name):
+        def drop_first(spark, docs, folder):
+            calls.append(name)
+            if name == "third" and broken:
+                raise RuntimeError(broken.pop())
+            return docs.filter(docs.doc_id > len(set(calls)) - 1)
+        return name, drop_first
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(n) for n in ("first", "second", "third")])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, str(tmp_path), "stopped")
+    assert [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path), "stopped").collect()] == [3]
+    assert calls == ["first", "second", "third", "third"]
+    assert [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [3]
+    assert len(calls) == 7
