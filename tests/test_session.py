@@ -6,6 +6,7 @@ from shelfwise.session import dataset_dir
 
 WRITING_JOBS = [
     "active_members",
+    "admit_return_batch",
 ]
 
 
