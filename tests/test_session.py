@@ -7,6 +7,7 @@ from shelfwise.session import dataset_dir
 WRITING_JOBS = [
     "active_members",
     "admit_return_batch",
+    "admit_issue_batch",
 ]
 
 
