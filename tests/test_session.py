@@ -8,6 +8,7 @@ WRITING_JOBS = [
     "active_members",
     "admit_return_batch",
     "admit_issue_batch",
+    "branch_performance",
 ]
 
 
