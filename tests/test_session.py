@@ -9,6 +9,7 @@ WRITING_JOBS = [
     "admit_return_batch",
     "admit_issue_batch",
     "branch_performance",
+    "backfill_return_isbn",
 ]
 
 
