@@ -10,6 +10,7 @@ WRITING_JOBS = [
     "admit_issue_batch",
     "branch_performance",
     "backfill_return_isbn",
+    "build_lending_database",
 ]
 
 
