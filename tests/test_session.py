@@ -11,6 +11,7 @@ WRITING_JOBS = [
     "branch_performance",
     "backfill_return_isbn",
     "build_lending_database",
+    "clean_catalog",
 ]
 
 
