@@ -12,6 +12,7 @@ WRITING_JOBS = [
     "backfill_return_isbn",
     "build_lending_database",
     "clean_catalog",
+    "book_issues_summary",
 ]
 
 
