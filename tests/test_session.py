@@ -13,6 +13,7 @@ WRITING_JOBS = [
     "build_lending_database",
     "clean_catalog",
     "book_issues_summary",
+    "delete_employees_set_null",
 ]
 
 
