@@ -14,6 +14,7 @@ WRITING_JOBS = [
     "clean_catalog",
     "book_issues_summary",
     "delete_employees_set_null",
+    "high_rental_books",
 ]
 
 
