@@ -15,6 +15,7 @@ WRITING_JOBS = [
     "book_issues_summary",
     "delete_employees_set_null",
     "high_rental_books",
+    "load_book_files",
 ]
 
 
