@@ -16,6 +16,7 @@ WRITING_JOBS = [
     "delete_employees_set_null",
     "high_rental_books",
     "load_book_files",
+    "integrity_audit",
 ]
 
 
