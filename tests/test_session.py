@@ -17,6 +17,7 @@ WRITING_JOBS = [
     "high_rental_books",
     "load_book_files",
     "integrity_audit",
+    "load_extract_files",
 ]
 
 
