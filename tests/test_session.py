@@ -18,6 +18,7 @@ WRITING_JOBS = [
     "load_book_files",
     "integrity_audit",
     "load_extract_files",
+    "load_loan_files",
 ]
 
 
