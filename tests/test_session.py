@@ -19,6 +19,7 @@ WRITING_JOBS = [
     "integrity_audit",
     "load_extract_files",
     "load_loan_files",
+    "load_return_files",
 ]
 
 
