@@ -20,6 +20,7 @@ WRITING_JOBS = [
     "load_extract_files",
     "load_loan_files",
     "load_return_files",
+    "load_member_files",
 ]
 
 
