@@ -21,6 +21,7 @@ WRITING_JOBS = [
     "load_loan_files",
     "load_return_files",
     "load_member_files",
+    "load_table_files",
 ]
 
 
