@@ -22,6 +22,7 @@ WRITING_JOBS = [
     "load_return_files",
     "load_member_files",
     "load_table_files",
+    "merge_duplicate_members",
 ]
 
 
