@@ -23,6 +23,7 @@ WRITING_JOBS = [
     "load_member_files",
     "load_table_files",
     "merge_duplicate_members",
+    "member_fines",
 ]
 
 
