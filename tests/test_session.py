@@ -24,6 +24,7 @@ WRITING_JOBS = [
     "load_table_files",
     "merge_duplicate_members",
     "member_fines",
+    "merge_member_files",
 ]
 
 
