@@ -25,6 +25,7 @@ WRITING_JOBS = [
     "merge_duplicate_members",
     "member_fines",
     "merge_member_files",
+    "post_desk_requests",
 ]
 
 
