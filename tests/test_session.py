@@ -26,6 +26,7 @@ WRITING_JOBS = [
     "member_fines",
     "merge_member_files",
     "post_desk_requests",
+    "post_extract_files",
 ]
 
 
