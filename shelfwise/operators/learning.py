@@ -19,35 +19,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import date_lit
-from shelfwise.operators.loans import distinct_loans
+from shelfwise.operators.loans import distinct_loans, returns_per_loan
+from shelfwise.sources.sinks import stored
 
 _NUMERIC = ["price", "member_loans", "tenure_days", "account_loans_log", "issue_month", "issue_weekday"]
 
 
-def loan_features(issued: DataFrame, members: DataFrame, books: DataFrame, employees: DataFrame) -> DataFrame:
-    """One row per dated loan with model features.
+def loan_features(issued: DataFrame, returns: DataFrame, members: DataFrame, books: DataFrame,
+                  employees: DataFrame) -> DataFrame:
+    """One row per dated loan with model features, ``first_return_date`` and ``returned``, whether any return names it.
 
     Copy: category and rental price. Member: number of loans and days since
     registration at issue. Account: its branch and (log) number of loans
     handled, which singles out the self-service kiosk. Calendar: month and
     weekday of issue.
+
+    Training reads its input many times, so the rows are stored. On the way
+    loans move once each to their returns, members and copies; the accounts
+    are stored first, so Spark knows that they are few and sends them to the loans.
     """
-    loans = distinct_loans(issued.select("issued_id", "issued_member_id", "issued_date", "issued_book_isbn",
-                                         "issued_emp_id").filter(F.col("issued_date").isNotNull()))
-    per_member = (loans.filter(F.col("issued_member_id").isNotNull()).groupBy("issued_member_id")
-                  .agg(F.count(F.lit(1)).alias("member_loans")))
-    per_account = (loans.filter(F.col("issued_emp_id").isNotNull()).groupBy("issued_emp_id")
-                   .agg(F.count(F.lit(1)).alias("account_loans")))
-    b = books.select(F.col("isbn").alias("_isbn"), "category", F.col("rental_price").cast("double").alias("price"))
-    m = members.select(F.col("member_id").alias("_mid"), "reg_date")
-    e = employees.select(F.col("emp_id").alias("_emp"), "branch_id")
-    f = (loans.join(per_member, "issued_member_id", "left")
-              .join(per_account, "issued_emp_id", "left")
-              .join(b, loans["issued_book_isbn"] == b["_isbn"], "left")
-              .join(m, loans["issued_member_id"] == m["_mid"], "left")
-              .join(e, loans["issued_emp_id"] == e["_emp"], "left"))
-    return f.select(
-        "issued_id", "issued_member_id", "issued_date", "issued_book_isbn", "issued_emp_id",
+    dated = issued.select("issued_id", "issued_member_id", "issued_date", "issued_book_isbn",
+                          "issued_emp_id").filter(F.col("issued_date").isNotNull())
+    loans = stored(distinct_loans(dated.repartition("issued_id")).join(returns_per_loan(returns), "issued_id", "left")
+                   .withColumn("returned", F.col("return_rows").isNotNull()).drop("return_rows"), "dated-loans")
+    m = (loans.filter(F.col("issued_member_id").isNotNull()).groupBy("issued_member_id")
+         .agg(F.count(F.lit(1)).alias("member_loans"))
+         .join(members.select(F.col("member_id").alias("issued_member_id"), "reg_date"), "issued_member_id", "left"))
+    e = stored(loans.filter(F.col("issued_emp_id").isNotNull()).groupBy("issued_emp_id")
+               .agg(F.count(F.lit(1)).alias("account_loans"))
+               .join(employees.select(F.col("emp_id").alias("issued_emp_id"), "branch_id"), "issued_emp_id", "left"),
+               "loan-accounts")
+    b = books.select(F.col("isbn").alias("issued_book_isbn"), "category", F.col("rental_price").cast("double").alias("price"))
+    f = loans.join(e, "issued_emp_id", "left").join(m, "issued_member_id", "left").join(b, "issued_book_isbn", "left")
+    return stored(f.select(
+        "issued_id", "issued_member_id", "issued_date", "issued_book_isbn", "first_return_date", "returned",
         F.coalesce("category", F.lit("(none)")).alias("category"),
         F.coalesce("branch_id", F.lit("(none)")).alias("branch_id"),
         F.coalesce("price", F.lit(0.0)).alias("price"),
@@ -55,7 +60,7 @@ def loan_features(issued: DataFrame, members: DataFrame, books: DataFrame, emplo
         F.coalesce(F.datediff("issued_date", "reg_date"), F.lit(0)).cast("double").alias("tenure_days"),
         F.log1p(F.coalesce("account_loans", F.lit(0))).alias("account_loans_log"),
         F.month("issued_date").cast("double").alias("issue_month"),
-        F.dayofweek("issued_date").cast("double").alias("issue_weekday"))
+        F.dayofweek("issued_date").cast("double").alias("issue_weekday")), "loan-features")
 
 
 def _risk_pipeline() -> Pipeline:
@@ -67,11 +72,9 @@ def _risk_pipeline() -> Pipeline:
     ])
 
 
-def late_return_training_set(features: DataFrame, returns: DataFrame, days: int = 30) -> DataFrame:
+def late_return_training_set(features: DataFrame, days: int = 30) -> DataFrame:
     """Closed loans labelled 1 when the first return came more than ``days`` days after issue."""
-    first = (returns.filter(F.col("issued_id").isNotNull() & F.col("return_date").isNotNull())
-             .groupBy("issued_id").agg(F.min("return_date").alias("_first")))
-    closed = features.join(first, "issued_id", "inner").withColumn("_days", F.datediff("_first", "issued_date"))
+    closed = features.withColumn("_days", F.datediff("first_return_date", "issued_date"))
     return closed.filter(F.col("_days") >= 0).withColumn("label", (F.col("_days") > days).cast("double"))
 
 
@@ -87,10 +90,9 @@ def late_return_risk(issued: DataFrame, returns: DataFrame, members: DataFrame,
     are those no return names; ``days_open`` is measured to ``as_of`` and
     ``already_overdue`` marks loans past the limit whatever the score.
     """
-    features = loan_features(issued, members, books, employees)
-    model = fit_late_return_model(late_return_training_set(features, returns, days))
-    open_ = features.join(returns.select("issued_id").filter(F.col("issued_id").isNotNull()), "issued_id", "left_anti")
-    scored = model.transform(open_)
+    features = loan_features(issued, returns, members, books, employees)
+    model = fit_late_return_model(late_return_training_set(features, days))
+    scored = model.transform(features.filter(~F.col("returned")))
     risk = vector_to_array("probability")[1]
     days_open = F.datediff(date_lit(as_of), F.col("issued_date"))
     return scored.select("issued_id", "issued_member_id", "issued_book_isbn", "issued_date",
@@ -197,7 +199,7 @@ def late_return_model_quality(issued: DataFrame, returns: DataFrame, members: Da
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    labelled = late_return_training_set(loan_features(issued, members, books, employees), returns, days)
+    labelled = late_return_training_set(loan_features(issued, returns, members, books, employees), days)
     held_out = F.pmod(F.xxhash64("issued_id", F.lit(seed)), F.lit(1000)) < int(1000 * holdout)
     train, test = labelled.filter(~held_out), labelled.filter(held_out)
     model = fit_late_return_model(train)

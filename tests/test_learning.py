@@ -46,6 +46,13 @@ def test_late_return_risk_held_out_accuracy(spark):
     assert accuracy >= 0.95
 
 
+def test_late_return_risk_scores_stored_features(spark, capsys):
+    issued, returns, members, books, employees, _ = _world(spark, 100)
+    learning.late_return_risk(issued, returns, members, books, employees, dt.date(2025, 1, 1)).explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Join" not in plan and "Exchange" not in plan
+
+
 def brute_force_recommendations(loans, books, members, k):
     """Score every (member, unborrowed copy) pair and keep the top k per member; the most lent first where all score 0."""
     from collections import Counter
