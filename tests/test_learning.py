@@ -134,6 +134,15 @@ def test_recommendations_match_brute_force_on_stored_tables(spark, data_dir):
     assert got == brute_force_recommendations(loans, books, members, 5)
 
 
+def test_model_quality_trains_on_stored_features(spark, capsys, monkeypatch):
+    fit = learning.fit_late_return_model
+    monkeypatch.setattr(learning, "fit_late_return_model", lambda training: (training.explain(), fit(training))[1])
+    issued, returns, members, books, employees, _ = _world(spark, 300)
+    learning.late_return_model_quality(issued, returns, members, books, employees)
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Join" not in plan and "Exchange" not in plan
+
+
 def test_model_quality_on_a_learnable_world(spark):
     issued, returns, members, books, employees, _ = _world(spark)
     q = learning.late_return_model_quality(issued, returns, members, books, employees).first()
