@@ -162,8 +162,10 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).drop_columns([passages])
 
     rows = keyed(docs)
-    found = (repeated_passages(rows.select(F.col("key").alias("doc_id"), "row.text"), length).groupBy(F.col("doc_id").alias("key"))
-             .agg(F.collect_list(F.struct("start_word", "n_words")).alias(passages)))
+    found = repeated_passages(rows.select(F.col("key").alias("doc_id"), "row.text"), length)
+    # stored, so the disk of the search is free again before texts move, which they need not if this table is small
+    found = stored(found.groupBy(F.col("doc_id").alias("key"))
+                   .agg(F.collect_list(F.struct("start_word", "n_words")).alias(passages)), "passages")
     joined = rows.join(found, "key", "left").select("row.*", passages)
     left = joined.filter(F.col(passages).isNull()).drop(passages)
     changed = joined.filter(F.col(passages).isNotNull()).mapInArrow(cut, docs.schema).filter(F.trim("text") != "")

@@ -101,3 +101,9 @@ def test_one_copy_of_each_passage_stays(spark):
     assert not plain_repeats([rows[i].text for i in sorted(rows)]).keys() & {len(ODD_TEXTS), len(ODD_TEXTS) + 1}
     assert suffixes.cut_repeats(docs.filter(F.lit(False))).count() == 0
     assert suffixes.cut_repeats(docs.withColumn("doc_id", F.lit(None).cast("long"))).count() == len(rows)
+
+
+def test_few_passages_move_to_the_texts(spark, capsys):
+    suffixes.cut_repeats(documents(spark, corpus())).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
