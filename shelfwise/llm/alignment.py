@@ -38,7 +38,7 @@ NO_TOKENS = ("", 0, 0, 0, 0, 1, b"")
 
 
 class Aligner(dict):
-    """Aligned words, each found when first asked for.
+    """Aligned words, those of a text found when it first needs them.
 
     A word stands for itself with the space before it; a carriage return at its
     start says that there is none. Its value holds the groups as text, the numbers
@@ -57,6 +57,7 @@ class Aligner(dict):
         self.size_a = list(map(len, self.a))
         self.b = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
                   for i, p in enumerate(map(self.pieces.id_to_piece, range(len(self.pieces))))]
+        self.size_b = list(map(len, self.b))
 
     def same(self) -> np.ndarray:
         """B's id with the same bytes for each id of A; -1 where there is none."""
@@ -66,42 +67,49 @@ class Aligner(dict):
     def align(self, text: str, a: list[int], b: list[int]) -> tuple:
         if b"".join([self.b[i] for i in b]) != text.encode():  # A has a token for every byte
             return NO_TOKENS
-        groups, links, ids_b, end_a, end_b = [], array("i"), iter(b), 0, 0
-        own, others = [], []
+        groups, links, ids_b, end_a, end_b = [], [], iter(b), 0, 0
+        size_a, size_b, own, others = self.size_a, self.size_b, [], []
         for i in a:
             own.append(i)
-            end_a += self.size_a[i]
+            end_a += size_a[i]
             while end_b < end_a:
                 j = next(ids_b)
                 others.append(j)
-                end_b += len(self.b[j])
+                end_b += size_b[j]
             if end_a == end_b:
-                groups.append(f"{','.join(map(str, own))}|{','.join(map(str, others))}")
-                links.extend([x for p in own for q in others for x in (p, q)])
+                if len(own) == len(others) == 1:
+                    groups.append(f"{i}|{j}")
+                    links += (i, j)
+                else:
+                    groups.append(f"{','.join(map(str, own))}|{','.join(map(str, others))}")
+                    links += [x for p in own for q in others for x in (p, q)]
                 own, others = [], []
-        return ";".join(groups), len(a), len(b), len(groups), len(links) // 2, 0, links.tobytes()
-
-    def __missing__(self, word: str) -> tuple:
-        core = word.rstrip(MARKS)
-        if core != word and LATIN.fullmatch(core):
-            (strings, *numbers, links), (more, *others, last) = self[core], self["\r" + word[len(core):]]
-            self[word] = found = (f"{strings};{more}", *map(add, numbers, others), links + last)
-            return found
-        text = word[1:] if word[:1] == "\r" else " " + word
-        a = np.frombuffer(self.words.__missing__(word), np.uint32).tolist() if text else []
+        return ";".join(groups), len(a), len(b), len(groups), len(links) // 2, 0, array("i", links).tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Aligns new words. B takes all of them in one call, as a call costs more than a word."""
+        cut = {w: core for w in words if (core := w.rstrip(MARKS)) != w and LATIN.fullmatch(core)}
+        parts = {x for w, core in cut.items() for x in (core, "\r" + w[len(core):])}
+        new = [w for w in (words - cut.keys()) | parts if w not in self]
+        texts = [w[1:] if w[:1] == "\r" else " " + w for w in new]
         # B puts a space before its input: a line feed, which joins nothing, keeps that apart
-        self[word] = found = self.align(text, a, self.pieces.encode("\n" + text)[2:])
-        return found
+        for word, text, b in zip(new, texts, self.pieces.encode(["\n" + t for t in texts], num_threads=1)):
+            self[word] = self.align(text, self.words.ids(word) if text else [], b[2:])
+        for word, core in cut.items():
+            (strings, *numbers, links), (more, *others, last) = self[core], self["\r" + word[len(core):]]
+            self[word] = (f"{strings};{more}", *map(add, numbers, others), links + last)
 
     def parts(self, text: str) -> list[tuple]:
         """What came of the words of a text, or of the text as a whole where its white space is unusual."""
         if len(self) > WORDS:
             self.clear()
-            self.words.clear()
         if (UNUSUAL.search(text) or "  " in text or "\n " in text or "\n\n\n" in text or text[0] == " "
                 or text[-1] in " \n" or OTHER_SPACE.search(text)):
             return [self.align(" " + text, self.tokenizer.encode(" " + text, add_special_tokens=False).ids, self.pieces.encode(text))]
-        return list(map(self.__getitem__, text.replace("\n", " \r\n \r").split(" ")))
+        words = text.replace("\n", " \r\n \r").split(" ")
+        if new := {w for w in words if w not in self}:
+            self.learn(new)
+        return list(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

@@ -54,16 +54,21 @@ class Words(dict):
         self.tokenizer, self.model, self.spaces = tokenizer, tokenizer.model, spaces
         self.letters = _byte_letters()
 
+    def ids(self, word: str) -> list[int]:
+        """Ids of a word, found anew."""
+        text = word[1:] if word[:1] == "\r" else " " * self.spaces + word
+        if not LATIN.fullmatch(word.lstrip("\r")):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        # the tokenizer doesn't split this before its BPE model
+        letters = (text if self.spaces else text.lower()).encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.model.tokenize(letters)]
+
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(MARKS)
-        text = word[1:] if word[:1] == "\r" else " " * self.spaces + word
-        if not LATIN.fullmatch(core.lstrip("\r")):
-            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        elif core != word:
+        if core != word and LATIN.fullmatch(core.lstrip("\r")):
             found = self[core] + self["\r" + word[len(core):]]
-        else:  # the tokenizer doesn't split this before its BPE model
-            letters = (text if self.spaces else text.lower()).encode().decode("latin-1").translate(self.letters)
-            found = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        else:
+            found = array("I", self.ids(word)).tobytes()
         self[word] = found
         return found
 

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -51,3 +52,16 @@ def test_equals_plain_alignment(spark, monkeypatch):
     found = [tuple(r) for r in rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups").collect()]
     assert sorted(found) == plain(texts)
     assert alignment.alignment_strength(documents(spark, texts).limit(0), A, B).count() == 0
+
+
+def test_new_words_of_a_text_are_cut_in_one_call(monkeypatch):
+    known = alignment.Aligner(Path(A).read_text(encoding="utf-8"), Path(B).read_bytes())
+    text = "Curious herons, wading slowly; 12 of them.\nThe herons, again!"
+    whole = known.align(" " + text, known.tokenizer.encode(" " + text, add_special_tokens=False).ids, known.pieces.encode(text))
+    calls, encode = [], known.pieces.encode
+    monkeypatch.setattr(known.pieces, "encode", lambda *args, **named: calls.append(args) or encode(*args, **named))
+    for _ in range(2):
+        found = known.parts(text)
+        assert ";".join(filter(None, (p[0] for p in found))) == whole[0]
+        assert b"".join(p[-1] for p in found) == whole[-1]
+    assert len(calls) == 1
