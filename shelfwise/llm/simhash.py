@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import keyed, slices, stored
+from shelfwise.llm.tables import chosen, keyed, slices, stored
 from shelfwise.operators.graph import connected_components
 
 BITS = 64
@@ -174,4 +174,4 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2)
     rows = keyed(docs)
     groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, radius)
     dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key"))
-    return rows.join(dropped, "key", "left_anti").select("row.*")
+    return chosen(rows, dropped)[1].select("row.*")

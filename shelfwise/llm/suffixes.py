@@ -28,7 +28,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import keyed, slices, stored
+from shelfwise.llm.tables import chosen, keyed, slices, stored
 
 HEAD = 8
 FACTOR = 0x9E3779B97F4A7C15
@@ -163,12 +163,13 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     rows = keyed(docs)
     found = repeated_passages(rows.select(F.col("key").alias("doc_id"), "row.text"), length)
-    # stored, so the disk of the search is free again before texts move, which they need not if this table is small
+    # stored, so the disk of the search is free again before texts move, and only those with passages do
     found = stored(found.groupBy(F.col("doc_id").alias("key"))
                    .agg(F.collect_list(F.struct("start_word", "n_words")).alias(passages)), "passages")
-    joined = rows.join(found, "key", "left").select("row.*", passages)
-    left = joined.filter(F.col(passages).isNull()).drop(passages)
-    changed = joined.filter(F.col(passages).isNotNull()).mapInArrow(cut, docs.schema).filter(F.trim("text") != "")
+    repeating, others = chosen(rows, found.select("key"))
+    left = others.select("row.*")
+    changed = (repeating.join(found, "key").select("row.*", passages)
+               .mapInArrow(cut, docs.schema).filter(F.trim("text") != ""))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return left.unionByName(changed)
