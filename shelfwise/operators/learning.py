@@ -26,22 +26,29 @@ _NUMERIC = ["price", "member_loans", "tenure_days", "account_loans_log", "issue_
 
 
 def loan_features(issued: DataFrame, returns: DataFrame, members: DataFrame, books: DataFrame,
-                  employees: DataFrame) -> DataFrame:
+                  employees: DataFrame, seed: int = 17) -> DataFrame:
     """One row per dated loan with model features, ``first_return_date`` and ``returned``, whether any return names it.
 
     Copy: category and rental price. Member: number of loans and days since
     registration at issue. Account: its branch and (log) number of loans
     handled, which singles out the self-service kiosk. Calendar: month and
-    weekday of issue.
+    weekday of issue. ``split`` is a number below 1000 drawn from the loan's id
+    and ``seed``, to set loans aside for tests.
 
     Training reads its input many times, so the rows are stored. On the way
-    loans move once each to their returns, members and copies; the accounts
+    loans move once each to their returns, copies and members; the accounts
     are stored first, so Spark knows that they are few and sends them to the loans.
+    Only open loans are ever listed, so only they keep the ids of loan, member and copy.
+    The other loans, nearly all, drop each id after its last use: ids take up most of a row.
     """
     dated = issued.select("issued_id", "issued_member_id", "issued_date", "issued_book_isbn",
                           "issued_emp_id").filter(F.col("issued_date").isNotNull())
+    is_open = ~F.col("returned")
     loans = stored(distinct_loans(dated.repartition("issued_id")).join(returns_per_loan(returns), "issued_id", "left")
-                   .withColumn("returned", F.col("return_rows").isNotNull()).drop("return_rows"), "dated-loans")
+                   .withColumn("returned", F.col("return_rows").isNotNull())
+                   .withColumn("split", F.pmod(F.xxhash64("issued_id", F.lit(seed)), F.lit(1000)).cast("short"))
+                   .withColumn("issued_id", F.when(is_open, F.col("issued_id"))).drop("return_rows"),
+                   "dated-loans", codec="zstd")
     m = (loans.filter(F.col("issued_member_id").isNotNull()).groupBy("issued_member_id")
          .agg(F.count(F.lit(1)).alias("member_loans"))
          .join(members.select(F.col("member_id").alias("issued_member_id"), "reg_date"), "issued_member_id", "left"))
@@ -50,9 +57,12 @@ def loan_features(issued: DataFrame, returns: DataFrame, members: DataFrame, boo
                .join(employees.select(F.col("emp_id").alias("issued_emp_id"), "branch_id"), "issued_emp_id", "left"),
                "loan-accounts")
     b = books.select(F.col("isbn").alias("issued_book_isbn"), "category", F.col("rental_price").cast("double").alias("price"))
-    f = loans.join(e, "issued_emp_id", "left").join(m, "issued_member_id", "left").join(b, "issued_book_isbn", "left")
+    f = (loans.join(b, "issued_book_isbn", "left")
+         .withColumn("issued_book_isbn", F.when(is_open, F.col("issued_book_isbn")))
+         .join(m, "issued_member_id", "left").join(e, "issued_emp_id", "left"))
     return stored(f.select(
-        "issued_id", "issued_member_id", "issued_date", "issued_book_isbn", "first_return_date", "returned",
+        "issued_id", F.when(is_open, F.col("issued_member_id")).alias("issued_member_id"), "issued_date",
+        "issued_book_isbn", "first_return_date", "returned", "split",
         F.coalesce("category", F.lit("(none)")).alias("category"),
         F.coalesce("branch_id", F.lit("(none)")).alias("branch_id"),
         F.coalesce("price", F.lit(0.0)).alias("price"),
@@ -199,8 +209,8 @@ def late_return_model_quality(issued: DataFrame, returns: DataFrame, members: Da
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    labelled = late_return_training_set(loan_features(issued, returns, members, books, employees), days)
-    held_out = F.pmod(F.xxhash64("issued_id", F.lit(seed)), F.lit(1000)) < int(1000 * holdout)
+    labelled = late_return_training_set(loan_features(issued, returns, members, books, employees, seed), days)
+    held_out = F.col("split") < int(1000 * holdout)
     train, test = labelled.filter(~held_out), labelled.filter(held_out)
     model = fit_late_return_model(train)
     scored = model.transform(test).select("label", "prediction", "rawPrediction").persist()

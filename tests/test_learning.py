@@ -149,3 +149,12 @@ def test_model_quality_on_a_learnable_world(spark):
     assert q.training_loans + q.holdout_loans == returns.count()
     assert q.accuracy >= 0.95 and q.auc >= 0.95
     assert 0.3 < q.late_share < 0.7
+
+
+def test_only_open_loans_keep_their_ids_among_features(spark):
+    issued, returns, members, books, employees, open_loans = _world(spark, 100)
+    rows = learning.loan_features(issued, returns, members, books, employees).collect()
+    assert len(rows) == 100 and {r.issued_id for r in rows if not r.returned} == set(open_loans)
+    assert all(r.issued_member_id and r.issued_book_isbn for r in rows if not r.returned)
+    assert not any(r.issued_id or r.issued_member_id or r.issued_book_isbn for r in rows if r.returned)
+    assert all(r.price == 5.0 and r.member_loans > 0 and r.tenure_days > 0 for r in rows)
