@@ -111,16 +111,38 @@ def late_return_risk(issued: DataFrame, returns: DataFrame, members: DataFrame,
 
 
 def borrowing_matrix(issued: DataFrame, books: DataFrame) -> DataFrame:
-    """(member, isbn, loans) for loans of known copies by known members."""
+    """(member_id, isbn, category, loans) for loans of known copies by known members; a missing category is ``(none)``.
+
+    The loans are dealt by copy once, which serves to drop repeated rows, to find the category and to count.
+    """
     loans = distinct_loans(issued.select("issued_id", "issued_member_id", "issued_book_isbn")
-                           .filter(F.col("issued_member_id").isNotNull()))
-    known = books.select(F.col("isbn").alias("issued_book_isbn"))
-    return (loans.join(known, "issued_book_isbn", "left_semi")
-                 .groupBy(F.col("issued_member_id").alias("member_id"), F.col("issued_book_isbn").alias("isbn"))
-                 .agg(F.count(F.lit(1)).cast("float").alias("loans")))
+                           .filter(F.col("issued_member_id").isNotNull() & F.col("issued_book_isbn").isNotNull())
+                           .repartition("issued_book_isbn"))
+    known = books.select(F.col("isbn").alias("issued_book_isbn"), F.coalesce("category", F.lit("(none)")).alias("category"))
+    return (loans.join(known, "issued_book_isbn")
+                 .groupBy(F.col("issued_member_id").alias("member_id"), F.col("issued_book_isbn").alias("isbn"), "category")
+                 .agg(F.count(F.lit(1)).alias("loans")))
 
 
-def book_recommendations(issued: DataFrame, books: DataFrame, members: DataFrame, k: int = 5) -> DataFrame:
+def _most_lent(lent: DataFrame, k: int, depth: int) -> tuple[DataFrame, int]:
+    """The most lent copies of each category with their ``place``, so many that ``k`` of them are new to every member.
+
+    Also returns how many copies a category has at most. ``depth`` is the first number tried; it doubles as needed.
+    """
+    popularity = stored(lent.groupBy("category", "isbn").agg(F.sum("loans").alias("popularity")), "popularity")
+    order = Window.partitionBy("category").orderBy(F.desc("popularity"), "isbn")
+    while True:
+        ranked = stored(popularity.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= depth),
+                        "most-lent")
+        known = (lent.join(ranked, ["category", "isbn"]).groupBy("member_id", "category").count()
+                 .agg(F.max("count")).first()[0] or 0)
+        if known + k <= depth:
+            return ranked, depth
+        depth *= 2
+
+
+def book_recommendations(issued: DataFrame, books: DataFrame, members: DataFrame, k: int = 5,
+                         depth: int = 1024) -> DataFrame:
     """Top ``k`` copies per member that the member has not borrowed.
 
     Learned from all borrowing: a copy's popularity is its number of loans,
@@ -130,51 +152,47 @@ def book_recommendations(issued: DataFrame, books: DataFrame, members: DataFrame
     among them, also get the most lent copies of other categories, with score 0.
 
     The answer is exact without scoring every member against the catalogue:
-    within one category the order is the same for every member, so for
-    member m only the first ``k + n`` copies of a category can make m's top
-    ``k``, where n is the number of that category's copies m already
-    borrowed. Those ranks are generated per (member, category) and joined to
-    the category ranking on (category, rank), so the candidate rows are at
-    most ``k`` per member and category plus one per loan. The same bound
-    holds for the copies most lent overall. The per-category ranking and the per-member top ``k`` are rank filters that Spark applies
-    before the shuffle, so a very large category or a very active member
-    never lands whole in one task.
+    within one category the order is the same for every member, so only the
+    ``k`` most lent copies that a member hasn't borrowed can be among their
+    best. They are read off the category's list of most lent copies, which is
+    short and sent to the members (``depth`` is the length tried first). The
+    lists come in lengths of powers of two, and a member gets the shortest that
+    is sure to hold ``k`` new copies. So loans move once to their copy and once
+    to their member, and there is one row per member and category.
     """
-    matrix = borrowing_matrix(issued, books)
-    cat = books.select("isbn", F.coalesce("category", F.lit("(none)")).alias("_cat"))
-    lent = matrix.join(cat, "isbn")
-    popularity = lent.groupBy("_cat", "isbn").agg(F.sum("loans").alias("_pop"))
-    taste = lent.groupBy("member_id", "_cat").agg(F.sum("loans").alias("_aff"),
-                                                  F.count(F.lit(1)).alias("_owned"))
-    owned = taste.groupBy("member_id").agg(F.max("_owned").alias("_most"), F.sum("_owned").alias("_owned"))
-    depth, total = owned.agg(F.max("_most"), F.max("_owned")).first()
-    if depth is None:
-        return members.sparkSession.createDataFrame(
-            [], "member_id string, rank int, isbn string, book_title string, score double")
-    ranked = (popularity.withColumn("_r", F.row_number().over(
-        Window.partitionBy("_cat").orderBy(F.desc("_pop"), F.asc("isbn"))))
-        .filter(F.col("_r") <= F.lit(int(depth) + k)))
-    wanted = taste.select("member_id", "_cat", "_aff",
-                          F.explode(F.sequence(F.lit(1), F.col("_owned") + F.lit(k))).alias("_r"))
-    candidates = (wanted.join(ranked, ["_cat", "_r"])
-                  .join(matrix.select("member_id", "isbn"), ["member_id", "isbn"], "left_anti")
-                  .select("member_id", "isbn", (F.col("_aff") * F.col("_pop")).cast("double").alias("score"),
-                          F.lit(0).alias("_r")))
-    # the most lent copies overall, for members whose own categories don't fill the list
-    overall = (popularity.orderBy(F.desc("_pop"), "isbn").limit(int(total) + k)
-               .select("isbn", F.row_number().over(Window.orderBy(F.desc("_pop"), "isbn")).alias("_r")))
-    popular = (members.select("member_id").distinct().join(owned, "member_id", "left")
-               .select("member_id", F.explode(F.sequence(F.lit(1), F.coalesce("_owned", F.lit(0)) + F.lit(k))).alias("_r"))
-               .join(overall, "_r").join(matrix.select("member_id", "isbn"), ["member_id", "isbn"], "left_anti")
-               .select("member_id", "isbn", F.lit(0.0).alias("score"), F.col("_r").cast("int").alias("_r")))
-    best = (candidates.unionByName(popular).groupBy("member_id", "isbn")
-            .agg(F.max("score").alias("score"), F.min("_r").alias("_r")))
-    top = best.withColumn("rank", F.row_number().over(
-        Window.partitionBy("member_id").orderBy(F.desc("score"), "_r", "isbn"))).filter(F.col("rank") <= k)
-    titles = books.select("isbn", "book_title")
-    return (top.join(members.select("member_id"), "member_id", "left_semi")
-            .join(titles, "isbn", "left")
-            .select("member_id", F.col("rank").cast("int"), "isbn", "book_title", "score"))
+    lent = stored(borrowing_matrix(issued, books), "borrowing")
+    ranked, depth = _most_lent(lent, k, depth)
+    longest = depth.bit_length()
+    lists = (ranked.withColumn("size", F.explode(F.sequence(F.ceil(F.log2("place")).cast("int"), F.lit(longest))))
+             .groupBy("category", "size")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "popularity", "isbn"))).alias("copies")))
+    taste = (lent.join(F.broadcast(ranked.select("category", "isbn", "place")), ["category", "isbn"], "left")
+             .select("member_id", "category", "loans", "place").repartition("member_id")
+             .groupBy("member_id", "category")
+             .agg(F.sum("loans").alias("affinity"), F.collect_list("place").alias("known"))
+             .withColumn("size", F.ceil(F.log2(F.size("known") + k)).cast("int")))
+    new = F.slice(F.filter("copies", lambda c: ~F.array_contains("known", c["place"])), 1, k)
+    best = (taste.join(F.broadcast(lists), ["category", "size"])
+            .select("member_id", "category", F.transform(new, lambda c: F.struct(
+                (-F.col("affinity") * c["popularity"]).cast("double").alias("below"), c["isbn"].alias("isbn"))).alias("best"))
+            .groupBy("member_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best"),
+                                      F.collect_list("category").alias("categories")))
+    # a member with fewer than k new copies has all those of their categories, so the others come from elsewhere
+    others = (ranked.filter(F.col("place") <= k)
+              .agg(F.sort_array(F.collect_list(F.struct((-F.col("popularity")).alias("below"), "isbn", "category"))).alias("others"))
+              .withColumn("short", F.lit(True)))
+    lists_of = (members.select("member_id").filter(F.col("member_id").isNotNull()).distinct().join(best, "member_id", "left")
+                .withColumn("best", F.coalesce("best", F.expr("cast(array() as array<struct<below: double, isbn: string>>)")))
+                .withColumn("categories", F.coalesce("categories", F.expr("cast(array() as array<string>)")))
+                .withColumn("short", F.size("best") < k).join(F.broadcast(others), "short", "left"))
+    elsewhere = F.transform(F.filter("others", lambda c: ~F.array_contains("categories", c["category"])),
+                            lambda c: F.struct(F.lit(0.0).alias("below"), c["isbn"].alias("isbn")))
+    full = F.when(F.col("short"), F.concat("best", F.slice(elsewhere, F.lit(1), F.lit(k) - F.size("best")))).otherwise(F.col("best"))
+    titles = stored(ranked.select("isbn").distinct().join(books.select("isbn", "book_title"), "isbn"), "titles")
+    return (lists_of.select("member_id", F.posexplode(full).alias("place", "copy"))
+            .select("member_id", (F.col("place") + 1).alias("rank"), "copy.isbn", F.abs("copy.below").alias("score"))
+            .join(F.broadcast(titles), "isbn")
+            .select("member_id", "rank", "isbn", "book_title", "score"))
 
 
 BOOK_RECOMMENDATIONS_SQL = """

@@ -74,6 +74,12 @@ def brute_force_recommendations(loans, books, members, k):
     return out
 
 
+def test_borrowing_moves_loans_once(spark, capsys):
+    issued, _, _, books, _, _ = _world(spark, 100)
+    learning.borrowing_matrix(issued, books).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # the loans and the copies
+
+
 def test_recommendations_match_brute_force(spark):
     # made-up borrowing with ties, a missing category and a member who read most of a category
     rnd = random.Random(11)
@@ -92,6 +98,12 @@ def test_recommendations_match_brute_force(spark):
     for r in sorted(got_rows, key=lambda r: (r.member_id, r.rank)):
         got.setdefault(r.member_id, []).append((r.isbn, r.score))
     assert got == brute_force_recommendations(loans, books, [m[0] for m in members], 4)
+    # lists that start too short for the keenest reader grow until they hold enough new copies
+    short = learning.book_recommendations(
+        spark.createDataFrame(loans, ISSUED), spark.createDataFrame(books, BOOKS),
+        spark.createDataFrame(members, "member_id string, member_name string, member_address string, reg_date date"),
+        k=4, depth=1).collect()
+    assert sorted(short) == sorted(got_rows)
 
 
 def test_recommendations_stay_in_taste_and_find_held_out(spark):
