@@ -18,18 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.loans import distinct_loans
 from shelfwise.session import checkpoint_dir
+from shelfwise.sources.sinks import stored
 
 
 def co_borrowing_edges(issued: DataFrame, books: DataFrame) -> DataFrame:
-    """Distinct (member, isbn) pairs of loans by a known member of a known copy."""
-    loans = distinct_loans(issued.select("issued_id", "issued_member_id", "issued_book_isbn")
-                           .filter(F.col("issued_member_id").isNotNull()))
-    known = books.select(F.col("isbn").alias("issued_book_isbn"))
-    return (loans.join(known, "issued_book_isbn", "left_semi")
-                 .select(F.col("issued_member_id").alias("member"), F.col("issued_book_isbn").alias("isbn"))
-                 .distinct())
+    """Distinct (member, isbn) pairs of loans by a known member of a known copy; loans move once, to their copy."""
+    pairs = (issued.select(F.col("issued_member_id").alias("member"), F.col("issued_book_isbn").alias("isbn"))
+             .filter(F.col("member").isNotNull() & F.col("isbn").isNotNull()).repartition("isbn").distinct())
+    return pairs.join(books.select("isbn"), "isbn", "left_semi").select("member", "isbn")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,16 +60,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(roots)
 
 
+def numbered(values: DataFrame, seed: int = 42) -> tuple[DataFrame, int]:
+    """The distinct values of a column with a ``number`` each, their hash, and the seed that gives no two the same."""
+    column = values.columns[0]
+    values = stored(values.distinct(), "values")
+    while True:
+        found = values.withColumn("number", F.xxhash64(column, F.lit(seed)))
+        if found.groupBy("number").count().filter("count > 1").isEmpty():
+            return found, seed
+        seed += 1
+
+
 def connected_copies(edges: DataFrame) -> DataFrame:
-    """Per copy in ``edges``: ``group_id`` (smallest ISBN of its component) and ``group_size``."""
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint()
-    first = edges.groupBy("member").agg(F.min("isbn").alias("first"))
-    components = connected_components(edges.join(first, "member").select("isbn", "first"))
-    labels = (edges.select("isbn").distinct().join(components, F.col("isbn") == F.col("node"), "left")
-              .select("isbn", F.coalesce("component", "isbn").alias("group_id")))
-    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "group_id").select("isbn", "group_id", "group_size")
+    """Per copy in ``edges``: ``group_id`` (smallest ISBN of its component) and ``group_size``.
+
+    Copies are linked by number, since numbers move and compare faster than ISBNs.
+    """
+    edges = stored(edges, "borrowed-copies")
+    copies, seed = numbered(edges.select("isbn"))
+    by_member = edges.select("member", F.xxhash64("isbn", F.lit(seed)).alias("number")).repartition("member")
+    first = by_member.groupBy("member").agg(F.min("number").alias("first"))
+    components = connected_components(by_member.join(first, "member").select("number", "first"))
+    labels = stored(copies.join(components, F.col("number") == F.col("node"), "left")
+                    .select("isbn", F.coalesce("component", "number").alias("group")), "copy-groups")
+    groups = labels.groupBy("group").agg(F.min("isbn").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return labels.join(groups, "group").select("isbn", "group_id", "group_size")
 
 
 def co_borrowing_groups(issued: DataFrame, books: DataFrame) -> DataFrame:

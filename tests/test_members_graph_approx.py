@@ -82,6 +82,22 @@ def test_long_chain_is_one_component(spark):
     assert got == {**{n: 1 for n in chain}, 400: 400, 401: 400}
 
 
+def test_copies_are_linked_by_number(spark, monkeypatch):
+    linked = []
+    components = graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda links: (linked.append(links.dtypes), components(links))[1])
+    graph.connected_copies(spark.createDataFrame([("m1", "b3"), ("m1", "b2")], "member string, isbn string"))
+    assert [kind for _, kind in linked[0]] == ["bigint", "bigint"]
+
+
+def test_numbers_are_drawn_again_when_two_values_share_one(spark, monkeypatch):
+    draws = []
+    real = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *cols: (draws.append(cols), F.lit(1) if len(draws) == 1 else real(*cols))[1])
+    found, seed = graph.numbered(spark.createDataFrame([("b1",), ("b2",), ("b2",)], "isbn string"))
+    assert seed == 43 and len({r.number for r in found.collect()}) == found.count() == 2
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_co_borrowing_groups_match_union_find(spark, data_dir, sf):
     t = Tables(spark, f"{data_dir}/{sf}")
