@@ -35,15 +35,24 @@ def _one_row_per_key(table: str, df: DataFrame) -> DataFrame:
     return df
 
 
+#: Keys are dealt into this many parts to be counted. Spark sorts rows on their way to more than 200 parts, which takes memory.
+KEY_PARTS = 200
+
+
 def duplicate_keys(tables: Tables) -> DataFrame:
-    """Primary-key values stored in more than one row, and missing keys, with their row counts."""
-    parts = []
-    for name, contract in LENDING_TABLES.items():
-        key = contract.key
-        parts.append(tables[name].groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-                     .filter((F.col("occurrences") > 1) | F.col(key).isNull())
-                     .select(F.lit(name).alias("table_name"), F.col(key).alias("key_value"), "occurrences"))
-    return _union(parts)
+    """Primary-key values stored in more than one row, and missing keys, with their row counts.
+
+    Nearly every key is its own group, so grouping keys before they move would
+    hold all keys of a file in memory and save nothing. The keys of all tables
+    are dealt into small parts first, and each part is counted by itself.
+    """
+    keys = _union([tables[name].select(F.lit(i).alias("table"), F.col(contract.key).alias("key_value"))
+                   for i, (name, contract) in enumerate(LENDING_TABLES.items())])
+    names = F.array(*[F.lit(name) for name in LENDING_TABLES])
+    return (keys.repartition(KEY_PARTS, "table", "key_value").groupBy("table", "key_value")
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .filter((F.col("occurrences") > 1) | F.col("key_value").isNull())
+            .select(names[F.col("table")].alias("table_name"), "key_value", "occurrences"))
 
 
 def id_pattern_violations(tables: Tables) -> DataFrame:

@@ -93,3 +93,16 @@ def test_all_null_column_and_empty_tables(spark):
     assert reports.high_rental_books(books).count() == 0
     assert reports.branch_performance(empty["issued_status"], empty["return_status"], empty["employees"],
                                       empty["branch"], books).count() == 0
+
+
+def test_keys_move_to_small_parts_before_they_are_counted(spark, capsys):
+    # made-up keys: one stored three times, one missing
+    books = spark.createDataFrame([(k, None, None, None, None, None, None) for k in ("a", "a", "a", "b", None)], BOOKS)
+    empty = {name: spark.createDataFrame([], schema) for name, schema in
+             [("employees", EMP), ("branch", BRANCH), ("members", MEMBERS), ("issued_status", ISSUED),
+              ("return_status", RETURNS)]}
+    found = integrity.duplicate_keys({"books": books, **empty})
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
+    assert {tuple(r) for r in found.collect()} == {("books", "a", 3), ("books", None, 1)}
