post_load_repair: returns and loans are joined once, not three times

Symptom: repairing a load shuffled 461 MB for 83 MB of tables, because the repaired returns and the book statuses each joined all returns with all loans again.
Evidence: on 2.8 million returns and 3.0 million loans, the loans were made unique and dealt out by id three times, 92 MB each time; the second join of the statuses also spilled.
Fix: the returns are joined with their loans once and stored; the written returns and the status of each copy are both read from that, and a copy's loans and returns are compared by ISBN in one small aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1261 -> 964 s, shuffle 5.35 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.73 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 6058 -> 4266 s, shuffle 33.39 -> 18.16 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 10.64 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1475 -> 990 s, shuffle 5.34 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.73 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -19,6 +19,7 @@ from shelfwise.functions.dates import utc_date
 from shelfwise.functions.scans import DEFAULT_WIDTH, previous_value
 from shelfwise.functions.text import matches_id
 from shelfwise.operators.loans import distinct_loans
+from shelfwise.sources.sinks import stored
 
 ISSUE, RETURN = "issue", "return"
 AVAILABLE, ON_LOAN = "yes", "no"
@@ -249,18 +250,19 @@ def status_mismatches(books: DataFrame, issued: DataFrame, returns: DataFrame) -
                      F.col("open_loans").cast("long")))
 
 
-def backfill_return_isbn(returns: DataFrame, issued: DataFrame) -> DataFrame:
+def backfill_return_isbn(returns: DataFrame, issued: DataFrame, found: str | None = None) -> DataFrame:
     """Each return's ISBN set from the loan it closes, overwriting (even with null).
 
     Returns whose loan id is null or names no loan keep their value. The row
-    count is preserved: loans are made unique by id before the join.
+    count is preserved: loans are made unique by id before the join. ``found``
+    names an extra column that says whether the loan exists.
     """
     loans = distinct_loans(issued.select("issued_id", "issued_book_isbn")).select(
         F.col("issued_id").alias("_loan"), F.col("issued_book_isbn").alias("_isbn"), F.lit(True).alias("_m"))
     j = returns.join(loans, returns["issued_id"] == loans["_loan"], "left")
     return (j.withColumn("return_book_isbn", F.when(F.col("_m").isNotNull(), F.col("_isbn"))
                          .otherwise(F.col("return_book_isbn")))
-             .select(*returns.columns))
+             .select(*returns.columns, *([F.col("_m").isNotNull().alias(found)] if found else [])))
 
 
 def restore_title_commas(books: DataFrame) -> DataFrame:
@@ -275,16 +277,16 @@ def post_load_repair(books: DataFrame, issued: DataFrame, returns: DataFrame) ->
     then 'yes' for every copy named by a return whose loan exists, which
     wins. Returns the repaired books and the backfilled returns.
     """
-    filled = backfill_return_isbn(returns, issued)
-    loans = distinct_loans(issued.select("issued_id", F.col("issued_book_isbn").alias("_loan_isbn")))
-    # the backfill gave every return of an existing loan that loan's copy, so loan and return meet here only once
-    events = loans.join(filled.select("issued_id", F.col("return_book_isbn").alias("_isbn"), F.lit(True).alias("_named")), "issued_id", "full")
-    closes = F.col("_named") & F.col("_loan_isbn").isNotNull()
-    flags = (events.select(F.coalesce("_loan_isbn", "_isbn").alias("isbn"), F.col("_loan_isbn").isNotNull().alias("_lent"), "_named",
-                           closes.alias("_closed"))
-             .filter("isbn IS NOT NULL").groupBy("isbn").agg(*[F.max(c).alias(c) for c in ("_lent", "_named", "_closed")]))
-    status = F.when(F.col("_closed"), AVAILABLE).when(F.col("_lent") & F.col("_named").isNull(), ON_LOAN)
-    return apply_statuses(restore_title_commas(books), flags.select("isbn", status.alias("status"))), filled
+    # returns and loans meet once: the repaired returns and what they say of each copy are read from the stored result
+    filled = stored(backfill_return_isbn(returns, issued, found="_closes"), "filled-returns")
+    lent, named, closed = 1, 2, 3
+    signs = issued.select(F.col("issued_book_isbn").alias("isbn"), F.lit(lent).alias("sign")).unionByName(
+        filled.select(F.col("return_book_isbn").alias("isbn"), F.when(F.col("_closes"), closed).otherwise(named).alias("sign")))
+    # the strongest sign decides; a copy that only a return without a loan names keeps its status
+    strongest = signs.filter("isbn IS NOT NULL").groupBy("isbn").agg(F.max("sign").alias("sign"))
+    status = F.when(F.col("sign") == closed, AVAILABLE).when(F.col("sign") == lent, ON_LOAN)
+    books = apply_statuses(restore_title_commas(books), strongest.select("isbn", status.alias("status")))
+    return books, filled.drop("_closes")
 
 
 def never_returned_audit(issued: DataFrame, returns: DataFrame, books: DataFrame) -> DataFrame:

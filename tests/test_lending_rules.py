@@ -128,6 +128,27 @@ def test_backfill_is_idempotent_and_keeps_rows(spark, data_dir):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
 
 
+def test_post_load_repair_joins_returns_and_loans_once(spark, capsys):
+    # made-up copies, loans and returns: a loan delivered twice, one returned twice, returns without a known loan, missing ids
+    books = spark.createDataFrame([(c, f"{c}; or not", "odd") for c in "ABCDEFG"], "isbn string, book_title string, status string")
+    issued = spark.createDataFrame([("1", "A"), ("1", "A"), ("2", "B"), ("3", "C"), ("4", None), ("5", "D"), ("6", "D"), ("7", "G")],
+                                   "issued_id string, issued_book_isbn string")
+    returns = spark.createDataFrame([("a", "1", "F"), ("b", "1", None), ("c", None, "C"), ("d", "4", "B"), ("e", "5", "D"),
+                                     ("f", "9", "E"), ("g", None, None), ("g", None, None)],
+                                    "return_id string, issued_id string, return_book_isbn string")
+    repaired, filled = lending.post_load_repair(books, issued, returns)
+    assert {r.isbn: r.status for r in repaired.collect()} == {"A": "yes", "B": "no", "C": "odd", "D": "yes", "E": "odd", "F": "odd", "G": "no"}
+    assert {r.book_title for r in repaired.collect()} == {f"{c}, or not" for c in "ABCDEFG"}
+    assert sorted(map(tuple, filled.collect()), key=str) == [
+        ("a", "1", "A"), ("b", "1", "A"), ("c", None, "C"), ("d", "4", None), ("e", "5", "D"), ("f", "9", "E"),
+        ("g", None, None), ("g", None, None)]
+    capsys.readouterr()
+    filled.explain()
+    assert "Join" not in capsys.readouterr().out
+    repaired.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("Join") == 1  # the copies and their new status
+
+
 @pytest.mark.parametrize("width", [700, 1 << 22])
 def test_distinct_requests_any_bucket_width(spark, data_dir, width):
     from shelfwise.operators import desk
