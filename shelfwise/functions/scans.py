@@ -25,33 +25,41 @@ def _bucket(order_col: str, width: int):
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str,
-                   out_col: str, width: int = DEFAULT_WIDTH, where: Column | None = None) -> DataFrame:
+                   out_col: str, width: int = DEFAULT_WIDTH, where: Column | None = None,
+                   about: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the nearest preceding row (by ``order_col``) with the same keys.
 
     Only rows where ``where`` holds count as preceding rows; every row gets
-    a result. The first row of a key gets null. ``order_col`` must be unique
-    within a key. All rows flow through one exchange on (keys, bucket); the
-    per-bucket summary and the carry window run over one row per bucket.
+    a result. The first row of a key gets null, and so do rows with a null key.
+    Rows with the same keys and ``order_col`` are copies: one of them is returned.
+    ``about`` has one row per key, whose other columns are added to the key's rows.
+
+    Rows move once, by key and bucket. What else is known of a key, its value at
+    the end of each bucket and ``about``, comes together in one row per key and
+    bucket first, so a key with very many rows is never gathered in one task.
     """
     keys = list(keys)
     b = "_bucket"
     counts = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    contrib = F.when(counts, F.struct(F.col(value_col).alias("v")))
-    tagged = df.withColumn(b, _bucket(order_col, width)).withColumn("_contrib", contrib)
-    before = (Window.partitionBy(*keys, b).orderBy(order_col)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    tagged = tagged.withColumn("_prev_in_bucket", F.last("_contrib", ignorenulls=True).over(before))
-    per_bucket = (tagged.groupBy(*keys, b)
-                  .agg(F.max_by("_contrib", F.when(F.col("_contrib").isNotNull(), F.col(order_col))).alias("_last")))
+    for key in keys:
+        counts = counts & F.col(key).isNotNull()
+    rows = df.withColumn(b, _bucket(order_col, width)).withColumn(
+        "_contrib", F.when(counts, F.struct(F.col(value_col).alias("v"))))
+    in_bucket = Window.partitionBy(*keys, b).orderBy(order_col)
+    before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    # copies lie side by side in this order, so the first of them is told apart without another exchange
+    tagged = (rows.withColumn("_prev_in_bucket", F.last("_contrib", ignorenulls=True).over(before))
+              .withColumn("_is_copy", F.coalesce(F.lag(order_col).over(in_bucket) == F.col(order_col), F.lit(False)))
+              .filter(~F.col("_is_copy")))
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
-    carry = per_bucket.select(*[F.col(k).alias(renamed[k]) for k in keys], F.col(b).alias("_cb"),
-                              F.last("_last", ignorenulls=True).over(earlier).alias("_carry_in"))
-    # null keys form a group of their own, so keys match null-safely
-    cond = [tagged[b] == carry["_cb"]] + [tagged[k].eqNullSafe(carry[renamed[k]]) for k in keys]
-    joined = tagged.join(carry, on=cond, how="inner").drop("_cb", *renamed.values())
+    carry = (rows.groupBy(*keys, b)
+             .agg(F.max_by("_contrib", F.when(F.col("_contrib").isNotNull(), F.col(order_col))).alias("_last"))
+             .select(*keys, b, F.last("_last", ignorenulls=True).over(earlier).alias("_carry_in")))
+    if about is not None:
+        carry = carry.join(about, keys, "left")
     prev = F.coalesce(F.col("_prev_in_bucket"), F.col("_carry_in"))
-    return joined.withColumn(out_col, prev["v"]).drop(b, "_contrib", "_prev_in_bucket", "_carry_in")
+    return (tagged.join(carry, [*keys, b], "left").withColumn(out_col, prev["v"])
+            .drop(b, "_contrib", "_prev_in_bucket", "_is_copy", "_carry_in"))
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,

@@ -162,18 +162,17 @@ def decide_requests(events: DataFrame, books: DataFrame, width: int = DEFAULT_WI
 
     The previous request per copy comes from a bucketed scan
     (:func:`shelfwise.functions.scans.previous_value`), so a copy that draws a
-    large share of all requests is still spread over many tasks.
+    large share of all requests is still spread over many tasks. Whether a copy
+    is known and has a status holds for all its requests, so only their kind
+    matters there, and books meet one row per copy and bucket, not the requests.
     """
-    b = books.select(F.col("isbn").alias("_isbn"), F.col("status").alias("_status"))
-    ev = events.distinct()
-    judged = ev.join(b, ev["isbn"] == b["_isbn"], "left")
-    invalid = (F.when(~F.coalesce(F.col("kind").isin(ISSUE, RETURN), F.lit(False)), F.lit("bad_kind"))
-               .when(F.col("_isbn").isNull(), F.lit("unknown_book"))
+    b = books.filter(F.col("isbn").isNotNull()).select("isbn", F.col("status").alias("_status"), F.lit(True).alias("_known"))
+    known_kind = F.coalesce(F.col("kind").isin(ISSUE, RETURN), F.lit(False))
+    scanned = previous_value(events, ["isbn"], "seq", "kind", "_prev_kind", width, where=known_kind, about=b)
+    invalid = (F.when(~known_kind, F.lit("bad_kind"))
+               .when(F.col("_known").isNull(), F.lit("unknown_book"))
                .when(~F.coalesce(F.col("_status").isin(AVAILABLE, ON_LOAN), F.lit(False)), F.lit("no_status")))
-    judged = judged.withColumn("_invalid", invalid)
-    # every request flows through one scan; only valid ones move the copy's state
-    scanned = previous_value(judged, ["isbn"], "seq", "kind", "_prev_kind", width,
-                             where=F.col("_invalid").isNull())
+    scanned = scanned.withColumn("_invalid", invalid)
     before = F.coalesce(F.col("_prev_kind"),
                         F.when(F.col("_status") == AVAILABLE, F.lit(RETURN)).otherwise(F.lit(ISSUE)))
     accepted = F.col("_invalid").isNull() & (F.col("kind") != before)

@@ -128,6 +128,28 @@ def test_backfill_is_idempotent_and_keeps_rows(spark, data_dir):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
 
 
+def test_requests_move_once_to_be_decided(spark, small, capsys):
+    books, events = small
+    decided = lending.decide_requests(events, books, width=4)
+    decided.explain(mode="formatted")
+    moves = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part.partition("\n")[0]]
+    assert [part for part in moves if "member_id" in part] == [part for part in moves if "event_ts" in part]
+    assert sum("member_id" in part for part in moves) == 1
+    # the many requests of one copy are dealt to several tasks
+    assert all("hashpartitioning(isbn#" in part and "_bucket#" in part for part in moves if "member_id" in part)
+
+
+def test_copies_of_requests_and_odd_rows_are_decided_once(spark):
+    # made-up copies and requests: each request delivered up to three times, copies and kinds missing or unknown
+    books = spark.createDataFrame([("A", "yes"), ("B", "no"), ("C", None), ("D", "")], "isbn string, status string")
+    kinds, copies = ["issue", "return", "return", "issue", "Issue", None], ["A", "A", "B", "A", None, "C", "Z", "D"]
+    rows = [_event(seq, kinds[seq * 7 % 6], copies[seq * 5 % 8]) for seq in range(1, 60) for _ in range(1 + seq % 3)]
+    expected = sequential_replay([{"seq": r[0], "kind": r[2], "isbn": r[4]} for r in rows], [r.asDict() for r in books.collect()])
+    for width in (1, 10, 1 << 16):
+        got = lending.decide_requests(spark.createDataFrame(rows, LOAN_EVENTS_SCHEMA), books, width).collect()
+        assert len(got) == len(expected) and {r.seq: (r.decision, r.reason) for r in got} == expected
+
+
 def test_post_load_repair_joins_returns_and_loans_once(spark, capsys):
     # made-up copies, loans and returns: a loan delivered twice, one returned twice, returns without a known loan, missing ids
     books = spark.createDataFrame([(c, f"{c}; or not", "odd") for c in "ABCDEFG"], "isbn string, book_title string, status string")
