stream_loan_events: requests are read and kept only with the columns they are decided by

Symptom: the request stream shuffled 160 MB for 31 MB of tables and judged each request twice.
Evidence: every micro-batch carried all eight columns of a request through the removal of redelivered ones and into memory, though four of them are never used; Spark can't leave them out itself once the batch is cut. Judging twice ended with the request scan of the commit before this one.
Fix: the stream selects request number, id, copy and kind before it is cut into batches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1098 -> 613 s, shuffle 1.87 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 2.54 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 470 -> 252 MB; at 6 GB of input CPU 3127 -> 2174 s, shuffle 11.42 -> 7.99 GB, spill 0.17 -> 0.00 GB, read 37.09 -> 15.51 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 1124 -> 487 MB; with hot keys, at 1 GB of input CPU 890 -> 486 s, shuffle 1.90 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 2.56 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 470 -> 252 MB.

@@ -42,7 +42,8 @@ from shelfwise.operators.lending import (apply_statuses, final_availability, iss
 
 #: Numbers in one bucket of Spark's bitmap functions.
 BUCKET = 32_768
-DECISION_COLUMNS = ["seq", "request_id", "isbn", "kind", "decision", "reason"]
+REQUEST_COLUMNS = ["seq", "request_id", "isbn", "kind"]
+DECISION_COLUMNS = [*REQUEST_COLUMNS, "decision", "reason"]
 
 
 def request_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -196,7 +197,8 @@ class LendingRulesStream:
     def start(self, requests: DataFrame, books: DataFrame | Callable[[], DataFrame], available_now: bool = True):
         """Start deciding ``requests``. A function that opens the books is called for each micro-batch, so new copies count."""
         self._books = books if callable(books) else lambda: books
-        writer = (requests.writeStream.option("checkpointLocation", self.checkpoint)
+        # the columns are chosen before the batches are cut: a batch can't leave columns unread in its files
+        writer = (requests.select(*REQUEST_COLUMNS).writeStream.option("checkpointLocation", self.checkpoint)
                   .foreachBatch(self._sink))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()

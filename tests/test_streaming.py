@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.contracts import LOAN_EVENTS_SCHEMA
 from shelfwise.operators import lending
 from shelfwise.sources.tables import Tables
 from shelfwise.streaming.desk import DailyDeskActivity, LendingRulesStream, _merged_bits, _unseen, request_stream
@@ -54,6 +55,27 @@ def test_stream_equals_replay_across_restarts(spark, data_dir, snapshot_every):
     assert len(alerts) == sum(1 for g in got if g[2] in ("not_available", "not_borrowed"))
 
 
+def test_stream_reads_only_what_it_decides_by(spark, capsys):
+    # made-up copies and requests: one delivered twice, and copies and kinds that are missing or unknown
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    books = spark.createDataFrame([("A", "yes"), ("B", "no"), ("C", None)], "isbn string, status string")
+    asked = [(1, "issue", "A"), (1, "issue", "A"), (2, "issue", "A"), (3, "return", "B"), (4, "issue", None), (5, None, "A"),
+             (6, "issue", "C"), (7, "issue", "Z"), (8, "return", "A")]
+    events = spark.createDataFrame([(seq, None, kind, f"R{seq}", isbn, "M", "E", "L") for seq, kind, isbn in asked], LOAN_EVENTS_SCHEMA)
+    events.write.parquet(f"{scratch}/requests")
+    job = LendingRulesStream(spark, f"{scratch}/out", f"{scratch}/ckpt")
+    query = job.start(request_stream(spark, f"{scratch}/requests"), books)
+    query.awaitTermination()
+    assert {(r.seq, r.request_id, r.reason) for r in job.decisions().collect()} == {
+        (1, "R1", None), (2, "R2", "not_available"), (3, "R3", None), (4, "R4", "unknown_book"), (5, "R5", "bad_kind"),
+        (6, "R6", "no_status"), (7, "R7", "unknown_book"), (8, "R8", None)}
+    assert job.decisions().count() == 8
+    capsys.readouterr()
+    query.explain()
+    read = capsys.readouterr().out.partition("ReadSchema: ")[2].partition(">")[0]
+    assert "isbn" in read and not any(column in read for column in ("event_ts", "member_id", "emp_id", "issued_id"))
+
+
 def test_numbers_seen_are_kept_as_bits(spark):
     numbers = lambda *ranges: spark.createDataFrame([(n,) for r in ranges for n in r], "seq long")
     bits = lambda df: df.groupBy(F.bitmap_bucket_number("seq").alias("bucket")).agg(
