stream_loan_events: each bitmap of decided requests is built in one task

Symptom: with 9 million requests in one batch, saving which numbers are decided pushed 12 GB out of a task's memory.
Evidence: redelivered requests were removed by dealing requests out by number, so each of 120 tasks held a part of nearly every bitmap: 3.1 million parts of 4 KB for 27,466 bitmaps.
Fix: requests are dealt out by bitmap instead, in the same single exchange, so repeats still meet and each bitmap is built whole.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1098 -> 613 s, shuffle 1.87 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 2.54 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 470 -> 252 MB; at 6 GB of input CPU 3127 -> 2174 s, shuffle 11.42 -> 7.99 GB, spill 0.17 -> 0.00 GB, read 37.09 -> 15.51 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 1124 -> 487 MB; with hot keys, at 1 GB of input CPU 890 -> 486 s, shuffle 1.90 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 2.56 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 470 -> 252 MB.

@@ -172,7 +172,9 @@ class LendingRulesStream:
 
     def _sink(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.seen_before(batch_id)
-        batch = _unseen(batch.dropDuplicates(["seq"]), seen).persist()
+        # requests whose numbers share a bitmap come together, so each task builds whole bitmaps and not a part of every one
+        placed = batch.withColumn("_bucket", F.bitmap_bucket_number("seq")).repartition("_bucket")
+        batch = _unseen(placed.dropDuplicates(["_bucket", "seq"]).drop("_bucket"), seen).persist()
         try:
             touched = batch.select("isbn").filter(F.col("isbn").isNotNull()).distinct()
             books = self._books().select("isbn", "status").join(touched, "isbn", "left_semi")

@@ -76,6 +76,27 @@ def test_stream_reads_only_what_it_decides_by(spark, capsys):
     assert "isbn" in read and not any(column in read for column in ("event_ts", "member_id", "emp_id", "issued_id"))
 
 
+def test_each_bitmap_of_a_batch_is_built_in_one_task(spark, capsys):
+    # made-up requests: numbers of two bitmaps, one request delivered three times
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    seqs = [1, 2, 2, 2, 3, 40_000, 40_001]
+    events = spark.createDataFrame([(seq, None, "issue", f"R{seq}", "A", None, None, None) for seq in seqs], LOAN_EVENTS_SCHEMA)
+    events.repartition(4).write.parquet(f"{scratch}/requests")
+    job, save = LendingRulesStream(spark, f"{scratch}/out", f"{scratch}/ckpt"), LendingRulesStream._save
+
+    def shown(batch_id, before, change, merge, snapshot, deltas):
+        if snapshot == "seen":
+            change.explain()
+        save(job, batch_id, before, change, merge, snapshot, deltas)
+
+    job._save = shown
+    job.start(request_stream(spark, f"{scratch}/requests"), spark.createDataFrame([("A", "yes")], "isbn string, status string")).awaitTermination()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(_bucket#" in plan and "hashpartitioning(seq#" not in plan
+    assert sorted(r.seq for r in job.decisions().collect()) == sorted(set(seqs))
+    assert job.seen_before(1).count() == 2
+
+
 def test_numbers_seen_are_kept_as_bits(spark):
     numbers = lambda *ranges: spark.createDataFrame([(n,) for r in ranges for n in r], "seq long")
     bits = lambda df: df.groupBy(F.bitmap_bucket_number("seq").alias("bucket")).agg(
